@@ -8,9 +8,23 @@ Jobs that write tables write them under a new folder below the session's
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from newsrank import config
-from newsrank.operators import classify, clean, counts, scoring, signals
+from newsrank.operators import (
+    classify,
+    clean,
+    counts,
+    editors,
+    feedback,
+    quality,
+    regex_mentions,
+    reports,
+    scoring,
+    signals,
+    sketches,
+)
+from newsrank.sources.csv import export_csv, read_csv
 from newsrank.plans.recommend import Recommender
 from newsrank.session import scratch_folder
 from newsrank.sources import lexicon
@@ -134,8 +148,251 @@ def client_recommendations(spark: SparkSession, data_dir: str, client_id: int |
     """The ranked list of one client; by default the client with most links."""
     r = recommender(spark, data_dir, "client_recommendations")
     if client_id is None:
-        from pyspark.sql import functions as F
-
         top = r.ranked.groupBy("client_id").count().orderBy(F.desc("count"), "client_id").first()
         client_id = top["client_id"] if top else -1
     return scoring.client_recommendations(r.ranked, client_id)
+
+
+# -- reports over categorised pairs -------------------------------------
+
+
+def client_topic_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per client and category: kept pairs and their share."""
+    return reports.client_topic_mix(recommender(spark, data_dir, "client_topic_mix").categorized)
+
+
+def subsector_weekly_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly kept pairs by client subsector and category."""
+    r = recommender(spark, data_dir, "subsector_weekly_topics")
+    return reports.subsector_weekly_topics(r.categorized, r.companies)
+
+
+def source_topic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linked articles per source and dominant topic."""
+    return reports.source_topic_profile(recommender(spark, data_dir, "source_topic_profile").categorized)
+
+
+def uncovered_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients without a recommendable article, with the reason."""
+    r = recommender(spark, data_dir, "uncovered_clients")
+    return reports.uncovered_clients(r.companies, r.categorized)
+
+
+def orphan_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine of raw links that cannot become pairs; written to the store."""
+    i = Inputs(spark, data_dir)
+    store = StageStore(spark, scratch_folder(spark, "orphan_links"))
+    return store.write(clean.orphan_links(i.client_news, i.companies, i.news_articles), "orphan_links")
+
+
+def article_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per linked article: linked clients, direct and sector hits."""
+    return reports.article_reach(recommender(spark, data_dir, "article_reach").categorized)
+
+
+def composite_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Participation and topic joined by a bar, or discarded."""
+    return classify.composite_label(recommender(spark, data_dir, "composite_label").categorized)
+
+
+def label_audit_sample(
+    spark: SparkSession,
+    data_dir: str,
+    participation: str = config.CLIENT,
+    topic: str = "Macroeconomia",
+    category: str = "Macroeconomia",
+    limit: int = 100,
+) -> DataFrame:
+    """First 100 pairs (by client, article) with the given three labels."""
+    r = recommender(spark, data_dir, "label_audit_sample")
+    return reports.label_audit_sample(r.categorized, participation, topic, category, limit)
+
+
+def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs and clients per label combination."""
+    return reports.label_distribution(recommender(spark, data_dir, "label_distribution").categorized)
+
+
+def client_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients with a recommendable article, and all clients."""
+    r = recommender(spark, data_dir, "client_coverage")
+    return reports.client_coverage(r.categorized, r.companies)
+
+
+def distinct_client_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct normalised client names among the pairs."""
+    return reports.distinct_client_names(recommender(spark, data_dir, "distinct_client_names").categorized)
+
+
+def client_source_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per client: distinct sources of kept pairs and the top source's share."""
+    return reports.client_source_diversity(recommender(spark, data_dir, "client_source_diversity").signals)
+
+
+def daily_category_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct recommendable articles per article date and category."""
+    return reports.daily_category_volume(recommender(spark, data_dir, "daily_category_volume").signals)
+
+
+def stratified_label_sample(spark: SparkSession, data_dir: str, n: int = 50, seed: int = 7) -> DataFrame:
+    """Up to n random pairs per category, for editor review."""
+    return reports.stratified_sample(recommender(spark, data_dir, "stratified_label_sample").categorized, n, seed)
+
+
+def rank_drift_between_dates(
+    spark: SparkSession, data_dir: str, as_of_a: str = "2022-09-01", as_of_b: str = "2022-09-15"
+) -> DataFrame:
+    """Rank and score of each kept pair at two run dates, and the change."""
+    a = recommender(spark, data_dir, "rank_drift").at(config.as_date(as_of_a))
+    b = a.at(config.as_date(as_of_b))
+    return reports.rank_drift(a.ranked, b.ranked)
+
+
+def table_column_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics stored with the categorised table when it is written."""
+    r = recommender(spark, data_dir, "table_column_statistics")
+    r.collect_stats = True
+    r.categorized
+    return r.store.statistics("categorized_pairs")
+
+
+def deliverable_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categorisation deliverable written as CSV and read back."""
+    r = recommender(spark, data_dir, "deliverable_csv_export")
+    deliverable = r.categorization_deliverable
+    path = f"{r.store.root}/csv/categorization_deliverable"
+    export_csv(deliverable, path)
+    return read_csv(spark, path, deliverable.schema)
+
+
+def pair_mention_counts_regex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client terms counted as Python regular expressions, as the prototype did."""
+    i = Inputs(spark, data_dir)
+    links = clean.clean_links(i.client_news, i.companies, i.news_articles)
+    return regex_mentions.pair_mention_counts_regex(
+        links, clean.clean_companies(i.companies), clean.clean_articles(i.news_articles)
+    )
+
+
+# -- data quality --------------------------------------------------------
+def lexicon_term_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles and matches of every lexicon term on its own."""
+    i = Inputs(spark, data_dir)
+    return quality.lexicon_term_hits(clean.clean_articles(i.news_articles), i.topic_lexicon)
+
+
+def lexicon_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Terms occurring more than once in the lexicon, ignoring case."""
+    return quality.lexicon_overlap(Inputs(spark, data_dir).topic_lexicon)
+
+
+def company_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalised names shared by several client ids."""
+    return quality.company_name_collisions(clean.clean_companies(Inputs(spark, data_dir).companies))
+
+
+def duplicate_article_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Article ids in more than one row and their distinct versions."""
+    return quality.duplicate_article_versions(Inputs(spark, data_dir).news_articles)
+
+
+def bad_article_dates(spark: SparkSession, data_dir: str, as_of: str = "2022-09-01") -> DataFrame:
+    """Quarantine of articles with missing, malformed, future or inverted dates."""
+    i = Inputs(spark, data_dir)
+    store = StageStore(spark, scratch_folder(spark, "bad_article_dates"))
+    bad = quality.bad_article_dates(clean.clean_articles(i.news_articles), config.as_date(as_of))
+    return store.write(bad, "bad_article_dates")
+
+
+def bad_article_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine of articles whose URL yields no source."""
+    i = Inputs(spark, data_dir)
+    store = StageStore(spark, scratch_folder(spark, "bad_article_urls"))
+    return store.write(quality.bad_article_urls(clean.clean_articles(i.news_articles)), "bad_article_urls")
+
+
+def industry_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sorted distinct industry descriptions of the client master."""
+    return quality.industry_vocabulary(Inputs(spark, data_dir).companies)
+
+
+def raw_input_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule violations per raw input; writes quarantines and cleaned inputs."""
+    i = Inputs(spark, data_dir)
+    store = StageStore(spark, scratch_folder(spark, "raw_input_validation"))
+    report = store.write(
+        quality.raw_input_validation(i.companies, i.client_news, i.news_articles, i.topic_lexicon),
+        "input_violations",
+    )
+    store.write(clean.orphan_links(i.client_news, i.companies, i.news_articles), "orphan_links")
+    store.write(clean.clean_companies(i.companies), "clean_companies")
+    store.write(clean.clean_articles(i.news_articles), "clean_articles")
+    store.write(clean.clean_links(i.client_news, i.companies, i.news_articles), "clean_links")
+    return report
+
+
+# -- feedback and editors ------------------------------------------------
+def clean_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client interactions, one row per event, action normalised."""
+    return feedback.clean_feedback(Inputs(spark, data_dir).client_feedback)
+
+
+def feedback_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client actions on recommended articles, per category."""
+    r = recommender(spark, data_dir, "feedback_by_category")
+    events = feedback.clean_feedback(r.inputs.client_feedback)
+    return feedback.feedback_by_category(events, r.recommendation_deliverable)
+
+
+def top3_engagement_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per client, share of its top three recommendations it engaged with."""
+    r = recommender(spark, data_dir, "top3_engagement_rate")
+    events = feedback.clean_feedback(r.inputs.client_feedback)
+    return feedback.top_engagement_rate(events, r.recommendation_deliverable, 3)
+
+
+def source_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client actions per news source."""
+    i = Inputs(spark, data_dir)
+    events = feedback.clean_feedback(i.client_feedback)
+    return feedback.source_engagement(events, quality.article_sources(i.news_articles))
+
+
+def editor_label_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One reconciled editor label per judged pair."""
+    return editors.editor_label_consensus(Inputs(spark, data_dir).pair_labels)
+
+
+def rule_vs_editor_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule labels against editor labels on judged pairs."""
+    r = recommender(spark, data_dir, "rule_vs_editor_confusion")
+    consensus = editors.editor_label_consensus(r.inputs.pair_labels)
+    return editors.rule_vs_editor_confusion(consensus, r.categorized)
+
+
+# -- approximate aggregates ----------------------------------------------
+def approx_clients_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct clients reached by each source."""
+    i = Inputs(spark, data_dir)
+    links = clean.clean_links(i.client_news, i.companies, i.news_articles)
+    sourced = links.join(quality.article_sources(i.news_articles), "article_id").where(F.col("source").isNotNull())
+    return sketches.approx_distinct(sourced, ["source"], "client_id", "clients_estimate")
+
+
+def approx_daily_active_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct clients interacting each UTC day."""
+    events = feedback.clean_feedback(Inputs(spark, data_dir).client_feedback)
+    return sketches.approx_distinct(
+        events.withColumn("day", F.to_date("event_time")), ["day"], "client_id", "clients_estimate"
+    )
+
+
+def approx_topic_index_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of each topic index over kept pairs."""
+    r = recommender(spark, data_dir, "approx_topic_index_quantiles")
+    return sketches.approx_topic_index_quantiles(reports.kept(r.categorized))
+
+
+def frequent_body_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The most frequent words of the article bodies."""
+    return sketches.frequent_words(clean.clean_articles(Inputs(spark, data_dir).news_articles), k)
