@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsrank import config
+from newsrank import config, schemas
 from newsrank.operators import (
     classify,
     clean,
@@ -21,6 +21,7 @@ from newsrank.operators import (
     regex_mentions,
     reports,
     scoring,
+    sessions,
     signals,
     sketches,
 )
@@ -30,6 +31,11 @@ from newsrank.session import scratch_folder
 from newsrank.sources import lexicon
 from newsrank.sources.store import StageStore
 from newsrank.sources.tables import Inputs
+from newsrank.streaming import arrivals
+from newsrank.streaming import feedback as fb_stream
+from newsrank.streaming.articles import ArticleChangeLog
+from newsrank.streaming.feedback import FeedbackSink
+from newsrank.streaming.sources import run_available, stream_input, table_glob
 
 
 def recommender(
@@ -396,3 +402,108 @@ def approx_topic_index_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 def frequent_body_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The most frequent words of the article bodies."""
     return sketches.frequent_words(clean.clean_articles(Inputs(spark, data_dir).news_articles), k)
+
+
+# -- streams -------------------------------------------------------------
+def _article_stream(spark: SparkSession, data_dir: str, root: str) -> ArticleChangeLog:
+    """Apply the whole change feed of ``data_dir`` to a change log under ``root``."""
+    log = ArticleChangeLog(spark, root)
+    feed = stream_input(spark, table_glob(data_dir, "article_updates"), "article_updates")
+    run_available(log.start(feed))
+    return log
+
+
+def stream_article_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Article table after the change feed, read as a stream, is applied."""
+    root = scratch_folder(spark, "stream_article_upserts")
+    log = _article_stream(spark, data_dir, root)
+    merged = log.merged(clean.clean_articles(Inputs(spark, data_dir).news_articles))
+    return StageStore(spark, root).write(merged, "articles")
+
+
+def _refreshed(spark: SparkSession, data_dir: str, job: str) -> Recommender:
+    """A recommender whose categorised pairs follow the change feed: pairs of
+    changed articles are recounted, all others come from the base run."""
+    base = recommender(spark, data_dir, job)
+    categorized = base.categorized
+    log = _article_stream(spark, data_dir, f"{base.store.root}/feed")
+    merged = base.store.write(log.merged(base.articles), "articles")
+    changed = log.changed_ids()
+    changed_inputs = base.inputs.replace(
+        news_articles=merged.join(changed, "article_id", "left_semi").select(*schemas.NEWS_ARTICLES.fieldNames()),
+        client_news=base.inputs.client_news.join(changed, "article_id", "left_semi"),
+    )
+    recount = Recommender(changed_inputs, base.settings)
+    recount.__dict__["companies"] = base.companies
+    updated = categorized.join(changed, "article_id", "left_anti").unionByName(recount.categorized)
+    out = Recommender(base.inputs.replace(news_articles=merged.drop("version_time")), base.settings, base.store)
+    out.__dict__["categorized"] = base.store.write(updated, "categorized_pairs")
+    return out
+
+
+def stream_incremental_categorization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categorisation deliverable kept current by the change feed."""
+    return _refreshed(spark, data_dir, "stream_incremental_categorization").categorization_deliverable
+
+
+def stream_recommendation_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommendation deliverable kept current by the change feed."""
+    return _refreshed(spark, data_dir, "stream_recommendation_refresh").recommendation_deliverable
+
+
+ARRIVALS_SCHEMA = "source string, window_start timestamp, window_end timestamp, updates bigint, articles bigint"
+
+
+def stream_source_arrivals_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly upserts per source from the change feed, very late ones dropped."""
+    root = scratch_folder(spark, "stream_source_arrivals_hourly")
+    store = StageStore(spark, root)
+    feed = stream_input(spark, table_glob(data_dir, "article_updates"), "article_updates")
+    run_available(arrivals.start_hourly_source_arrivals(feed, store, f"{root}/_progress"))
+    if not store.has("source_arrivals_hourly"):
+        return spark.createDataFrame([], ARRIVALS_SCHEMA)
+    return store.read("source_arrivals_hourly")
+
+
+def _feedback_stream(spark: SparkSession, data_dir: str, job: str, views=None) -> FeedbackSink:
+    sink = FeedbackSink(spark, scratch_folder(spark, job), views)
+    feed = stream_input(spark, table_glob(data_dir, "client_feedback"), "client_feedback")
+    run_available(sink.start(feed))
+    return sink
+
+
+def stream_feedback_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feedback stream landed exactly once, deduplicated, bad rows left out."""
+    sink = _feedback_stream(spark, data_dir, "stream_feedback_sink")
+    return sink.events().select(*fb_stream.EVENT_COLUMNS)
+
+
+def stream_feedback_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per client and day, counts of each action, from the feedback stream."""
+    views = {"daily_counts": (feedback.daily_action_counts, 0, 0)}
+    sink = _feedback_stream(spark, data_dir, "stream_feedback_daily_counts", views)
+    return sink.view("daily_counts").select("client_id", "day", "opens", "saves", "shares", "dismisses", "events")
+
+
+def stream_late_feedback_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event day: events, events logged over an hour late, worst delay."""
+    views = {"late_audit": (feedback.late_feedback_audit, 0, 0)}
+    sink = _feedback_stream(spark, data_dir, "stream_late_feedback_audit", views)
+    return sink.view("late_audit").select("day", "events", "late_events", "max_delay_seconds")
+
+
+def _trending_by_day(events: DataFrame) -> DataFrame:
+    return sessions.trending_articles(events).withColumn("day", F.to_date("window_start"))
+
+
+def stream_trending_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top five opened articles of every sliding 24-hour window, hourly."""
+    views = {"trending": (_trending_by_day, 0, 1)}
+    sink = _feedback_stream(spark, data_dir, "stream_trending_articles", views)
+    return sink.view("trending").select("window_start", "rank", "article_id", "opens")
+
+
+def stream_feedback_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client reading sessions (gaps of at most 30 minutes) over the landed stream."""
+    sink = _feedback_stream(spark, data_dir, "stream_feedback_sessions")
+    return sessions.feedback_sessions(sink.events())

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from newsrank import config
 from newsrank.operators.clean import first_row_per_key
 
+# Output column counting each action.
+ACTION_COUNT_NAMES = {"open": "opens", "save": "saves", "share": "shares", "dismiss": "dismisses"}
+
 FEEDBACK_ORDER = ["received_at", "client_id", "article_id", "action", "event_time", "channel"]
 
 
@@ -77,6 +80,6 @@ def late_feedback_audit(events: DataFrame, late_after_seconds: int = 3600) -> Da
 def daily_action_counts(events: DataFrame) -> DataFrame:
     """Per client and UTC day: counts of each action and their sum."""
     return events.groupBy("client_id", F.to_date("event_time").alias("day")).agg(
-        *[F.count(F.when(F.col("action") == a, 1)).alias(f"{a}s") for a in config.FEEDBACK_ACTIONS],
+        *[F.count(F.when(F.col("action") == a, 1)).alias(ACTION_COUNT_NAMES[a]) for a in config.FEEDBACK_ACTIONS],
         F.count(F.lit(1)).alias("events"),
     )

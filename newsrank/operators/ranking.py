@@ -21,6 +21,18 @@ def _slices(spark) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _sliced(ranged: DataFrame) -> DataFrame:
+    """Tag each row with its range slice and checkpoint the result.
+
+    Range split points come from sampling, and the order of rows after a
+    shuffle is not fixed, so two evaluations could cut different slices. The
+    reliable checkpoint (in ``spark.checkpoint.dir``) fixes the slices once
+    for every branch that reads them and for any recomputation after a lost
+    executor.
+    """
+    return ranged.withColumn("_slice", F.spark_partition_id()).checkpoint(eager=True)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
     """Mark ``df`` for broadcast only after counting it; larger tables are
     joined with a shuffle (and adaptive execution may still broadcast them)."""
@@ -43,10 +55,8 @@ def running_total(
     """
     n = slices or _slices(df.sparkSession)
     w = weight if weight is not None else F.lit(1)
-    ranged = (
-        df.withColumn("_w", w.cast("long"))
-        .repartitionByRange(n, *[F.col(b).asc_nulls_first() for b in by], *order)
-        .withColumn("_slice", F.spark_partition_id())
+    ranged = _sliced(
+        df.withColumn("_w", w.cast("long")).repartitionByRange(n, *[F.col(b).asc_nulls_first() for b in by], *order)
     )
     before = Window.partitionBy("_slice", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local", F.coalesce(F.sum("_w").over(before), F.lit(0)))
@@ -97,3 +107,42 @@ def percent_rank_table(df: DataFrame, by: Sequence[str], value: str, out: str) -
         F.col("_below").cast("double") / (F.col("_size") - 1).cast("double")
     )
     return joined.select(*by, value, pct.alias(out))
+
+
+
+def previous_within(
+    df: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    out: str,
+    slices: int | None = None,
+) -> DataFrame:
+    """Add ``out``: ``value`` of the previous row of the same ``by`` group
+    ordered by the columns ``order`` ascending (null for the first row), like
+    ``lag`` over ``partitionBy(by).orderBy(order)`` but without gathering a
+    group into one task. ``order`` must be a total order within each group.
+
+    Each range slice takes ``lag`` locally; the first row of a group in a
+    slice takes the last value of that group in the previous slice, found in
+    a small table of per-slice last values.
+    """
+    n = slices or _slices(df.sparkSession)
+    sort = [F.col(c).asc_nulls_first() for c in order]
+    ranged = _sliced(df.repartitionByRange(n, *[F.col(b).asc_nulls_first() for b in by], *sort))
+    in_slice = Window.partitionBy("_slice", *by).orderBy(*sort)
+    local = ranged.withColumn("_prev", F.lag(value).over(in_slice)).withColumn(
+        "_first", F.row_number().over(in_slice) == 1
+    )
+    last = F.max(F.struct(*[F.col(c) for c in order], F.col(value).alias("_v"))).getField("_v")
+    lasts = ranged.groupBy(*by, "_slice").agg(last.alias("_last"))
+    carried = lasts.select(
+        *[F.col(b).alias(f"_o_{b}") for b in by],
+        F.col("_slice").alias("_o_slice"),
+        F.lag("_last").over(Window.partitionBy(*by).orderBy("_slice")).alias("_carried"),
+    )
+    cond = [local["_slice"] == carried["_o_slice"]] + [local[b].eqNullSafe(carried[f"_o_{b}"]) for b in by]
+    joined = local.join(carried, cond)
+    return joined.withColumn(out, F.when(F.col("_first"), F.col("_carried")).otherwise(F.col("_prev"))).drop(
+        "_slice", "_prev", "_first", "_carried", "_o_slice", *[f"_o_{b}" for b in by]
+    )

@@ -13,7 +13,7 @@ import re
 from functools import lru_cache
 from pathlib import Path
 
-SQL_DIRS = [Path(__file__).parent / "operators", Path(__file__).parent / "plans"]
+SQL_DIRS = [Path(__file__).parent / d for d in ("operators", "plans", "streaming")]
 
 
 @lru_cache(maxsize=None)
@@ -39,9 +39,30 @@ def _strip(sql: str) -> str:
     return "\n".join(line for line in sql.splitlines() if not line.lstrip().startswith("--")).strip()
 
 
+def _substitutions(sql: str) -> dict[str, str]:
+    """``-- using table = other`` lines: read ``other`` wherever ``table`` is read."""
+    found = {}
+    for m in re.finditer(r"^--\s*using\s+(\w+)\s*=\s*(\w+)\s*$", sql, re.M):
+        found[m.group(1)] = m.group(2)
+    return found
+
+
 def statement(name: str) -> str:
     """The self-contained DuckDB statement for ``name``."""
     texts = _sources()
+    subs = _substitutions(texts[name])
+    # Statements a substitute is built from keep reading the original tables.
+    keep: set[str] = set()
+
+    def closure(n: str):
+        if n in keep:
+            return
+        keep.add(n)
+        for d in _deps(n, texts):
+            closure(d)
+
+    for target in subs.values():
+        closure(target)
     order: list[str] = []
 
     def visit(n: str, path: tuple = ()):
@@ -51,11 +72,22 @@ def statement(name: str) -> str:
             raise ValueError(f"cycle through {n}")
         for d in _deps(n, texts):
             visit(d, path + (n,))
+        for target in subs.values():
+            if n not in keep and any(re.search(rf"\b{t}\b", _strip(texts[n])) for t in subs):
+                visit(target, path + (n,))
         order.append(n)
 
     visit(name)
-    ctes = [f"{n} AS (\n{_strip(texts[n])}\n)" for n in order[:-1]]
-    main = _strip(texts[name])
+
+    def body(n: str) -> str:
+        text = _strip(texts[n])
+        if n not in keep:
+            for table, other in subs.items():
+                text = re.sub(rf"\b{table}\b", other, text)
+        return text
+
+    ctes = [f"{n} AS (\n{body(n)}\n)" for n in order[:-1]]
+    main = body(name)
     if not ctes:
         return main
     if main.upper().startswith("WITH "):
