@@ -26,6 +26,7 @@ from newsrank.operators import (
     sketches,
 )
 from newsrank.sources.csv import export_csv, read_csv
+from newsrank.plans import runs
 from newsrank.plans.recommend import Recommender
 from newsrank.session import scratch_folder
 from newsrank.sources import lexicon
@@ -507,3 +508,24 @@ def stream_feedback_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Client reading sessions (gaps of at most 30 minutes) over the landed stream."""
     sink = _feedback_stream(spark, data_dir, "stream_feedback_sessions")
     return sessions.feedback_sessions(sink.events())
+
+
+# -- whole runs ------------------------------------------------------------
+def daily_recommendation_run(spark: SparkSession, data_dir: str, as_of: str = "2022-09-01") -> DataFrame:
+    """All stages, both deliverables and their CSV exports for one date."""
+    store = StageStore(spark, scratch_folder(spark, "daily_recommendation_run"))
+    settings = config.DEFAULT.with_(as_of=config.as_date(as_of))
+    return runs.daily_recommendation_run(Inputs(spark, data_dir), store, settings)
+
+
+def recommendation_history(
+    spark: SparkSession, data_dir: str, run_dates: tuple[str, ...] = ("2022-09-01", "2022-09-08", "2022-09-08")
+) -> DataFrame:
+    """Dated snapshots of the recommendation deliverable, one per run date;
+    rerunning a date replaces only its snapshot."""
+    base = recommender(spark, data_dir, "recommendation_history")
+    history = f"{base.store.root}/history"
+    for day in run_dates:
+        run = base.at(config.as_date(day))
+        runs.record_history(history, run.recommendation_deliverable, config.as_date(day))
+    return runs.read_history(spark, history)

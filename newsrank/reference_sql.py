@@ -47,9 +47,15 @@ def _substitutions(sql: str) -> dict[str, str]:
     return found
 
 
-def statement(name: str) -> str:
+def compose(text: str, name: str = "_main") -> str:
+    """A self-contained statement for SQL ``text`` that names statements of
+    this library as tables."""
+    return statement(name, {name: text})
+
+
+def statement(name: str, extra: dict[str, str] | None = None) -> str:
     """The self-contained DuckDB statement for ``name``."""
-    texts = _sources()
+    texts = {**_sources(), **(extra or {})}
     subs = _substitutions(texts[name])
     # Statements a substitute is built from keep reading the original tables.
     keep: set[str] = set()

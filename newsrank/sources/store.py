@@ -24,6 +24,7 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("run_id", T.StringType()),
         T.StructField("rows", T.LongType()),
         T.StructField("committed_at", T.TimestampType()),
+        T.StructField("parts", T.ArrayType(T.StringType())),
     ]
 )
 
@@ -62,14 +63,37 @@ class StageStore:
         """Whether a complete version of ``name`` (of ``run_id``) exists."""
         return self._latest(name, run_id) is not None
 
-    def path(self, name: str, run_id: str | None = None) -> str:
+    def paths(self, name: str, run_id: str | None = None) -> list[str]:
+        """The part folders of the committed version of ``name``."""
         row = self._latest(name, run_id)
         if row is None:
             raise KeyError(f"no committed version of {name}")
-        return self.version_path(name, row["version"])
+        return [self.version_path(name, v) for v in (row["parts"] or [row["version"]])]
 
     def read(self, name: str, run_id: str | None = None) -> DataFrame:
-        return self.spark.read.parquet(self.path(name, run_id))
+        return self.spark.read.parquet(*self.paths(name, run_id))
+
+    def commit(self, name: str, version: str, run_id: str | None, rows: int, parts: list[str]) -> None:
+        entry = self.spark.createDataFrame(
+            [(name, version, run_id, rows, dt.datetime.now(dt.timezone.utc), parts)], COMMIT_SCHEMA
+        )
+        entry.coalesce(1).write.mode("append").parquet(self.commits_path)
+
+    @staticmethod
+    def _new_version() -> str:
+        return f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+    def append(self, df: DataFrame, name: str, run_id: str | None = None) -> DataFrame:
+        """Add ``df`` as one more part of ``name`` without rewriting the
+        existing parts; the new version lists the old parts and the new one."""
+        version = self._new_version()
+        df.write.mode("errorifexists").format("parquet").save(self.version_path(name, version))
+        added = self.spark.read.parquet(self.version_path(name, version)).count()
+        old = self._latest(name)
+        parts = (old["parts"] or [old["version"]]) if old is not None else []
+        rows = (old["rows"] if old is not None else 0) + added
+        self.commit(name, version, run_id, rows, list(parts) + [version])
+        return self.read(name)
 
     def write(
         self,
@@ -81,7 +105,7 @@ class StageStore:
     ) -> DataFrame:
         """Write ``df`` as a new version of ``name``, commit it and return
         the committed table read back."""
-        version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+        version = self._new_version()
         path = self.version_path(name, version)
         writer = df.write.mode("errorifexists").format("parquet")
         if partition_by:
@@ -95,10 +119,7 @@ class StageStore:
             column_statistics(written).write.mode("errorifexists").parquet(
                 self.stats_path(name, version)
             )
-        entry = self.spark.createDataFrame(
-            [(name, version, run_id, rows, dt.datetime.now(dt.timezone.utc))], COMMIT_SCHEMA
-        )
-        entry.coalesce(1).write.mode("append").parquet(self.commits_path)
+        self.commit(name, version, run_id, rows, [version])
         return written
 
     def statistics(self, name: str, run_id: str | None = None) -> DataFrame:

@@ -12,12 +12,13 @@ import duckdb
 from newsrank import reference_sql, schemas
 
 
-def duckdb_rows(data_dir: str, name: str):
+def duckdb_rows(data_dir: str, name: str, sql: str | None = None):
+    """Rows of the statement for ``name`` (or of ``sql``) over the tables of ``data_dir``."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for table in schemas.INPUTS:
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{data_dir}/{table}.parquet')")
-    cur = con.execute(reference_sql.statement(name))
+    cur = con.execute(sql if sql is not None else reference_sql.statement(name))
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
 
