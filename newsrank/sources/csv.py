@@ -9,6 +9,7 @@ explicit schema and multi-line records enabled.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _COMMON = {
@@ -28,6 +29,17 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     out.write.mode("errorifexists").options(**_COMMON, emptyValue='""', nullValue="").csv(path)
 
 
+# Marks a quoted empty field while reading, so it can become '' rather than null.
+_EMPTY = "\u0000empty\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read CSV files written by ``export_csv`` (or any quoted CSV with a header)."""
-    return spark.read.schema(schema).options(**_COMMON, multiLine="true", emptyValue="", nullValue="").csv(path)
+    """Read CSV files written by ``export_csv`` (or any quoted CSV with a
+    header): an unquoted empty field is null, a quoted one ``""`` is ''."""
+    raw = spark.read.schema(schema).options(**_COMMON, multiLine="true", emptyValue=_EMPTY, nullValue="").csv(path)
+    strings = {
+        f.name: F.when(F.col(f"`{f.name}`") == _EMPTY, F.lit("")).otherwise(F.col(f"`{f.name}`"))
+        for f in schema.fields
+        if isinstance(f.dataType, T.StringType)
+    }
+    return raw.withColumns(strings) if strings else raw
