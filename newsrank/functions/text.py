@@ -60,14 +60,18 @@ def literal_count(text, term, lowered: bool = False) -> Column:
 
 
 def term_alternation(
-    terms: Iterable[str], plural_endings: Sequence[str] | None = config.PLURAL_ENDINGS
+    terms: Iterable[str],
+    plural_endings: Sequence[str] | None = config.PLURAL_ENDINGS,
+    ignore_case: bool = True,
 ) -> str:
-    """One whole-word, case-insensitive Java regex for a list of terms.
+    """One whole-word Java regex for a list of terms.
 
     Terms are literal and keep their order, so at each position the earliest
     term that yields a whole-word match wins and matches never overlap. Each
     term may be followed by one of ``plural_endings``. Whole word means no
-    letter, digit or underscore directly before or after the match.
+    letter, digit or underscore directly before or after the match. With
+    ``ignore_case=False`` the pattern is for text and terms that are both
+    already lower-cased, which is faster than Unicode case folding.
     """
     alternatives = "|".join(quote_regex(t) for t in terms if t)
     if not alternatives:
@@ -76,7 +80,8 @@ def term_alternation(
     endings = ""
     if plural_endings:
         endings = "(?:" + "|".join(quote_regex(e) for e in plural_endings) + ")?"
-    return rf"(?iu){NOT_AFTER_WORD}(?:{alternatives}){endings}{NOT_BEFORE_WORD}"
+    flags = "(?iu)" if ignore_case else ""
+    return rf"{flags}{NOT_AFTER_WORD}(?:{alternatives}){endings}{NOT_BEFORE_WORD}"
 
 
 def regex_count(text, pattern: str) -> Column:

@@ -39,12 +39,31 @@ from newsrank.streaming.feedback import FeedbackSink
 from newsrank.streaming.sources import run_available, stream_input, table_glob
 
 
+REUSED = frozenset({"categorized_pairs"})
+
+
 def recommender(
-    spark: SparkSession, data_dir: str, job: str, settings: config.Settings = config.DEFAULT
+    spark: SparkSession,
+    data_dir: str,
+    job: str,
+    settings: config.Settings = config.DEFAULT,
+    materialize: frozenset[str] = REUSED,
 ) -> Recommender:
-    """A recommender over the inputs in ``data_dir`` writing to a new folder."""
+    """A recommender over the inputs in ``data_dir`` writing to a new folder.
+
+    Only the categorised pairs (the text-counting stage, read by several
+    later branches) and the stages named in ``materialize`` are written.
+    """
     store = StageStore(spark, scratch_folder(spark, job))
-    return Recommender(Inputs(spark, data_dir), settings, store)
+    return Recommender(Inputs(spark, data_dir), settings, store, materialize=materialize)
+
+
+def _final(r: Recommender, name: str, attribute: str, csv: bool = False) -> DataFrame:
+    """Write stage ``name`` of ``r`` as the job's result (and export it as CSV)."""
+    written = r.store.write(getattr(r, attribute), name)
+    if csv:
+        export_csv(written, f"{r.store.root}/csv/{name}")
+    return written
 
 
 # -- cleaned inputs ------------------------------------------------------
@@ -93,7 +112,7 @@ def pair_mention_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The base table of pair counts, written to the stage store."""
-    return recommender(spark, data_dir, "pair_counts").pair_counts
+    return recommender(spark, data_dir, "pair_counts", materialize=frozenset({"pair_counts"})).pair_counts
 
 
 def categorized_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +122,8 @@ def categorized_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def categorization_deliverable(spark: SparkSession, data_dir: str) -> DataFrame:
     """First deliverable: participation and category of every pair."""
-    return recommender(spark, data_dir, "categorization_deliverable").categorization_deliverable
+    r = recommender(spark, data_dir, "categorization_deliverable", materialize=frozenset())
+    return _final(r, "categorization_deliverable", "categorization_deliverable", csv=True)
 
 
 def article_dominant_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,17 +148,18 @@ def article_recency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept pairs with date, topic percentiles, source volume and reliability, recency."""
-    return recommender(spark, data_dir, "pair_signals").signals
+    return _final(recommender(spark, data_dir, "pair_signals"), "pair_signals", "signals")
 
 
 def ranked_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept pairs scored and ranked within each client."""
-    return recommender(spark, data_dir, "ranked_pairs").ranked
+    return _final(recommender(spark, data_dir, "ranked_pairs"), "ranked_pairs", "ranked")
 
 
 def recommendation_deliverable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Second deliverable: every kept pair with its labels and rank."""
-    return recommender(spark, data_dir, "recommendation_deliverable").recommendation_deliverable
+    r = recommender(spark, data_dir, "recommendation_deliverable")
+    return _final(r, "recommendation_deliverable", "recommendation_deliverable", csv=True)
 
 
 def top3_report(spark: SparkSession, data_dir: str, k: int = 3, limit: int = 300) -> DataFrame:
@@ -259,13 +280,14 @@ def table_column_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics stored with the categorised table when it is written."""
     r = recommender(spark, data_dir, "table_column_statistics")
     r.collect_stats = True
+    r.__dict__.pop("categorized", None)
     r.categorized
     return r.store.statistics("categorized_pairs")
 
 
 def deliverable_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categorisation deliverable written as CSV and read back."""
-    r = recommender(spark, data_dir, "deliverable_csv_export")
+    r = recommender(spark, data_dir, "deliverable_csv_export", materialize=frozenset({"categorization_deliverable"}))
     deliverable = r.categorization_deliverable
     path = f"{r.store.root}/csv/categorization_deliverable"
     export_csv(deliverable, path)

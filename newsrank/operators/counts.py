@@ -27,41 +27,46 @@ def mention_count_columns() -> list[str]:
     return [f"{p}_{f}_hits" for p, _ in MENTION_TERMS for f, _ in TEXT_FIELDS]
 
 
+LOWERED = (("title", "_title_lc"), ("body", "_body_lc"))
+
+
+def with_lowered_text(articles: DataFrame) -> DataFrame:
+    """Add the lower-cased title and body (``_title_lc``, ``_body_lc``), once
+    per article, for every later case-insensitive count."""
+    if "_body_lc" in articles.columns:
+        return articles
+    return articles.withColumns({"_title_lc": F.lower("title_text"), "_body_lc": F.lower("body_text")})
+
+
 def with_topic_counts(
     articles: DataFrame, patterns: dict[str, str], settings: config.Settings = config.DEFAULT
 ) -> DataFrame:
     """Add ``<topic>_title_hits`` and ``<topic>_body_hits`` for every topic.
 
-    ``articles`` needs ``title_text`` and ``body_text`` (see clean_articles).
+    ``articles`` needs ``title_text`` and ``body_text`` (see clean_articles);
+    ``patterns`` are those of ``topic_patterns`` (for lower-cased text).
     """
+    lowered = with_lowered_text(articles)
     cols = {
         f"{k}_{f}_hits": regex_count(F.col(src), patterns[k])
         for k in settings.topic_keys
-        for f, src in TEXT_FIELDS
+        for f, src in LOWERED
     }
-    return articles.withColumns(cols)
+    return lowered.withColumns(cols)
 
 
 def article_topic_counts(
     articles: DataFrame, patterns: dict[str, str], settings: config.Settings = config.DEFAULT
 ) -> DataFrame:
     """One row per article with the twelve topic counts."""
-    return with_topic_counts(articles, patterns, settings).select(
-        "article_id", *topic_count_columns(settings)
-    )
+    return with_topic_counts(articles, patterns, settings).select("article_id", *topic_count_columns(settings))
 
 
 def with_mention_counts(pairs: DataFrame) -> DataFrame:
     """Add the six client-term counts to pairs carrying the client's terms
     (``match_name``, ``subsector``, ``industry_group``) and the article's
-    ``title_text`` / ``body_text``."""
-    lowered = pairs.withColumns(
-        {
-            "_title_lc": F.lower("title_text"),
-            "_body_lc": F.lower("body_text"),
-            **{f"_{p}_lc": F.lower(src) for p, src in MENTION_TERMS},
-        }
-    )
+    lower-cased text (``_title_lc``, ``_body_lc``; see with_lowered_text)."""
+    lowered = pairs.withColumns({f"_{p}_lc": F.lower(src) for p, src in MENTION_TERMS})
     counted = lowered.withColumns(
         {
             f"{p}_{f}_hits": literal_count(F.col(f"_{f}_lc"), F.col(f"_{p}_lc"), lowered=True)
@@ -80,7 +85,9 @@ def pair_mention_counts(links: DataFrame, companies: DataFrame, articles: DataFr
     dropped straight away.
     """
     terms = companies.select("client_id", *[src for _, src in MENTION_TERMS])
-    texts = articles.select("article_id", "title_text", "body_text")
+    texts = with_lowered_text(articles.select("article_id", "title_text", "body_text")).select(
+        "article_id", "_title_lc", "_body_lc"
+    )
     pairs = links.join(terms, "client_id").join(texts, "article_id")
     return with_mention_counts(pairs).select("client_id", "article_id", *mention_count_columns())
 
@@ -111,7 +118,7 @@ def pair_counts(
         ),
         patterns,
         settings,
-    )
+    ).drop("title_text", "body_text")
     terms = companies.select("client_id", "match_name", *[src for p, src in MENTION_TERMS if p != "name"])
     pairs = links.select("client_id", "article_id").join(terms, "client_id").join(counted, "article_id")
     return with_mention_counts(pairs).select(

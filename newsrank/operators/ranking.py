@@ -35,8 +35,10 @@ def _sliced(ranged: DataFrame) -> DataFrame:
 
 def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
     """Mark ``df`` for broadcast only after counting it; larger tables are
-    joined with a shuffle (and adaptive execution may still broadcast them)."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+    joined with a shuffle (and adaptive execution may still broadcast them).
+    The counted table is kept in memory so the join does not recompute it."""
+    kept = df.persist()
+    return F.broadcast(kept) if kept.count() <= max_rows else kept
 
 
 def running_total(

@@ -107,7 +107,7 @@ def pair_signals(
         "recency", recency(age_days(F.col("article_date"), as_of), oldest)
     )
     kept = dated.where(F.col("category") != config.DISCARDED)
-    pct = topic_percentiles(kept, settings)
+    pct = topic_percentiles(kept, settings).persist()
     small = pct.count() <= 2_000_000
     out = kept.join(sources, "source", "left")
     for t in settings.topics:

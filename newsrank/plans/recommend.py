@@ -36,12 +36,15 @@ class Recommender:
         store: StageStore | None = None,
         run_id: str | None = None,
         collect_stats: bool = False,
+        materialize: frozenset[str] | None = None,
     ):
         self.inputs = inputs
         self.settings = settings
         self.store = store
         self.run_id = run_id
         self.collect_stats = collect_stats
+        # Stages written to the store; None writes every stage (a full run).
+        self.materialize = materialize
 
     # -- cleaned inputs -------------------------------------------------
     @cached_property
@@ -67,7 +70,7 @@ class Recommender:
 
     # -- stages ---------------------------------------------------------
     def _stage(self, name: str, df: DataFrame, with_stats: bool = False) -> DataFrame:
-        if self.store is None:
+        if self.store is None or (self.materialize is not None and name not in self.materialize):
             return df
         if self.run_id is not None and self.store.has(name, self.run_id):
             return self.store.read(name, self.run_id)
@@ -121,7 +124,7 @@ class Recommender:
         stages that do not depend on the change are not shared (by design:
         each run writes its own tables)."""
         return Recommender(
-            self.inputs, self.settings.with_(**changes), self.store, None, self.collect_stats
+            self.inputs, self.settings.with_(**changes), self.store, None, self.collect_stats, self.materialize
         )
 
     def at(self, as_of: dt.date) -> "Recommender":
@@ -133,6 +136,7 @@ class Recommender:
             self.store,
             None,
             self.collect_stats,
+            self.materialize,
         )
         other.__dict__["pair_counts"] = self.pair_counts
         other.__dict__["categorized"] = self.categorized

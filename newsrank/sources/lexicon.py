@@ -36,15 +36,24 @@ def topic_patterns(
     settings: config.Settings = config.DEFAULT,
     plural_endings=config.PLURAL_ENDINGS,
 ) -> dict[str, str]:
-    """One constant regex per configured topic, built from the lexicon.
+    """One constant regex per configured topic, built from the lexicon, for
+    lower-cased text.
 
     The lexicon is a parameter table (one row per topic), so it is read on
     the driver to build constant patterns: constant patterns are compiled
-    once per task instead of once per row. A topic missing from the lexicon
-    matches nothing.
+    once per task instead of once per row. Terms are lower-cased by Spark, the
+    same way as the text they are matched against. A topic missing from the
+    lexicon matches nothing.
     """
-    rows = lexicon_terms(topic_lexicon).orderBy("topic", "term_pos").collect()
+    rows = (
+        lexicon_terms(topic_lexicon)
+        .select("topic", "term_pos", F.lower("term").alias("term"))
+        .orderBy("topic", "term_pos")
+        .collect()
+    )
     terms: dict[str, list[str]] = {}
     for r in rows:
         terms.setdefault(r["topic"], []).append(r["term"])
-    return {k: term_alternation(terms.get(k, []), plural_endings) for k in settings.topic_keys}
+    return {
+        k: term_alternation(terms.get(k, []), plural_endings, ignore_case=False) for k in settings.topic_keys
+    }
