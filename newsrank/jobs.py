@@ -14,6 +14,7 @@ from newsrank import config, schemas
 from newsrank.operators import (
     classify,
     clean,
+    components,
     counts,
     editors,
     feedback,
@@ -23,6 +24,7 @@ from newsrank.operators import (
     scoring,
     sessions,
     signals,
+    similarity,
     sketches,
 )
 from newsrank.sources.csv import export_csv, read_csv
@@ -551,3 +553,15 @@ def recommendation_history(
         run = base.at(config.as_date(day))
         runs.record_history(history, run.recommendation_deliverable, config.as_date(day))
     return runs.read_history(spark, history)
+
+
+# -- similarity and graph --------------------------------------------------
+def near_duplicate_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of different articles whose bodies are nearly the same text."""
+    return similarity.near_duplicates(clean.clean_articles(Inputs(spark, data_dir).news_articles))
+
+
+def client_link_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients grouped into components connected through shared articles."""
+    i = Inputs(spark, data_dir)
+    return components.client_components(clean.clean_links(i.client_news, i.companies, i.news_articles))
