@@ -18,6 +18,7 @@ from newsrank.operators import (
     counts,
     editors,
     feedback,
+    learn,
     quality,
     regex_mentions,
     reports,
@@ -565,3 +566,70 @@ def client_link_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clients grouped into components connected through shared articles."""
     i = Inputs(spark, data_dir)
     return components.client_components(clean.clean_links(i.client_news, i.companies, i.news_articles))
+
+
+# -- learned models -------------------------------------------------------
+def _learned(spark: SparkSession, data_dir: str, job: str, field: str, labels, kept_only: bool) -> DataFrame:
+    r = recommender(spark, data_dir, job)
+    consensus = editors.editor_label_consensus(r.inputs.pair_labels)
+    pairs = reports.kept(r.categorized) if kept_only else r.categorized
+    predicted, metrics = learn.learned_labels(
+        pairs, consensus, field, labels, r.settings, model_path=f"{r.store.root}/model"
+    )
+    r.store.write(metrics, "heldout_metrics")
+    return r.store.write(predicted, f"predicted_{field}")
+
+
+def learned_participation_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Participation learned from editor labels, predicted for every pair."""
+    return _learned(spark, data_dir, "learned_participation", "participation", config.PARTICIPATIONS, False)
+
+
+def learned_category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category learned from editor labels, predicted for every kept pair."""
+    labels = [c for c in config.DEFAULT.categories if c != config.DISCARDED]
+    return _learned(spark, data_dir, "learned_category", "category", labels, True)
+
+
+def learned_source_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source reliability from client engagement and editor agreement, not volume."""
+    r = recommender(spark, data_dir, "learned_source_reliability")
+    sources = signals.source_reliability(r.categorized)
+    events = feedback.clean_feedback(r.inputs.client_feedback).join(
+        quality.article_sources(r.inputs.news_articles).where(F.col("source").isNotNull()), "article_id"
+    )
+    consensus = editors.editor_label_consensus(r.inputs.pair_labels).where(F.col("category").isNotNull())
+    judged = consensus.join(
+        r.categorized.select("client_id", "article_id", "source", F.col("category").alias("_rule")),
+        ["client_id", "article_id"],
+    ).where(F.col("source").isNotNull()).withColumn("_agree", F.col("_rule") == F.col("category"))
+    return learn.source_reliability_learned(sources, events, judged)
+
+
+def learned_ranker_from_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept pairs re-ranked by engagement predicted from client feedback."""
+    r = recommender(spark, data_dir, "learned_ranker_from_feedback")
+    events = feedback.clean_feedback(r.inputs.client_feedback)
+    ranking, metrics = learn.feedback_ranker(r.ranked, events)
+    r.store.write(metrics, "heldout_metrics")
+    return r.store.write(ranking, "learned_ranking")
+
+
+def client_article_affinity_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unlinked articles suggested to each client from latent interaction factors."""
+    i = Inputs(spark, data_dir)
+    store = StageStore(spark, scratch_folder(spark, "client_article_affinity_factors"))
+    events = feedback.clean_feedback(i.client_feedback)
+    links = clean.distinct_links(i.client_news)
+    suggestions, client_f, article_f = learn.affinity_factors(events, links)
+    store.write(client_f, "client_factors")
+    store.write(article_f, "article_factors")
+    return store.write(suggestions, "suggestions")
+
+
+def article_topic_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles clustered by their topic-index profile."""
+    i = Inputs(spark, data_dir)
+    patterns = lexicon.topic_patterns(i.topic_lexicon)
+    indexes = classify.article_dominant_topic(counts.article_topic_counts(clean.clean_articles(i.news_articles), patterns))
+    return learn.topic_clusters(indexes)
