@@ -87,30 +87,39 @@ def row_number_within(
     return numbered.withColumn(out, (F.col("_before") + 1).cast("long")).drop("_before")
 
 
-def percent_rank_table(df: DataFrame, by: Sequence[str], value: str, out: str) -> DataFrame:
+def percent_rank_table(
+    df: DataFrame, by: Sequence[str], value: str, out: str, small_rows: int = 1_000_000
+) -> DataFrame:
     """Per ``(by, value)``: ``out`` = rows of the group with a strictly smaller
     ``value`` / (rows of the group - 1), 0 for a one-row group — the same as
     ``percent_rank()`` over ``partitionBy(by).orderBy(value)``.
 
     Works on the histogram of values (one row per distinct value and group),
     which the aggregate pre-combines on the map side, so ties and hot values
-    cost nothing.
+    cost nothing. A histogram of at most ``small_rows`` rows (counted) is
+    summed with an ordinary window; a larger one with ``running_total``.
     """
-    hist = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
-    below = running_total(hist, by, [F.col(value).asc_nulls_first()], "_below", weight=F.col("_n"))
-    if by:
-        sizes = hist.groupBy(*by).agg(F.sum("_n").alias("_size"))
-        joined = below.join(sizes, list(by))
+    hist = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n")).persist()
+    if hist.count() <= small_rows:
+        earlier = Window.partitionBy(*by).orderBy(F.col(value).asc_nulls_first()).rowsBetween(
+            Window.unboundedPreceding, -1
+        )
+        below = hist.withColumn("_below", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).withColumn(
+            "_size", F.sum("_n").over(Window.partitionBy(*by))
+        )
     else:
-        # One group: its size is a single number.
-        size = hist.agg(F.sum("_n")).first()[0] or 0
-        joined = below.withColumn("_size", F.lit(size).cast("long"))
+        below = running_total(hist, by, [F.col(value).asc_nulls_first()], "_below", weight=F.col("_n"))
+        if by:
+            sizes = hist.groupBy(*by).agg(F.sum("_n").alias("_size"))
+            below = below.join(sizes, list(by))
+        else:
+            # One group: its size is a single number.
+            size = hist.agg(F.sum("_n")).first()[0] or 0
+            below = below.withColumn("_size", F.lit(size).cast("long"))
     pct = F.when(F.col("_size") <= 1, F.lit(0.0)).otherwise(
         F.col("_below").cast("double") / (F.col("_size") - 1).cast("double")
     )
-    return joined.select(*by, value, pct.alias(out))
-
-
+    return below.select(*by, value, pct.alias(out))
 
 def previous_within(
     df: DataFrame,

@@ -63,3 +63,12 @@ def test_percent_rank_matches_window(skewed, by):
 def test_single_row_group_gets_zero(spark):
     df = spark.createDataFrame([(1, 5)], "id long, v long")
     assert percent_rank_table(df, [], "v", "p").first()["p"] == 0.0
+
+
+@pytest.mark.parametrize("by", [[], ["g"]])
+def test_percent_rank_large_histogram_path(skewed, by):
+    data = skewed.where(F.col("v").isNotNull())
+    small = {(r["g"] if by else 0, r["v"]): r["p"] for r in data.join(percent_rank_table(data, by, "v", "p"), by + ["v"]).collect()}
+    large = {(r["g"] if by else 0, r["v"]): r["p"] for r in data.join(percent_rank_table(data, by, "v", "p", small_rows=0), by + ["v"]).collect()}
+    assert small.keys() == large.keys()
+    assert all(small[k] == pytest.approx(large[k]) for k in small)
