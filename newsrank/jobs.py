@@ -573,6 +573,7 @@ def _learned(spark: SparkSession, data_dir: str, job: str, field: str, labels, k
     r = recommender(spark, data_dir, job)
     consensus = editors.editor_label_consensus(r.inputs.pair_labels)
     pairs = reports.kept(r.categorized) if kept_only else r.categorized
+    pairs = learn.with_core_name_hits(pairs, r.companies, r.articles)
     predicted, metrics = learn.learned_labels(
         pairs, consensus, field, labels, r.settings, model_path=f"{r.store.root}/model"
     )

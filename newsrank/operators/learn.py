@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from newsrank import config
 from newsrank.operators.counts import mention_count_columns, topic_count_columns
+from newsrank.functions.text import literal_count
 from newsrank.operators.ranking import broadcast_if_small, percent_rank_table, row_number_within
 
 
@@ -32,9 +33,43 @@ def _one_hot(col: str, labels) -> dict[str, Column]:
     return {f"_{col}_{i}": (F.col(col) == F.lit(v)).cast("double") for i, v in enumerate(labels)}
 
 
+# Legal-form suffixes of company names in any spelling: S.A., SA, S.A.S., SAS,
+# Ltda., LTDA, Ltd., S. en C. — removed to get the name people write in news.
+LEGAL_SUFFIX = r"(?U)[\s,]+(?:s\.?\s?a\.?\s?s\.?|s\.?\s?a\.?|ltda\.?|ltd\.?|s\.?\s?en\s?c\.?)(?=\s|$)"
+
+
+def core_name(name: Column) -> Column:
+    """Lower-cased company name without legal-form suffixes, whitespace
+    (no-break spaces included) collapsed to single spaces and trimmed."""
+    lowered = F.lower(name)
+    spaced = F.trim(F.regexp_replace(lowered, r"(?U)\s+", " "))
+    return F.trim(F.regexp_replace(spaced, LEGAL_SUFFIX, ""))
+
+
+def with_core_name_hits(categorized: DataFrame, companies: DataFrame, articles: DataFrame) -> DataFrame:
+    """Add ``core_title_hits`` / ``core_body_hits``: literal occurrences of the
+    client's core name in whitespace-normalised, lower-cased title and body.
+    The article text is joined once per pair and dropped after counting."""
+    names = companies.select("client_id", core_name(F.col("client_name")).alias("_core"))
+    texts = articles.select(
+        "article_id",
+        F.regexp_replace(F.lower("title_text"), r"(?U)\s+", " ").alias("_t"),
+        F.regexp_replace(F.lower("body_text"), r"(?U)\s+", " ").alias("_b"),
+    )
+    joined = categorized.join(names, "client_id", "left").join(texts, "article_id", "left")
+    return joined.withColumns(
+        {
+            "core_title_hits": literal_count(F.col("_t"), F.col("_core"), lowered=True),
+            "core_body_hits": literal_count(F.col("_b"), F.col("_core"), lowered=True),
+        }
+    ).drop("_core", "_t", "_b")
+
+
 def pair_features(categorized: DataFrame, settings: config.Settings = config.DEFAULT) -> tuple[DataFrame, list[str]]:
-    """Numeric features of each pair: counts, indexes and the rule labels one-hot."""
+    """Numeric features of each pair: counts, indexes and the rule labels
+    one-hot, plus core-name hits when present (see with_core_name_hits)."""
     numeric = mention_count_columns() + topic_count_columns(settings) + [f"{t.key}_index" for t in settings.topics]
+    numeric += [c for c in ("core_title_hits", "core_body_hits") if c in categorized.columns]
     hot = {**_one_hot("participation", config.PARTICIPATIONS), **_one_hot("category", settings.categories)}
     df = categorized.select(
         "client_id", "article_id", "participation", "category",
