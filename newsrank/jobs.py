@@ -634,3 +634,8 @@ def article_topic_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     patterns = lexicon.topic_patterns(i.topic_lexicon)
     indexes = classify.article_dominant_topic(counts.article_topic_counts(clean.clean_articles(i.news_articles), patterns))
     return learn.topic_clusters(indexes)
+
+
+def client_topic_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly category mix per client and its change from the previous week."""
+    return reports.client_topic_trend(recommender(spark, data_dir, "client_topic_trend").categorized)

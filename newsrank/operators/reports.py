@@ -175,3 +175,23 @@ def rank_drift(ranked_a: DataFrame, ranked_b: DataFrame) -> DataFrame:
         "score_b",
         (F.col("rank_b") - F.col("rank_a")).alias("rank_change"),
     )
+
+
+def client_topic_trend(categorized: DataFrame) -> DataFrame:
+    """Per client, week (Monday) and category of its kept, dated pairs: pairs,
+    share of the client's pairs that week, and the change of that share since
+    the client's previous week with the category (null for its first week).
+
+    Windows are bounded: shares partition by (client, week), at most one row
+    per category; changes partition by (client, category), one row per week.
+    """
+    dated = kept(categorized).withColumn("article_date", parse_compact_date("end_date")).where(
+        F.col("article_date").isNotNull()
+    )
+    weekly = dated.groupBy("client_id", monday_of("article_date").alias("week_start"), "category").agg(
+        F.count(F.lit(1)).alias("pairs")
+    )
+    share = F.col("pairs") / F.sum("pairs").over(Window.partitionBy("client_id", "week_start"))
+    with_share = weekly.withColumn("share", share)
+    previous = F.lag("share").over(Window.partitionBy("client_id", "category").orderBy("week_start"))
+    return with_share.withColumn("share_change", F.col("share") - previous)
