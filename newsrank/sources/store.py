@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,7 +51,7 @@ class StageStore:
         """The commit log; empty when nothing was committed yet."""
         try:
             return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
-        except Exception:
+        except AnalysisException:
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
     def _latest(self, name: str, run_id: str | None = None):

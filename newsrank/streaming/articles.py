@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -104,7 +105,7 @@ class ArticleChangeLog:
         """Every logged winner (possibly repeated by replays; harmless)."""
         try:
             return self.spark.read.schema(CHANGE_SCHEMA).option("recursiveFileLookup", "true").parquet(self.log_path)
-        except Exception:
+        except AnalysisException:
             return self.spark.createDataFrame([], CHANGE_SCHEMA)
 
     def changed_ids(self) -> DataFrame:

@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,7 +59,7 @@ class FeedbackSink:
         schema = T.StructType(schemas.CLIENT_FEEDBACK.fields + [T.StructField("day", T.DateType())])
         try:
             return self.spark.read.schema(schema).parquet(self.table_path)
-        except Exception:
+        except AnalysisException:
             return self.spark.createDataFrame([], schema)
 
     def _land(self, batch: DataFrame, batch_id: int) -> None:
