@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from newsrank.operators.ranking import broadcast_if_small
+
 ARTICLE_FIELDS = ["url", "start_date", "end_date", "title", "body"]
 
 CHANGE_SCHEMA = T.StructType(
@@ -61,8 +63,17 @@ def winning_changes(updates: DataFrame) -> DataFrame:
 
 def resolve(base_articles: DataFrame, changes: DataFrame) -> DataFrame:
     """The article table after ``changes``: one row per remaining article with
-    its fields and ``version_time`` (null for articles never changed)."""
-    base = base_articles.select(
+    its fields and ``version_time`` (null for articles never changed).
+
+    Only articles named in ``changes`` are resolved (an aggregate over their
+    base row and their logged winners); every other article passes through
+    an anti-join, so the bodies of unchanged articles are never aggregated.
+    """
+    ids = broadcast_if_small(changes.select("article_id").distinct())
+    untouched = base_articles.join(ids, "article_id", "left_anti").select(
+        "article_id", *ARTICLE_FIELDS, F.lit(None).cast("timestamp").alias("version_time")
+    )
+    base = base_articles.join(ids, "article_id", "left_semi").select(
         "article_id",
         F.lit(None).cast("timestamp").alias("version_time"),
         F.lit(None).cast("long").alias("update_id"),
@@ -71,9 +82,10 @@ def resolve(base_articles: DataFrame, changes: DataFrame) -> DataFrame:
     )
     packed = F.struct("version_time", "update_id", "op", *ARTICLE_FIELDS)
     latest = base.unionByName(changes.select(base.columns)).groupBy("article_id").agg(F.max(packed).alias("w"))
-    return latest.where(F.col("w.op") != "delete").select(
+    touched = latest.where(F.col("w.op") != "delete").select(
         "article_id", *[f"w.{c}" for c in ARTICLE_FIELDS], "w.version_time"
     )
+    return untouched.unionByName(touched)
 
 
 class ArticleChangeLog:
