@@ -32,21 +32,19 @@ def shingle_sets(articles: DataFrame, size: int = 5, min_words: int = 50) -> Dat
 
 
 def candidate_pairs(sets: DataFrame, bands: int = 20, rows: int = 5) -> DataFrame:
-    """Pairs (article_a < article_b) sharing at least one LSH band bucket."""
-    signature = F.transform(
-        F.sequence(F.lit(0), F.lit(bands * rows - 1)),
-        lambda k: F.array_min(F.transform("shingles", lambda x: F.xxhash64(x, k))),
-    )
-    signed = sets.select("article_id", signature.alias("sig"))
-    buckets = signed.select(
-        "article_id",
-        F.posexplode(
-            F.transform(
-                F.sequence(F.lit(0), F.lit(bands - 1)),
-                lambda b: F.xxhash64(b, F.slice("sig", b * rows + 1, rows)),
-            )
-        ).alias("band", "bucket"),
+    """Pairs (article_a < article_b) sharing at least one LSH band bucket.
+
+    The signature is one ``min(xxhash64(shingle, k))`` aggregate per hash
+    function over the exploded shingles: plain aggregates run in generated
+    code and combine each article's shingles before the shuffle.
+    """
+    hashes = bands * rows
+    exploded = sets.select("article_id", F.explode("shingles").alias("h"))
+    signed = exploded.groupBy("article_id").agg(
+        *[F.min(F.xxhash64(F.col("h"), F.lit(k))).alias(f"_m{k}") for k in range(hashes)]
     )
+    keys = [F.xxhash64(F.lit(b), *[F.col(f"_m{b * rows + j}") for j in range(rows)]) for b in range(bands)]
+    buckets = signed.select("article_id", F.posexplode(F.array(*keys)).alias("band", "bucket"))
     a, b = buckets.alias("a"), buckets.alias("b")
     pairs = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket")))
     return (
