@@ -57,7 +57,9 @@ def candidate_pairs(sets: DataFrame, bands: int = 20, rows: int = 5) -> DataFram
 def near_duplicates(articles: DataFrame, threshold: float = 0.7, bands: int = 20, rows: int = 5) -> DataFrame:
     """Pairs of different articles whose shingle sets have a Jaccard index of
     at least ``threshold``, with that exact index."""
-    sets = shingle_sets(articles).persist()
+    # Read three times below; checkpointed (on disk, in spark.checkpoint.dir)
+    # rather than cached, so it neither holds memory nor is lost with an executor.
+    sets = shingle_sets(articles).checkpoint(eager=True)
     pairs = candidate_pairs(sets, bands, rows)
     left = sets.select(F.col("article_id").alias("article_a"), F.col("shingles").alias("sa"))
     right = sets.select(F.col("article_id").alias("article_b"), F.col("shingles").alias("sb"))
