@@ -25,3 +25,9 @@ def parse_compact_date(text) -> Column:
 def monday_of(date) -> Column:
     """The Monday on or before a date."""
     return F.date_trunc("week", _col(date)).cast("date")
+
+
+def utc_date(timestamp) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    micros_per_day = 86_400_000_000
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(timestamp)) / F.lit(micros_per_day)).cast("int"))

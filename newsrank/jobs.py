@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsrank.functions.dates import utc_date
 from newsrank import config, schemas
 from newsrank.operators import (
     classify,
@@ -415,7 +416,7 @@ def approx_daily_active_clients(spark: SparkSession, data_dir: str) -> DataFrame
     """Estimated distinct clients interacting each UTC day."""
     events = feedback.clean_feedback(Inputs(spark, data_dir).client_feedback)
     return sketches.approx_distinct(
-        events.withColumn("day", F.to_date("event_time")), ["day"], "client_id", "clients_estimate"
+        events.withColumn("day", utc_date("event_time")), ["day"], "client_id", "clients_estimate"
     )
 
 
@@ -519,7 +520,7 @@ def stream_late_feedback_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _trending_by_day(events: DataFrame) -> DataFrame:
-    return sessions.trending_articles(events).withColumn("day", F.to_date("window_start"))
+    return sessions.trending_articles(events).withColumn("day", utc_date("window_start"))
 
 
 def stream_trending_articles(spark: SparkSession, data_dir: str) -> DataFrame:

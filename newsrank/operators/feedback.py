@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsrank.functions.dates import utc_date
 from newsrank import config
 from newsrank.operators.clean import first_row_per_key
 
@@ -68,7 +69,7 @@ def late_feedback_audit(events: DataFrame, late_after_seconds: int = 3600) -> Da
     delay = F.unix_micros("received_at") - F.unix_micros("event_time")
     return (
         events.withColumn("_delay", delay)
-        .groupBy(F.to_date("event_time").alias("day"))
+        .groupBy(utc_date("event_time").alias("day"))
         .agg(
             F.count(F.lit(1)).alias("events"),
             F.count(F.when(F.col("_delay") > late_after_seconds * 1_000_000, 1)).alias("late_events"),
@@ -79,7 +80,7 @@ def late_feedback_audit(events: DataFrame, late_after_seconds: int = 3600) -> Da
 
 def daily_action_counts(events: DataFrame) -> DataFrame:
     """Per client and UTC day: counts of each action and their sum."""
-    return events.groupBy("client_id", F.to_date("event_time").alias("day")).agg(
+    return events.groupBy("client_id", utc_date("event_time").alias("day")).agg(
         *[F.count(F.when(F.col("action") == a, 1)).alias(ACTION_COUNT_NAMES[a]) for a in config.FEEDBACK_ACTIONS],
         F.count(F.lit(1)).alias("events"),
     )

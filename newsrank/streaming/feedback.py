@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from newsrank.functions.dates import utc_date
 from newsrank import schemas
 from newsrank.operators.feedback import normalise_feedback
 
@@ -66,7 +67,7 @@ class FeedbackSink:
         fresh = (
             normalise_feedback(batch.where(F.col("event_id").isNotNull()))
             .dropDuplicates(["event_id"])
-            .withColumn("day", F.to_date("event_time"))
+            .withColumn("day", utc_date("event_time"))
             .select(*EVENT_COLUMNS, "day")
         )
         # Days touched by this batch: a handful of values, used for static
