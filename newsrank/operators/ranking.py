@@ -17,8 +17,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _slices(spark) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def _range(df: DataFrame, keys: list, slices: int | None) -> DataFrame:
+    """Range-partition on ``keys``. Without a slice count, adaptive execution
+    may merge adjacent small ranges, which keeps them in key order."""
+    return df.repartitionByRange(slices, *keys) if slices else df.repartitionByRange(*keys)
 
 
 def _sliced(ranged: DataFrame) -> DataFrame:
@@ -55,11 +57,8 @@ def running_total(
     ``order`` must be a total order within each group (ties would be summed in
     an arbitrary order). ``by`` columns are compared null-safely.
     """
-    n = slices or _slices(df.sparkSession)
     w = weight if weight is not None else F.lit(1)
-    ranged = _sliced(
-        df.withColumn("_w", w.cast("long")).repartitionByRange(n, *[F.col(b).asc_nulls_first() for b in by], *order)
-    )
+    ranged = _sliced(_range(df.withColumn("_w", w.cast("long")), [F.col(b).asc_nulls_first() for b in by] + list(order), slices))
     before = Window.partitionBy("_slice", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local", F.coalesce(F.sum("_w").over(before), F.lit(0)))
     totals = ranged.groupBy(*by, "_slice").agg(F.sum("_w").alias("_slice_w"))
@@ -79,11 +78,11 @@ def running_total(
 
 
 def row_number_within(
-    df: DataFrame, by: Sequence[str], order: Sequence[Column], out: str = "rank"
+    df: DataFrame, by: Sequence[str], order: Sequence[Column], out: str = "rank", slices: int | None = None
 ) -> DataFrame:
     """``row_number`` over ``partitionBy(by).orderBy(order)``, as a long,
     computed without gathering any group into one task."""
-    numbered = running_total(df, by, order, "_before")
+    numbered = running_total(df, by, order, "_before", slices=slices)
     return numbered.withColumn(out, (F.col("_before") + 1).cast("long")).drop("_before")
 
 
@@ -138,9 +137,8 @@ def previous_within(
     slice takes the last value of that group in the previous slice, found in
     a small table of per-slice last values.
     """
-    n = slices or _slices(df.sparkSession)
     sort = [F.col(c).asc_nulls_first() for c in order]
-    ranged = _sliced(df.repartitionByRange(n, *[F.col(b).asc_nulls_first() for b in by], *sort))
+    ranged = _sliced(_range(df, [F.col(b).asc_nulls_first() for b in by] + sort, slices))
     in_slice = Window.partitionBy("_slice", *by).orderBy(*sort)
     local = ranged.withColumn("_prev", F.lag(value).over(in_slice)).withColumn(
         "_first", F.row_number().over(in_slice) == 1

@@ -72,3 +72,14 @@ def test_percent_rank_large_histogram_path(skewed, by):
     large = {(r["g"] if by else 0, r["v"]): r["p"] for r in data.join(percent_rank_table(data, by, "v", "p", small_rows=0), by + ["v"]).collect()}
     assert small.keys() == large.keys()
     assert all(small[k] == pytest.approx(large[k]) for k in small)
+
+
+def test_many_slices_match_windows(skewed):
+    order = [F.col("v").desc_nulls_last(), F.col("id").asc()]
+    ours = row_number_within(skewed, ["g"], order, "rank", slices=7)
+    ref = skewed.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
+    assert as_dict(ours, "id", "rank") == as_dict(ref, "id", "rank")
+    data = skewed.where(F.col("v").isNotNull())
+    prev = previous_within(data, ["g"], ["v", "id"], "id", "prev", slices=7)
+    lag = data.withColumn("prev", F.lag("id").over(Window.partitionBy("g").orderBy("v", "id")))
+    assert as_dict(prev, "id", "prev") == as_dict(lag, "id", "prev")
