@@ -9,6 +9,7 @@ or found by occurrence in one step per plane, without decoding the others.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 import zlib
 from functools import cache
@@ -27,6 +28,11 @@ MAGIC = b"WAVELET1"
 BLOCK = 64  # bytes of a plane per stored count
 SHARD_TOKENS = 1 << 24
 CACHED = 1_000_000
+#: Lower-case letters of one code point each, and words of them and of ASCII
+#: signs. An apostrophe can belong to letters, and "<" can begin a special token.
+LETTERS = "abcdefghijklmnopqrstuvwxyzàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ"
+PLAIN = re.compile(f"[{LETTERS}{LETTERS.upper()}!-&(-;=-~]+").fullmatch
+RUNS = re.compile(f"[{LETTERS}]+|[^{LETTERS}]+").findall
 
 
 class WaveletMatrix:
@@ -45,6 +51,7 @@ class WaveletMatrix:
     @classmethod
     def of(cls, values: np.ndarray, bits: int) -> WaveletMatrix:
         planes = []
+        values = values.astype(np.uint16 if bits <= 16 else np.uint32)
         for level in reversed(range(bits)):
             ones = (values >> level & 1).astype(bool)
             planes.append(np.packbits(ones, bitorder="little"))
@@ -53,13 +60,14 @@ class WaveletMatrix:
 
     def values(self) -> np.ndarray:
         """The whole sequence."""
-        found = np.zeros(self.size, np.uint32)
+        kind = np.uint16 if len(self.planes) <= 16 else np.uint32
+        found = np.zeros(self.size, kind)
         for level, plane in enumerate(reversed(self.planes)):
             ones = np.unpackbits(plane, count=self.size, bitorder="little").astype(bool)
             zeros = self.size - np.count_nonzero(ones)
             above = np.empty_like(found)
             above[~ones] = found[:zeros]
-            above[ones] = found[zeros:] | np.uint32(1 << level)
+            above[ones] = found[zeros:] | kind(1 << level)
             found = above
         return found
 
@@ -159,12 +167,43 @@ class WordEncoder(dict):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.bits = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
         self.by_word = self._ids("a b\tc\n\vd\f\re ") == b"".join(map(self._ids, "abcde"))
+        self.runs: dict[str, bytes] = {}
+        self.letters = self._plain_letters() if self.by_word else {}
+
+    def _plain_letters(self) -> dict[int, str]:
+        """How the model spells each of LETTERS, if it gets runs of them as they
+        are, apart from digits and signs and without regard to case."""
+        t = self.tokenizer
+        if not t.normalizer or not t.pre_tokenizer or any("<" not in a.content for a in t.get_added_tokens_decoder().values()):
+            return {}
+        spelled = {ord(c): "".join(p for p, _ in t.pre_tokenizer.pre_tokenize_str(c)) for c in LETTERS}
+        pieces = [p for p, _ in t.pre_tokenizer.pre_tokenize_str(f"{LETTERS}.,{LETTERS}1-{LETTERS}")]
+        alone = pieces.count(LETTERS.translate(spelled)) == 3
+        same = t.normalizer.normalize_str(LETTERS) == t.normalizer.normalize_str(LETTERS.upper()) == LETTERS
+        return spelled if alone and same else {}
+
+    def _run(self, run: str) -> bytes:
+        """Ids of letters alone, or of digits and signs alone."""
+        if (found := self.runs.get(run)) is None:
+            if run[0] in LETTERS:
+                ids = [token.id for token in self.tokenizer.model.tokenize(run.translate(self.letters))]
+                found = np.array(ids, "<u4").tobytes()
+            else:
+                found = self._ids(run)
+            if len(self.runs) >= CACHED:
+                self.runs.clear()
+            self.runs[run] = found
+        return found
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, word: bytes) -> bytes:
-        found = self._ids(word.decode("utf-8", "replace"))
+        text = word.decode("utf-8", "replace")
+        if self.letters and PLAIN(text):
+            found = b"".join(map(self._run, RUNS(text.lower())))
+        else:
+            found = self._ids(text)
         if len(word) <= 48:
             if len(self) >= CACHED:
                 self.clear()
