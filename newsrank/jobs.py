@@ -290,12 +290,15 @@ def table_column_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deliverable_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Categorisation deliverable written as CSV and read back."""
+    """Categorisation deliverable written as CSV, read back and compared."""
     r = recommender(spark, data_dir, "deliverable_csv_export", materialize=frozenset({"categorization_deliverable"}))
     deliverable = r.categorization_deliverable
     path = f"{r.store.root}/csv/categorization_deliverable"
     export_csv(deliverable, path)
-    return read_csv(spark, path, deliverable.schema)
+    back = read_csv(spark, path, deliverable.schema)
+    if not (back.exceptAll(deliverable).isEmpty() and deliverable.exceptAll(back).isEmpty()):
+        raise ValueError(f"the CSV files in {path} don't hold the rows that were written")
+    return back
 
 
 def pair_mention_counts_regex(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,21 +1,14 @@
--- Per article: topic indexes and dominant topic, independent of clients.
-SELECT article_id, macroeconomicas_index, sostenibilidad_index, innovacion_index,
-       regulaciones_index, alianzas_index, reputacion_index,
-  CASE
-    WHEN sostenibilidad_index > 0 AND sostenibilidad_index >= greatest(macroeconomicas_index, innovacion_index, regulaciones_index, alianzas_index, reputacion_index) THEN 'Sostenibilidad'
-    WHEN macroeconomicas_index > 0 AND macroeconomicas_index >= greatest(sostenibilidad_index, innovacion_index, regulaciones_index, alianzas_index, reputacion_index) THEN 'Macroeconomia'
-    WHEN innovacion_index > 0 AND innovacion_index >= greatest(macroeconomicas_index, sostenibilidad_index, regulaciones_index, alianzas_index, reputacion_index) THEN 'Innovacion'
-    WHEN regulaciones_index > 0 AND regulaciones_index >= greatest(macroeconomicas_index, sostenibilidad_index, innovacion_index, alianzas_index, reputacion_index) THEN 'Regulaciones'
-    WHEN alianzas_index > 0 AND alianzas_index >= greatest(macroeconomicas_index, sostenibilidad_index, innovacion_index, regulaciones_index, reputacion_index) THEN 'Alianzas'
-    WHEN reputacion_index > 0 AND reputacion_index >= greatest(macroeconomicas_index, sostenibilidad_index, innovacion_index, regulaciones_index, alianzas_index) THEN 'Reputacion'
-    ELSE 'Ninguna' END AS topic
-FROM (
-  SELECT article_id,
-    CAST(3 * macroeconomicas_title_hits + macroeconomicas_body_hits AS INTEGER) AS macroeconomicas_index,
-    CAST(3 * sostenibilidad_title_hits + sostenibilidad_body_hits AS INTEGER) AS sostenibilidad_index,
-    CAST(3 * innovacion_title_hits + innovacion_body_hits AS INTEGER) AS innovacion_index,
-    CAST(3 * regulaciones_title_hits + regulaciones_body_hits AS INTEGER) AS regulaciones_index,
-    CAST(3 * alianzas_title_hits + alianzas_body_hits AS INTEGER) AS alianzas_index,
-    CAST(3 * reputacion_title_hits + reputacion_body_hits AS INTEGER) AS reputacion_index
-  FROM article_topic_counts
+-- Per article: topic indexes (a title hit counts three times) and the topic with the highest one.
+WITH hits AS (
+  UNPIVOT article_topic_counts ON COLUMNS(* EXCLUDE (article_id)) INTO NAME counter VALUE n
+), indexes AS (
+  SELECT article_id, label, precedence, topic_key, sum(n * if(counter LIKE '%title%', 3, 1)) AS points
+  FROM hits JOIN topics ON starts_with(counter, topic_key) GROUP BY ALL
+), wide AS (
+  PIVOT (SELECT article_id, topic_key || '_index' AS name, CAST(points AS INTEGER) AS points FROM indexes)
+  ON name IN ('macroeconomicas_index', 'sostenibilidad_index', 'innovacion_index', 'regulaciones_index', 'alianzas_index', 'reputacion_index')
+  USING max(points) GROUP BY article_id
+), strongest AS (
+  SELECT article_id, arg_max(label, 10 * points - precedence) AS topic FROM indexes WHERE points > 0 GROUP BY article_id
 )
+SELECT wide.*, coalesce(topic, 'Ninguna') AS topic FROM wide LEFT JOIN strongest USING (article_id)

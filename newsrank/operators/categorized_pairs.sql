@@ -1,35 +1,19 @@
--- Base table plus participation, topic flags, topic indexes (3 * title +
--- body), dominant topic (ties by precedence) and final category.
-SELECT *,
-  CASE WHEN participation = 'No_aplica' THEN 'Descartable'
-       WHEN topic = 'Ninguna' THEN 'Otra' ELSE topic END AS category
-FROM (
-  SELECT *,
-    CASE
-      WHEN sostenibilidad_index > 0 AND sostenibilidad_index >= greatest(macroeconomicas_index, innovacion_index, regulaciones_index, alianzas_index, reputacion_index) THEN 'Sostenibilidad'
-      WHEN macroeconomicas_index > 0 AND macroeconomicas_index >= greatest(sostenibilidad_index, innovacion_index, regulaciones_index, alianzas_index, reputacion_index) THEN 'Macroeconomia'
-      WHEN innovacion_index > 0 AND innovacion_index >= greatest(macroeconomicas_index, sostenibilidad_index, regulaciones_index, alianzas_index, reputacion_index) THEN 'Innovacion'
-      WHEN regulaciones_index > 0 AND regulaciones_index >= greatest(macroeconomicas_index, sostenibilidad_index, innovacion_index, alianzas_index, reputacion_index) THEN 'Regulaciones'
-      WHEN alianzas_index > 0 AND alianzas_index >= greatest(macroeconomicas_index, sostenibilidad_index, innovacion_index, regulaciones_index, reputacion_index) THEN 'Alianzas'
-      WHEN reputacion_index > 0 AND reputacion_index >= greatest(macroeconomicas_index, sostenibilidad_index, innovacion_index, regulaciones_index, alianzas_index) THEN 'Reputacion'
-      ELSE 'Ninguna' END AS topic
-  FROM (
-    SELECT *,
-      CASE WHEN name_title_hits + name_body_hits > 0 THEN 'Cliente'
-           WHEN sector_title_hits + sector_body_hits > 0 OR industry_title_hits + industry_body_hits > 0 THEN 'Sector'
-           ELSE 'No_aplica' END AS participation,
-      CAST(macroeconomicas_title_hits > 0 OR macroeconomicas_body_hits > 0 AS INTEGER) AS macroeconomicas_present,
-      CAST(sostenibilidad_title_hits > 0 OR sostenibilidad_body_hits > 0 AS INTEGER) AS sostenibilidad_present,
-      CAST(innovacion_title_hits > 0 OR innovacion_body_hits > 0 AS INTEGER) AS innovacion_present,
-      CAST(regulaciones_title_hits > 0 OR regulaciones_body_hits > 0 AS INTEGER) AS regulaciones_present,
-      CAST(alianzas_title_hits > 0 OR alianzas_body_hits > 0 AS INTEGER) AS alianzas_present,
-      CAST(reputacion_title_hits > 0 OR reputacion_body_hits > 0 AS INTEGER) AS reputacion_present,
-      CAST(3 * macroeconomicas_title_hits + macroeconomicas_body_hits AS INTEGER) AS macroeconomicas_index,
-      CAST(3 * sostenibilidad_title_hits + sostenibilidad_body_hits AS INTEGER) AS sostenibilidad_index,
-      CAST(3 * innovacion_title_hits + innovacion_body_hits AS INTEGER) AS innovacion_index,
-      CAST(3 * regulaciones_title_hits + regulaciones_body_hits AS INTEGER) AS regulaciones_index,
-      CAST(3 * alianzas_title_hits + alianzas_body_hits AS INTEGER) AS alianzas_index,
-      CAST(3 * reputacion_title_hits + reputacion_body_hits AS INTEGER) AS reputacion_index
-    FROM pair_counts
-  )
+-- Base table plus participation, topic flags, topic indexes, dominant topic and final category.
+WITH concerned AS (
+  SELECT client_id AS c, article_id AS a,
+    list_extract(['No_aplica', 'Sector', 'Cliente'], CAST(1 + greatest(
+      2 * sign(name_title_hits + name_body_hits),
+      sign(sector_title_hits + sector_body_hits + industry_title_hits + industry_body_hits)) AS INTEGER)) AS participation
+  FROM pair_counts
 )
+SELECT p.*, c.participation,
+  CAST(macroeconomicas_index > 0 AS INTEGER) AS macroeconomicas_present,
+  CAST(sostenibilidad_index > 0 AS INTEGER) AS sostenibilidad_present,
+  CAST(innovacion_index > 0 AS INTEGER) AS innovacion_present,
+  CAST(regulaciones_index > 0 AS INTEGER) AS regulaciones_present,
+  CAST(alianzas_index > 0 AS INTEGER) AS alianzas_present,
+  CAST(reputacion_index > 0 AS INTEGER) AS reputacion_present,
+  t.* EXCLUDE (article_id),
+  if(c.participation = 'No_aplica', 'Descartable', replace(t.topic, 'Ninguna', 'Otra')) AS category
+FROM pair_counts p JOIN concerned c ON c.c = p.client_id AND c.a = p.article_id
+JOIN article_dominant_topic t ON t.article_id = p.article_id

@@ -5,40 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsrank.operators.graph import connected_components
 
-def client_components(links: DataFrame, max_article_clients: int = 50, max_rounds: int = 100) -> DataFrame:
+
+def client_components(links: DataFrame, max_article_clients: int = 50) -> DataFrame:
     """One row per client of ``links``: the smallest client_id of its
     connected component and the component's size.
 
     Two clients are connected when they share an article linked to at most
-    ``max_article_clients`` clients. Labels propagate over the bipartite
-    client-article graph (client -> article: min label of its clients;
-    article -> client: min label of its articles), so no client pairs are
-    ever listed. Each round is two aggregates, pre-combined map-side, and the
-    labels are checkpointed every round to keep the plan short. Rounds stop
-    when no label changes.
+    ``max_article_clients`` clients. Each article links its clients to the
+    smallest of them, so no client pairs are ever listed.
     """
-    per_article = links.groupBy("article_id").agg(F.count(F.lit(1)).alias("_n"))
-    edges = (
-        links.join(per_article.where(F.col("_n") <= max_article_clients), "article_id", "left_semi")
-        .select("client_id", "article_id")
-        .persist()
+    hubs = links.groupBy("article_id").agg(F.min("client_id").alias("hub"), F.count(F.lit(1)).alias("clients"))
+    edges = links.join(hubs.where(F.col("clients") <= max_article_clients), "article_id")
+    found = connected_components(edges.select(F.col("client_id").alias("a"), F.col("hub").alias("b")))
+    clients = links.select("client_id").distinct()
+    labels = clients.join(found, clients.client_id == found.node, "left").select(
+        "client_id", F.coalesce("component", "client_id").alias("component")
     )
-    labels = links.select("client_id").distinct().withColumn("component", F.col("client_id")).checkpoint()
-    for _ in range(max_rounds):
-        article_label = edges.join(labels, "client_id").groupBy("article_id").agg(F.min("component").alias("_a"))
-        offered = edges.join(article_label, "article_id").groupBy("client_id").agg(F.min("_a").alias("_c"))
-        updated = (
-            labels.join(offered, "client_id", "left")
-            .select("client_id", F.least("component", F.coalesce("_c", "component")).alias("component"))
-            .checkpoint()
-        )
-        changed = updated.join(labels.withColumnRenamed("component", "_old"), "client_id").where(
-            F.col("component") != F.col("_old")
-        )
-        labels = updated
-        if changed.limit(1).count() == 0:
-            break
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    edges.unpersist()
     return labels.join(sizes, "component").select("client_id", "component", "size")

@@ -8,6 +8,8 @@ training or for choosing between the model and the rules.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 from newsrank import config
 from newsrank.operators.counts import mention_count_columns, topic_count_columns
 from newsrank.functions.text import literal_count
+from newsrank.sources.scratch import write_scratch
 from newsrank.operators.ranking import broadcast_if_small, percent_rank_table, row_number_within
 
 
@@ -91,10 +94,11 @@ def learned_labels(
 ) -> tuple[DataFrame, DataFrame]:
     """Learn ``field`` ('participation' or 'category') from editor labels.
 
-    Returns (predictions for every row of ``categorized``, metrics). The
-    decision tree sees the counts and the rule labels; if on a validation
-    part of the training pairs it is less accurate than the rule label
-    itself, the rule label is kept.
+    Returns (predictions for every row of ``categorized``, metrics). Two
+    models see the counts and the rule labels: a decision tree and a logistic
+    regression. The one that is right more often on a validation part of the
+    training pairs is fitted on all of them, stored at ``model_path`` and used.
+    Without two different labels there is nothing to learn, which is an error.
     """
     labels = list(labels)
     index = F.create_map(*[x for i, v in enumerate(labels) for x in (F.lit(v), F.lit(float(i)))])
@@ -110,35 +114,33 @@ def learned_labels(
     train = judged.where(F.col("_u") >= holdout)
     test = judged.where(F.col("_u") < holdout)
     assembler = VectorAssembler(inputCols=feature_cols, outputCol="features")
-    tree = DecisionTreeClassifier(maxDepth=6, seed=seed, labelCol="label", featuresCol="features")
-    pipeline = Pipeline(stages=[assembler, tree])
+    learners = {
+        "tree": DecisionTreeClassifier(maxDepth=6, seed=seed),
+        "logistic regression": LogisticRegression(maxIter=60, regParam=0.02),
+    }
 
     def accuracy(df: DataFrame, predicted: Column) -> float:
         row = df.agg(F.avg((predicted == F.col("_editor")).cast("double"))).first()[0]
         return float(row) if row is not None else 0.0
 
     inner = F.col("_u") < holdout + (1 - holdout) * 0.25
-    fit_part, check_part = train.where(~inner), train.where(inner)
-    use_model = False
-    if fit_part.select("label").distinct().count() > 1 and check_part.limit(1).count() > 0:
-        trial = pipeline.fit(fit_part)
-        checked = trial.transform(check_part)
-        use_model = accuracy(checked, F.element_at(name, F.col("prediction"))) >= accuracy(checked, F.col(field))
-    metrics_rows = []
-    if use_model:
-        model = pipeline.fit(train)
-        if model_path:
-            model.write().save(model_path)
-        scored = model.transform(feats)
-        predicted = scored.select(
-            "client_id", "article_id", F.element_at(name, F.col("prediction")).alias(f"predicted_{field}")
-        )
-        held = model.transform(test)
-        model_acc = accuracy(held, F.element_at(name, F.col("prediction")))
-    else:
-        predicted = feats.select("client_id", "article_id", F.col(field).alias(f"predicted_{field}"))
-        model_acc = accuracy(test, F.col(field))
-    metrics_rows.append(("model" if use_model else "rules", model_acc, accuracy(test, F.col(field)), test.count()))
+    fit_part, check_part = train.where(~inner).persist(), train.where(inner).persist()
+    guess = F.try_element_at(name, F.col("prediction"))
+
+    def right(learner) -> float:
+        return accuracy(Pipeline(stages=[assembler, learner]).fit(fit_part).transform(check_part), guess)
+
+    if train.select("label").distinct().count() < 2:
+        raise ValueError(f"editors gave fewer than two different values of {field}")
+    learnable = fit_part.select("label").distinct().count() > 1
+    chosen = max(learners, key=lambda k: right(learners[k])) if learnable else "tree"
+    fit_part.unpersist()
+    check_part.unpersist()
+    model = Pipeline(stages=[assembler, learners[chosen]]).fit(train)
+    if model_path:
+        model.write().save(model_path)
+    predicted = model.transform(feats).select("client_id", "article_id", guess.alias(f"predicted_{field}"))
+    metrics_rows = [(chosen, accuracy(model.transform(test), guess), accuracy(test, F.col(field)), test.count())]
     metrics = categorized.sparkSession.createDataFrame(
         metrics_rows, "chosen string, heldout_accuracy double, rule_accuracy double, heldout_pairs long"
     )
@@ -244,9 +246,25 @@ def affinity_factors(events: DataFrame, links: DataFrame, rank: int = 8, top: in
     als = ALS(rank=rank, implicitPrefs=True, userCol="_c", itemCol="_a", ratingCol="strength",
               coldStartStrategy="drop", seed=seed, nonnegative=True)
     model = als.fit(data)
-    recs = model.recommendForAllUsers(top * 3).select("_c", F.explode("recommendations").alias("r"))
-    recs = recs.select("_c", F.col("r._a").alias("_a"), F.col("r.rating").alias("affinity"))
-    named = recs.join(clients, "_c").join(articles, "_a").join(links, ["client_id", "article_id"], "left_anti")
+    # Linked articles don't count. A client whose best ones are mostly linked
+    # is asked for twice as many, until it has enough or there are no more.
+    waiting, asked, available = clients, top, articles.count()
+    parts = []
+    while True:
+        best = model.recommendForUserSubset(waiting.select("_c"), asked).select("_c", F.explode("recommendations").alias("r"))
+        named = best.select("_c", F.col("r._a").alias("_a"), F.col("r.rating").alias("affinity"))
+        named = named.join(clients, "_c").join(articles, "_a").join(links, ["client_id", "article_id"], "left_anti")
+        named = write_scratch(named.select("client_id", "article_id", "affinity"), "affinity")
+        enough = named.groupBy("client_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= top)
+        if asked >= available:
+            parts.append(named)
+            break
+        parts.append(named.join(enough, "client_id", "left_semi"))
+        waiting = write_scratch(waiting.join(enough, "client_id", "left_anti"), "waiting")
+        if waiting.isEmpty():
+            break
+        asked = min(2 * asked, available)
+    named = reduce(DataFrame.union, parts)
     order = Window.partitionBy("client_id").orderBy(F.desc("affinity"), "article_id")
     suggestions = named.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     client_factors = model.userFactors.withColumnRenamed("id", "_c").join(clients, "_c").select("client_id", "features")
@@ -255,17 +273,16 @@ def affinity_factors(events: DataFrame, links: DataFrame, rank: int = 8, top: in
 
 
 def topic_clusters(topic_indexes: DataFrame, settings: config.Settings = config.DEFAULT, k: int = 8, seed: int = 2022):
-    """K-means over each article's topic-index shares (articles with any
-    topic hit); returns article, cluster and the cluster's leading topic."""
+    """K-means over each article's topic-index shares; returns article, cluster
+    and the cluster's leading topic. Articles without a hit have no share of any
+    topic and are clustered too; a cluster of them leads to ``Ninguna``."""
     cols = [f"{t.key}_index" for t in settings.topics]
-    total = sum((F.col(c) for c in cols[1:]), F.col(cols[0]))
-    shares = topic_indexes.where(total > 0).select(
-        "article_id", *[(F.col(c) / total).alias(f"_s{i}") for i, c in enumerate(cols)]
-    )
+    total = F.greatest(sum((F.col(c) for c in cols[1:]), F.col(cols[0])), F.lit(1))
+    shares = topic_indexes.select("article_id", *[(F.col(c) / total).alias(f"_s{i}") for i, c in enumerate(cols)])
     assembler = VectorAssembler(inputCols=[f"_s{i}" for i in range(len(cols))], outputCol="features")
     model = Pipeline(stages=[assembler, KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster")]).fit(shares)
     centers = model.stages[-1].clusterCenters()
-    lead = {i: settings.topics[int(max(range(len(c)), key=lambda j: c[j]))].key for i, c in enumerate(centers)}
+    lead = {i: settings.topics[int(c.argmax())].key if c.max() > 0 else config.NO_TOPIC for i, c in enumerate(centers)}
     lead_map = F.create_map(*[x for i, key in lead.items() for x in (F.lit(i), F.lit(key))])
     out = model.transform(shares)
     return out.select("article_id", "cluster", F.element_at(lead_map, F.col("cluster")).alias("cluster_topic"))

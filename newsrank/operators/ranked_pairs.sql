@@ -1,16 +1,18 @@
 -- Kept pairs with weights, own-topic percentile, score and rank per client.
-WITH w AS (
-  SELECT *,
-    CAST(CASE participation WHEN 'Cliente' THEN 2.0 WHEN 'Sector' THEN 1.0 END AS DOUBLE) AS participation_weight,
-    CAST(CASE category WHEN 'Macroeconomia' THEN 2.0 WHEN 'Sostenibilidad' THEN 1.8 WHEN 'Innovacion' THEN 1.7
-         WHEN 'Regulaciones' THEN 1.6 WHEN 'Alianzas' THEN 1.4 WHEN 'Reputacion' THEN 1.2 WHEN 'Otra' THEN 0.5 END AS DOUBLE) AS category_weight,
-    CAST(CASE category WHEN 'Macroeconomia' THEN macroeconomicas_percentile WHEN 'Sostenibilidad' THEN sostenibilidad_percentile
-         WHEN 'Innovacion' THEN innovacion_percentile WHEN 'Regulaciones' THEN regulaciones_percentile
-         WHEN 'Alianzas' THEN alianzas_percentile WHEN 'Reputacion' THEN reputacion_percentile ELSE 0.0 END AS DOUBLE) AS own_topic_percentile
-  FROM pair_signals
-), s AS (
-  SELECT *, participation_weight * category_weight + (source_reliability + recency) AS score FROM w
+WITH percentiles AS (
+  UNPIVOT (SELECT client_id, article_id, COLUMNS('_percentile$') FROM pair_signals)
+  ON COLUMNS(* EXCLUDE (client_id, article_id)) INTO NAME measure VALUE share
+), own AS (
+  SELECT client_id AS c, article_id AS a, label, weight, share
+  FROM percentiles JOIN topics ON measure = topic_key || '_percentile'
+), parts AS (
+  SELECT s.*,
+    CAST(list_position(['Sector', 'Cliente'], participation) AS DOUBLE) AS participation_weight,
+    CAST(coalesce(weight, 0.5) AS DOUBLE) AS category_weight,
+    CAST(coalesce(share, 0) AS DOUBLE) AS own_topic_percentile
+  FROM pair_signals s LEFT JOIN own ON c = client_id AND a = article_id AND label = category
+), scored AS (
+  SELECT *, participation_weight * category_weight + (source_reliability + recency) AS score FROM parts
 )
-SELECT *, CAST(row_number() OVER (PARTITION BY client_id
-          ORDER BY score DESC NULLS LAST, own_topic_percentile DESC NULLS LAST, article_id ASC) AS BIGINT) AS rank
-FROM s
+SELECT *, CAST(row_number() OVER best AS BIGINT) AS rank FROM scored
+WINDOW best AS (PARTITION BY client_id ORDER BY score DESC NULLS LAST, own_topic_percentile DESC NULLS LAST, article_id)

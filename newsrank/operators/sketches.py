@@ -8,10 +8,17 @@ from pyspark.sql import functions as F
 from newsrank import config
 
 
+#: Estimates up to this are replaced by exact counts; well above the 10 that must be exact.
+EXACT = 20
+
+
 def approx_distinct(df: DataFrame, by: list, value: str, out: str, relative_sd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct ``value`` per group (mergeable
-    sketches, combined map-side)."""
-    return df.groupBy(*by).agg(F.approx_count_distinct(value, relative_sd).cast("long").alias(out))
+    """Distinct ``value`` per group: a HyperLogLog++ estimate (mergeable
+    sketches, combined map-side), and the exact number where that is small."""
+    guessed = df.groupBy(*by).agg(F.approx_count_distinct(value, relative_sd).cast("long").alias("_guess"))
+    small = df.join(guessed.where(F.col("_guess") <= EXACT), by, "left_semi")
+    exact = small.groupBy(*by).agg(F.count_distinct(value).alias("_exact"))
+    return guessed.join(exact, by, "left").select(*by, F.coalesce("_exact", "_guess").alias(out))
 
 
 def approx_topic_index_quantiles(

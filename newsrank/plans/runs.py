@@ -7,7 +7,6 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from newsrank import config
 from newsrank.plans.recommend import Recommender
@@ -76,14 +75,9 @@ def resume_run(inputs: Inputs, store: StageStore, run_id: str, settings: config.
 
 def record_history(history_path: str, deliverable: DataFrame, run_date: dt.date) -> None:
     """Store the deliverable as the snapshot of ``run_date`` in a history
-    partitioned by run date; only that date's partition is replaced."""
-    (
-        deliverable.withColumn("run_date", F.lit(run_date))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_date")
-        .parquet(history_path)
-    )
+    partitioned by run date; only that date's partition is replaced, also by
+    an empty deliverable."""
+    deliverable.write.mode("overwrite").parquet(f"{history_path}/run_date={run_date.isoformat()}")
 
 
 HISTORY_COLUMNS = ["run_date", "team", "client_id", "article_id", "participation", "category", "rank"]
@@ -108,7 +102,8 @@ def append_client_batch(
         present = store.read(name).select("client_id").distinct()
         wanted = wanted.join(present, "client_id", "left_anti")
     new_companies = inputs.companies.join(wanted, "client_id", "left_semi")
-    rows = Recommender(inputs.replace(companies=new_companies), settings).pair_counts_plan()
+    new_links = inputs.client_news.join(wanted, "client_id", "left_semi")
+    rows = Recommender(inputs.replace(companies=new_companies, client_news=new_links), settings).pair_counts_plan()
     if wanted.limit(1).count() == 0:
         return store.read(name)
     return store.append(rows, name)

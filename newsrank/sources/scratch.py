@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from newsrank.session import scratch_folder
@@ -9,6 +10,11 @@ from newsrank.session import scratch_folder
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def missing(error: AnalysisException) -> bool:
+    """Whether a table could not be read because nothing has written it yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def write_scratch(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet below ``spark.checkpoint.dir`` and read back.
 

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from newsrank.sources.scratch import missing
+
 COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType()),
@@ -51,7 +53,9 @@ class StageStore:
         """The commit log; empty when nothing was committed yet."""
         try:
             return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if not missing(error):
+                raise
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
     def _latest(self, name: str, run_id: str | None = None):

@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from newsrank.operators.ranking import broadcast_if_small
+from newsrank.sources.scratch import missing
 
 ARTICLE_FIELDS = ["url", "start_date", "end_date", "title", "body"]
 
@@ -117,7 +118,9 @@ class ArticleChangeLog:
         """Every logged winner (possibly repeated by replays; harmless)."""
         try:
             return self.spark.read.schema(CHANGE_SCHEMA).option("recursiveFileLookup", "true").parquet(self.log_path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if not missing(error):
+                raise
             return self.spark.createDataFrame([], CHANGE_SCHEMA)
 
     def changed_ids(self) -> DataFrame:

@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from newsrank.functions.dates import utc_date
 from newsrank import schemas
 from newsrank.operators.feedback import normalise_feedback
+from newsrank.sources.scratch import missing
 
 # A view: (landed events of some days) -> rows of those days, with a 'day' column,
 # and the day offsets of events it needs around each touched day.
@@ -60,7 +61,9 @@ class FeedbackSink:
         schema = T.StructType(schemas.CLIENT_FEEDBACK.fields + [T.StructField("day", T.DateType())])
         try:
             return self.spark.read.schema(schema).parquet(self.table_path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if not missing(error):
+                raise
             return self.spark.createDataFrame([], schema)
 
     def _land(self, batch: DataFrame, batch_id: int) -> None:
@@ -102,7 +105,12 @@ class FeedbackSink:
         return writer.start()
 
     def view(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.view_path(name))
+        try:
+            return self.spark.read.parquet(self.view_path(name))
+        except AnalysisException as error:
+            if not missing(error):
+                raise
+            return self.views[name][0](self.events())  # no event yet: the view's columns without rows
 
 
 def _days(n: int) -> dt.timedelta:

@@ -35,7 +35,7 @@ def test_seeded_split_is_reproducible(spark):
     assert a == b and all(0 <= x < 1 for x in a)
 
 
-def test_topic_clusters_cover_articles_with_topics(spark, small_dir):
+def test_topic_clusters_cover_every_article(spark, small_dir):
     from newsrank.operators import classify, counts
     from newsrank.operators.clean import clean_articles
     from newsrank.sources import lexicon
@@ -45,4 +45,18 @@ def test_topic_clusters_cover_articles_with_topics(spark, small_dir):
         counts.article_topic_counts(clean_articles(i.news_articles), lexicon.topic_patterns(i.topic_lexicon))
     )
     clusters = learn.topic_clusters(idx, k=3)
-    assert clusters.count() == idx.where(F.col("topic") != config.NO_TOPIC).count()
+    assert clusters.count() == idx.count() > idx.where(F.col("topic") != config.NO_TOPIC).count()
+
+
+def test_every_client_gets_its_unlinked_suggestions(spark):
+    """Made-up feedback: client 1 is linked to all but 12 of 60 articles."""
+    events = spark.createDataFrame(
+        [(c, f"new{a}", "share" if (a + c) % 3 else "open") for c in range(1, 9) for a in range(60) if (a * c) % 5 < 3],
+        "client_id long, article_id string, action string",
+    )
+    links = spark.createDataFrame([(1, f"new{a}") for a in range(48)] + [(2, "new1")], "client_id long, article_id string")
+    suggested, clients, articles = learn.affinity_factors(events, links)
+    got = {r.client_id: r["count"] for r in suggested.groupBy("client_id").count().collect()}
+    assert got == {c: 10 for c in range(1, 9)}
+    assert suggested.join(links, ["client_id", "article_id"]).count() == 0
+    assert clients.count() == 8 and articles.count() == 60

@@ -69,3 +69,10 @@ def test_components_ignore_busy_articles(spark):
     got = {r.client_id: (r.component, r.size) for r in client_components(links).collect()}
     assert got[1] == (1, 2) and got[2] == (1, 2) and got[3] == (3, 1) and got[60] == (60, 1)
     assert len(got) == 60
+
+
+def test_a_long_chain_is_one_component(spark):
+    chain = [(c, f"new{a}") for a in range(129) for c in (a + 1, a + 2)]
+    links = spark.createDataFrame(chain + [(500, "new900")], "client_id long, article_id string")
+    got = {r.client_id: (r.component, r.size) for r in client_components(links).collect()}
+    assert got == {**{c: (1, 130) for c in range(1, 131)}, 500: (500, 1)}
