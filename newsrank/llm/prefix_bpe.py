@@ -25,7 +25,7 @@ from newsrank.llm.texts import map_texts
 NORMAL, USER_DEFINED, UNUSED, BYTE = 1, 4, 5, 6
 SPACE = "▁"
 NEVER = float("-inf")
-CACHED = 1_200_000
+CACHED = 700_000
 CACHED_LENGTH = 48
 
 
@@ -174,7 +174,7 @@ def encode_documents(
             decimal = ",".join(map(model.decimal.__getitem__, ids))
             decoded = model.processor.decode(ids) if ids else ""
             row = i, len(ids), _sha256(decimal), _sha256(decoded)
-            yield (*row, ids, decoded) if values else row
+            yield (*row, np.array(ids, np.int32), decoded) if values else row
 
     schema = f"{id_col} long, n_tokens long, ids_sha256 string, decoded_sha256 string"
     return map_texts(docs, rows, schema + ", ids array<int>, decoded string" * values, id_col, text_col)

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-ROWS = 1 << 16
+#: Rows of an output batch, few enough for rows that hold a text.
+ROWS = 1 << 12
 
 
 def map_texts(
