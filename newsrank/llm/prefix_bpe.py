@@ -25,7 +25,7 @@ from newsrank.llm.texts import map_texts
 NORMAL, USER_DEFINED, UNUSED, BYTE = 1, 4, 5, 6
 SPACE = "▁"
 NEVER = float("-inf")
-CACHED = 700_000
+CACHED = 400_000
 CACHED_LENGTH = 48
 
 
