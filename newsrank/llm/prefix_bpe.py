@@ -137,6 +137,11 @@ class PieceEncoder(dict):
             found = array("i", ids[::-1]).tobytes()
         return found
 
+    def forget(self) -> None:
+        """Frees the memory of words, which the next stage of a job may need."""
+        self.clear()
+        self.after_space.clear()
+
     def encode(self, text: str) -> list[int]:
         spaced = text.replace("\n", " \n")
         if self.plain and spaced.strip(" ") == spaced != "" and "  " not in spaced and SPACE not in spaced:
@@ -175,6 +180,7 @@ def encode_documents(
             decoded = model.processor.decode(ids) if ids else ""
             row = i, len(ids), _sha256(decimal), _sha256(decoded)
             yield (*row, np.array(ids, np.int32), decoded) if values else row
+        model.forget()
 
     schema = f"{id_col} long, n_tokens long, ids_sha256 string, decoded_sha256 string"
     return map_texts(docs, rows, schema + ", ids array<int>, decoded string" * values, id_col, text_col)

@@ -27,7 +27,7 @@ from newsrank.sources.scratch import write_scratch
 MAGIC = b"WAVELET1"
 BLOCK = 64  # bytes of a plane per stored count
 SHARD_TOKENS = 1 << 24
-CACHED = 1_000_000
+CACHED = 400_000
 #: Lower-case letters of one code point each, and words of them and of ASCII
 #: signs. An apostrophe can belong to letters, and "<" can begin a special token.
 LETTERS = "abcdefghijklmnopqrstuvwxyzàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ"
