@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 
 #: Rows of an output batch, few enough for rows that hold a text.
 ROWS = 1 << 12
+#: Rows whose texts are held as Python objects at a time.
+SLICE = 1000
 
 
 def map_texts(
@@ -49,7 +51,7 @@ def add_columns(docs: DataFrame, rows: Callable[[list[bytes]], Iterable[tuple]],
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark.sql.pandas.types import to_arrow_schema
 
-        for part in parts:
+        for part in (p.slice(i, SLICE) for p in parts for i in range(0, p.num_rows, SLICE)):
             texts = part.column(at).cast(pa.binary()).to_pylist()
             made = list(rows([t or b"" for t in texts]))
             for k, field in enumerate(to_arrow_schema(new)):
