@@ -47,15 +47,15 @@ def literal_count(text, term, lowered: bool = False) -> Column:
     """Non-overlapping, case-insensitive occurrences of ``term`` in ``text``.
 
     The term is a literal substring (no word boundaries, no metacharacters).
-    Both sides are lower-cased and the count is the length that removing
-    every occurrence takes away, divided by the term's length, so no regex is
-    compiled per row. A null or empty term, or a null text, counts 0.
+    Both sides are lower-cased and the count is the bytes that removing every
+    occurrence takes away, divided by the term's bytes: no regex is compiled
+    per row, and unlike characters, bytes need no pass over the text to count. A null or empty term, or a null text, counts 0.
     Pass ``lowered=True`` when both columns are already lower-cased.
     """
     t = _col(text) if lowered else F.lower(_col(text))
     w = _col(term) if lowered else F.lower(_col(term))
-    removed = F.length(t) - F.length(F.replace(t, w, F.lit("")))
-    hits = F.try_divide(removed, F.length(w)).cast("int")
+    removed = F.octet_length(t) - F.octet_length(F.replace(t, w, F.lit("")))
+    hits = F.try_divide(removed, F.octet_length(w)).cast("int")
     return F.when(w.isNull() | (F.length(w) == 0) | t.isNull(), F.lit(0)).otherwise(hits)
 
 

@@ -39,9 +39,9 @@ def feedback_by_category(events: DataFrame, deliverable: DataFrame) -> DataFrame
     )
 
 
-def top_engagement_rate(events: DataFrame, deliverable: DataFrame, k: int = 3) -> DataFrame:
-    """Per client with a top-k pair: top pairs, those opened/saved/shared, and the rate."""
-    top = deliverable.where(F.col("rank") <= k).select("client_id", "article_id")
+def top_engagement_rate(events: DataFrame, top: DataFrame) -> DataFrame:
+    """Per client of ``top`` (its best pairs): top pairs, those opened/saved/shared, and the rate."""
+    top = top.select("client_id", "article_id")
     engaged = (
         events.where(F.col("action").isin(*config.ENGAGED_ACTIONS))
         .select("client_id", "article_id")

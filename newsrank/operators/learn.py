@@ -24,7 +24,7 @@ from newsrank import config
 from newsrank.operators.counts import mention_count_columns, topic_count_columns
 from newsrank.functions.text import literal_count
 from newsrank.sources.scratch import write_scratch
-from newsrank.operators.ranking import broadcast_if_small, percent_rank_table, row_number_within
+from newsrank.operators.ranking import percent_rank_table, row_number_within
 
 
 def seeded_fraction(seed: int, *cols) -> Column:
@@ -179,7 +179,7 @@ def source_reliability_learned(
         .withColumn("_q", F.col("engagement_rate") * F.col("label_agreement"))
     )
     pct = percent_rank_table(out, [], "_q", "learned_reliability")
-    ranked = out.join(broadcast_if_small(pct), "_q")
+    ranked = out.join(pct, "_q")
     return ranked.select(
         "source", "source_count", F.col("source_reliability").alias("volume_reliability"),
         F.col("feedback_events").cast("long"), "engagement_rate", F.col("judged_pairs").cast("long"),

@@ -35,14 +35,6 @@ def _sliced(ranged: DataFrame) -> DataFrame:
     return ranged.withColumn("_slice", F.spark_partition_id()).checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it; larger tables are
-    joined with a shuffle (and adaptive execution may still broadcast them).
-    The counted table is kept in memory so the join does not recompute it."""
-    kept = df.persist()
-    return F.broadcast(kept) if kept.count() <= max_rows else kept
-
-
 def running_total(
     df: DataFrame,
     by: Sequence[str],
@@ -86,39 +78,39 @@ def row_number_within(
     return numbered.withColumn(out, (F.col("_before") + 1).cast("long")).drop("_before")
 
 
-def percent_rank_table(
-    df: DataFrame, by: Sequence[str], value: str, out: str, small_rows: int = 1_000_000
-) -> DataFrame:
+def _percent(below: DataFrame, by: Sequence[str], value: str, out: str) -> DataFrame:
+    share = F.when(F.col("_size") <= 1, F.lit(0.0)).otherwise(
+        F.col("_below").cast("double") / (F.col("_size") - 1).cast("double")
+    )
+    return below.select(*by, value, share.alias(out))
+
+
+def percent_rank_of_counts(df: DataFrame, by: Sequence[str], value: str, out: str) -> DataFrame:
     """Per ``(by, value)``: ``out`` = rows of the group with a strictly smaller
     ``value`` / (rows of the group - 1), 0 for a one-row group — the same as
     ``percent_rank()`` over ``partitionBy(by).orderBy(value)``.
 
-    Works on the histogram of values (one row per distinct value and group),
-    which the aggregate pre-combines on the map side, so ties and hot values
-    cost nothing. A histogram of at most ``small_rows`` rows (counted) is
-    summed with an ordinary window; a larger one with ``running_total``.
+    ``value`` must be a count of something in the data. Counts that add up to
+    N have at most sqrt(2 N) distinct values, so the histogram that the window
+    runs over stays small whatever the input, also in one task.
     """
-    hist = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n")).persist()
-    if hist.count() <= small_rows:
-        earlier = Window.partitionBy(*by).orderBy(F.col(value).asc_nulls_first()).rowsBetween(
-            Window.unboundedPreceding, -1
-        )
-        below = hist.withColumn("_below", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).withColumn(
-            "_size", F.sum("_n").over(Window.partitionBy(*by))
-        )
-    else:
-        below = running_total(hist, by, [F.col(value).asc_nulls_first()], "_below", weight=F.col("_n"))
-        if by:
-            sizes = hist.groupBy(*by).agg(F.sum("_n").alias("_size"))
-            below = below.join(sizes, list(by))
-        else:
-            # One group: its size is a single number.
-            size = hist.agg(F.sum("_n")).first()[0] or 0
-            below = below.withColumn("_size", F.lit(size).cast("long"))
-    pct = F.when(F.col("_size") <= 1, F.lit(0.0)).otherwise(
-        F.col("_below").cast("double") / (F.col("_size") - 1).cast("double")
+    hist = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
+    group = Window.partitionBy(*by)
+    earlier = group.orderBy(F.col(value).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    below = hist.withColumns(
+        {"_below": F.coalesce(F.sum("_n").over(earlier), F.lit(0)), "_size": F.sum("_n").over(group)}
     )
-    return below.select(*by, value, pct.alias(out))
+    return _percent(below, by, value, out)
+
+
+def percent_rank_table(df: DataFrame, by: Sequence[str], value: str, out: str) -> DataFrame:
+    """``percent_rank_of_counts`` for values of any kind: the histogram may be
+    as long as the input, so it is summed with ``running_total``."""
+    hist = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
+    below = running_total(hist, by, [F.col(value).asc_nulls_first()], "_below", weight=F.col("_n"))
+    sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_size"))
+    return _percent(below.join(sizes, list(by)) if by else below.join(F.broadcast(sizes)), by, value, out)
+
 
 def previous_within(
     df: DataFrame,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsrank import config
@@ -27,31 +27,54 @@ def own_topic_percentile(settings: config.Settings = config.DEFAULT) -> Column:
     return expr.otherwise(F.lit(0.0))
 
 
-def rank_pairs(signals: DataFrame, settings: config.Settings = config.DEFAULT) -> DataFrame:
-    """Add the weights, the score and the rank of every pair within its client.
+def best_first() -> list[Column]:
+    """The order of a client's articles: score, own-topic percentile, then id."""
+    return [
+        F.col("score").desc_nulls_last(),
+        F.col("own_topic_percentile").desc_nulls_last(),
+        F.col("article_id").asc_nulls_last(),
+    ]
 
-    score = participation weight * category weight + (reliability + recency),
-    null when recency is null. Rank orders by score descending with nulls
-    last, then own-topic percentile descending, then article_id ascending.
-    """
-    scored = signals.withColumns(
+
+DELIVERED_COLUMNS = ["client_id", "article_id", "participation", "category"]
+SCORE_COLUMNS = ["participation_weight", "category_weight", "own_topic_percentile", "score"]
+
+
+def score_pairs(signals: DataFrame, settings: config.Settings = config.DEFAULT) -> DataFrame:
+    """Add the weights and the score: participation weight * category weight +
+    (reliability + recency), null when recency is null."""
+    weighted = signals.withColumns(
         {
             "participation_weight": lookup(settings.participation_weights, F.col("participation")),
             "category_weight": lookup(settings.category_weights, F.col("category")),
             "own_topic_percentile": own_topic_percentile(settings),
         }
-    ).withColumn(
-        "score",
-        F.col("participation_weight") * F.col("category_weight")
-        + (F.col("source_reliability") + F.col("recency")),
     )
-    order = [
-        F.col("score").desc_nulls_last(),
-        F.col("own_topic_percentile").desc_nulls_last(),
-        F.col("article_id").asc_nulls_last(),
-    ]
-    ranked = row_number_within(scored, ["client_id"], order, "rank")
-    return ranked.select(*signals.columns, "participation_weight", "category_weight", "own_topic_percentile", "score", "rank")
+    score = F.col("participation_weight") * F.col("category_weight") + (F.col("source_reliability") + F.col("recency"))
+    return weighted.withColumn("score", score)
+
+
+def rank_pairs(
+    signals: DataFrame, settings: config.Settings = config.DEFAULT, keep: list[str] | None = None
+) -> DataFrame:
+    """Score every pair and rank it within its client.
+
+    Rank orders by score descending with nulls last, then own-topic percentile
+    descending, then article_id ascending. Ranking writes its rows once, so
+    name the columns of ``signals`` to ``keep`` (default: all) where few are
+    needed; they must include client_id and article_id.
+    """
+    columns = [*(keep or signals.columns), *SCORE_COLUMNS]
+    scored = score_pairs(signals, settings).select(*columns)
+    return row_number_within(scored, ["client_id"], best_first(), "rank").select(*columns, "rank")
+
+
+def top_pairs(signals: DataFrame, k: int = 3, settings: config.Settings = config.DEFAULT) -> DataFrame:
+    """Each client's first ``k`` pairs as ``rank_pairs`` ranks them. Every task
+    keeps at most ``k`` pairs of a client before the shuffle."""
+    place = F.row_number().over(Window.partitionBy("client_id").orderBy(*best_first()))
+    best = score_pairs(signals, settings).withColumn("rank", place).where(F.col("rank") <= k)
+    return best.withColumn("rank", F.col("rank").cast("long"))
 
 
 TOP_REPORT_COLUMNS = [
@@ -85,15 +108,10 @@ PREVIEW_COLUMNS = [
 ]
 
 
-def top_k(ranked: DataFrame, k: int = 3) -> DataFrame:
-    """Each client's first ``k`` ranks."""
-    return ranked.where(F.col("rank") <= k)
-
-
-def top_k_report(ranked: DataFrame, k: int = 3, limit: int = 300) -> DataFrame:
-    """Score breakdown of each client's top ``k``, ordered by client and rank,
-    first ``limit`` rows (a top-n sort: no full ordering of the table)."""
-    return top_k(ranked, k).orderBy("client_id", "rank").limit(limit).select(*TOP_REPORT_COLUMNS)
+def top_report(top: DataFrame, limit: int = 300) -> DataFrame:
+    """Score breakdown of ``top_pairs``, ordered by client and rank, first
+    ``limit`` rows (a top-n sort: no full ordering of the table)."""
+    return top.orderBy("client_id", "rank").limit(limit).select(*TOP_REPORT_COLUMNS)
 
 
 def ranking_preview(ranked: DataFrame, limit: int = 300) -> DataFrame:
@@ -118,6 +136,4 @@ def categorization_deliverable(categorized: DataFrame, team: str) -> DataFrame:
 
 def recommendation_deliverable(ranked: DataFrame, team: str) -> DataFrame:
     """Team tag, pair, labels and rank for every kept pair (all ranks)."""
-    return ranked.select(
-        F.lit(team).alias("team"), "client_id", "article_id", "participation", "category", "rank"
-    )
+    return ranked.select(F.lit(team).alias("team"), *DELIVERED_COLUMNS, "rank")

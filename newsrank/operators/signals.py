@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from newsrank import config
 from newsrank.functions.dates import parse_compact_date
-from newsrank.operators.ranking import broadcast_if_small, percent_rank_table
+from newsrank.operators.ranking import percent_rank_of_counts
+from newsrank.sources.scratch import write_scratch
 
 
 def age_days(date: Column, as_of: dt.date) -> Column:
@@ -61,8 +62,8 @@ def source_reliability(categorized: DataFrame) -> DataFrame:
     """One row per source: its pair volume and its percentile rank by volume
     (share of sources with a strictly smaller volume)."""
     volume = source_volume(categorized)
-    pct = percent_rank_table(volume, [], "source_count", "source_reliability")
-    return volume.join(broadcast_if_small(pct), "source_count").select(
+    pct = percent_rank_of_counts(volume, [], "source_count", "source_reliability")
+    return volume.join(F.broadcast(pct), "source_count").select(
         "source", "source_count", "source_reliability"
     )
 
@@ -80,7 +81,7 @@ def topic_percentiles(kept: DataFrame, settings: config.Settings = config.DEFAUL
             )
         ).alias("_t")
     ).select("_t.topic", "_t.value")
-    return percent_rank_table(long, ["topic"], "value", "percentile")
+    return percent_rank_of_counts(long, ["topic"], "value", "percentile")
 
 
 SIGNAL_COLUMNS = [
@@ -100,21 +101,24 @@ def pair_signals(
     categorized: DataFrame, as_of: dt.date, settings: config.Settings = config.DEFAULT
 ) -> DataFrame:
     """Kept pairs with article date, topic percentiles, source volume,
-    source reliability and recency."""
+    source reliability and recency.
+
+    The two lookup tables are written first: the planner then knows their size
+    in bytes and broadcasts them only below Spark's own threshold.
+    """
     oldest = max_age(categorized, as_of)
-    sources = broadcast_if_small(source_reliability(categorized))
+    sources = write_scratch(source_reliability(categorized), "source-reliability")
     dated = categorized.withColumn("article_date", parse_compact_date("end_date")).withColumn(
         "recency", recency(age_days(F.col("article_date"), as_of), oldest)
     )
     kept = dated.where(F.col("category") != config.DISCARDED)
-    pct = topic_percentiles(kept, settings).persist()
-    small = pct.count() <= 2_000_000
+    pct = write_scratch(topic_percentiles(kept, settings), "topic-percentiles")
     out = kept.join(sources, "source", "left")
     for t in settings.topics:
         lookup = pct.where(F.col("topic") == t.key).select(
             F.col("value").alias(f"{t.key}_index"), F.col("percentile").alias(f"{t.key}_percentile")
         )
-        out = out.join(F.broadcast(lookup) if small else lookup, f"{t.key}_index", "left")
+        out = out.join(lookup, f"{t.key}_index", "left")
     return out.select(
         *SIGNAL_COLUMNS,
         *[f"{t.key}_percentile" for t in settings.topics],

@@ -113,12 +113,20 @@ class Recommender:
 
     @cached_property
     def recommendation_deliverable(self) -> DataFrame:
+        """Reads the ranked pairs where the run stores them anyway; otherwise it
+        ranks only the columns that it returns."""
+        stored = self.store is not None and (self.materialize is None or "ranked_pairs" in self.materialize)
+        ranked = self.ranked if stored else scoring.rank_pairs(self.signals, self.settings, scoring.DELIVERED_COLUMNS)
         return self._stage(
             "recommendation_deliverable",
-            scoring.recommendation_deliverable(self.ranked, self.settings.team),
+            scoring.recommendation_deliverable(ranked, self.settings.team),
             with_stats=True,
         )
 
+    def top_pairs(self, k: int = 3) -> DataFrame:
+        """Each client's ``k`` best pairs, without ranking the others."""
+        return scoring.top_pairs(self.signals, k, self.settings)
+
     def with_settings(self, **changes) -> "Recommender":
         """A recommender over the same inputs and store with other settings;
         stages that do not depend on the change are not shared (by design:

@@ -11,9 +11,6 @@ so:
   resolve to the same rows. The log is append-only and nothing is deleted,
   and progress is kept in the query's checkpoint, so a restarted stream
   resumes where it stopped.
-
-``compact`` writes the resolved table as a new, atomically committed version
-of the stored article table.
 """
 
 from __future__ import annotations
@@ -26,8 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from newsrank.operators.ranking import broadcast_if_small
-from newsrank.sources.scratch import missing
+from newsrank.sources.scratch import missing, write_scratch
 
 ARTICLE_FIELDS = ["url", "start_date", "end_date", "title", "body"]
 
@@ -70,7 +66,8 @@ def resolve(base_articles: DataFrame, changes: DataFrame) -> DataFrame:
     base row and their logged winners); every other article passes through
     an anti-join, so the bodies of unchanged articles are never aggregated.
     """
-    ids = broadcast_if_small(changes.select("article_id").distinct())
+    # Written, so that the planner knows its size in bytes and broadcasts it only if that is small.
+    ids = write_scratch(changes.select("article_id").distinct(), "changed-ids")
     untouched = base_articles.join(ids, "article_id", "left_anti").select(
         "article_id", *ARTICLE_FIELDS, F.lit(None).cast("timestamp").alias("version_time")
     )

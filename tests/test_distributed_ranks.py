@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from newsrank.operators.ranking import percent_rank_table, previous_within, row_number_within, running_total
+from newsrank.operators.ranking import percent_rank_of_counts, percent_rank_table, previous_within, row_number_within, running_total
 
 
 @pytest.fixture(scope="module")
@@ -48,10 +48,11 @@ def test_previous_matches_lag(skewed):
     assert as_dict(ours, "id", "prev") == as_dict(ref, "id", "prev")
 
 
+@pytest.mark.parametrize("ranks", [percent_rank_table, percent_rank_of_counts])
 @pytest.mark.parametrize("by", [[], ["g"]])
-def test_percent_rank_matches_window(skewed, by):
+def test_percent_rank_matches_window(skewed, by, ranks):
     data = skewed.where(F.col("v").isNotNull())
-    table = percent_rank_table(data, by, "v", "p")
+    table = ranks(data, by, "v", "p")
     ours = data.join(table, by + ["v"])
     w = Window.partitionBy(*by).orderBy("v") if by else Window.orderBy("v")
     ref = data.withColumn("p", F.percent_rank().over(w))
@@ -60,18 +61,10 @@ def test_percent_rank_matches_window(skewed, by):
     assert all(a[k] == pytest.approx(b[k]) for k in a)
 
 
-def test_single_row_group_gets_zero(spark):
+@pytest.mark.parametrize("ranks", [percent_rank_table, percent_rank_of_counts])
+def test_single_row_group_gets_zero(spark, ranks):
     df = spark.createDataFrame([(1, 5)], "id long, v long")
-    assert percent_rank_table(df, [], "v", "p").first()["p"] == 0.0
-
-
-@pytest.mark.parametrize("by", [[], ["g"]])
-def test_percent_rank_large_histogram_path(skewed, by):
-    data = skewed.where(F.col("v").isNotNull())
-    small = {(r["g"] if by else 0, r["v"]): r["p"] for r in data.join(percent_rank_table(data, by, "v", "p"), by + ["v"]).collect()}
-    large = {(r["g"] if by else 0, r["v"]): r["p"] for r in data.join(percent_rank_table(data, by, "v", "p", small_rows=0), by + ["v"]).collect()}
-    assert small.keys() == large.keys()
-    assert all(small[k] == pytest.approx(large[k]) for k in small)
+    assert ranks(df, [], "v", "p").first()["p"] == 0.0
 
 
 def test_many_slices_match_windows(skewed):
