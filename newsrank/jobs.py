@@ -62,6 +62,15 @@ def recommender(
     return Recommender(Inputs(spark, data_dir), settings, store, materialize=materialize)
 
 
+def _dated(as_of, team: str = config.DEFAULT.team) -> config.Settings:
+    """Default settings for the run date ``as_of`` (a date or ISO text) and the team tag."""
+    return config.DEFAULT.with_(as_of=config.as_date(as_of), team=team)
+
+
+AS_OF = config.DEFAULT.as_of
+TEAM = config.DEFAULT.team
+
+
 def _final(r: Recommender, name: str, attribute: str, csv: bool = False) -> DataFrame:
     """Write stage ``name`` of ``r`` as the job's result (and export it as CSV)."""
     written = r.store.write(getattr(r, attribute), name)
@@ -124,9 +133,9 @@ def categorized_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommender(spark, data_dir, "categorized_pairs").categorized
 
 
-def categorization_deliverable(spark: SparkSession, data_dir: str) -> DataFrame:
+def categorization_deliverable(spark: SparkSession, data_dir: str, team: str = TEAM) -> DataFrame:
     """First deliverable: participation and category of every pair."""
-    r = recommender(spark, data_dir, "categorization_deliverable", materialize=frozenset())
+    r = recommender(spark, data_dir, "categorization_deliverable", _dated(AS_OF, team), materialize=frozenset())
     return _final(r, "categorization_deliverable", "categorization_deliverable", csv=True)
 
 
@@ -144,31 +153,31 @@ def source_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.source_reliability(recommender(spark, data_dir, "source_reliability").categorized)
 
 
-def article_recency(spark: SparkSession, data_dir: str) -> DataFrame:
+def article_recency(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     """Recency of every linked article relative to the oldest one."""
-    r = recommender(spark, data_dir, "article_recency")
+    r = recommender(spark, data_dir, "article_recency", _dated(as_of))
     return signals.article_recency(r.categorized, r.settings.as_of)
 
 
-def pair_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+def pair_signals(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     """Kept pairs with date, topic percentiles, source volume and reliability, recency."""
-    return _final(recommender(spark, data_dir, "pair_signals"), "pair_signals", "signals")
+    return _final(recommender(spark, data_dir, "pair_signals", _dated(as_of)), "pair_signals", "signals")
 
 
-def ranked_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def ranked_pairs(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     """Kept pairs scored and ranked within each client."""
-    return _final(recommender(spark, data_dir, "ranked_pairs"), "ranked_pairs", "ranked")
+    return _final(recommender(spark, data_dir, "ranked_pairs", _dated(as_of)), "ranked_pairs", "ranked")
 
 
-def recommendation_deliverable(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommendation_deliverable(spark: SparkSession, data_dir: str, team: str = TEAM, as_of=AS_OF) -> DataFrame:
     """Second deliverable: every kept pair with its labels and rank."""
-    r = recommender(spark, data_dir, "recommendation_deliverable")
+    r = recommender(spark, data_dir, "recommendation_deliverable", _dated(as_of, team))
     return _final(r, "recommendation_deliverable", "recommendation_deliverable", csv=True)
 
 
-def top3_report(spark: SparkSession, data_dir: str, k: int = 3, limit: int = 300) -> DataFrame:
+def top3_report(spark: SparkSession, data_dir: str, k: int = 3, limit: int = 300, as_of=AS_OF) -> DataFrame:
     """Score breakdown of each client's top three, by client and rank, first 300 rows."""
-    return scoring.top_k_report(recommender(spark, data_dir, "top3_report").ranked, k, limit)
+    return scoring.top_report(recommender(spark, data_dir, "top3_report", _dated(as_of)).top_pairs(k), limit)
 
 
 def ranking_preview(spark: SparkSession, data_dir: str, limit: int = 300) -> DataFrame:
@@ -176,9 +185,11 @@ def ranking_preview(spark: SparkSession, data_dir: str, limit: int = 300) -> Dat
     return scoring.ranking_preview(recommender(spark, data_dir, "ranking_preview").ranked, limit)
 
 
-def client_recommendations(spark: SparkSession, data_dir: str, client_id: int | None = None) -> DataFrame:
+def client_recommendations(
+    spark: SparkSession, data_dir: str, client_id: int | None = None, as_of=AS_OF
+) -> DataFrame:
     """The ranked list of one client; by default the client with most links."""
-    r = recommender(spark, data_dir, "client_recommendations")
+    r = recommender(spark, data_dir, "client_recommendations", _dated(as_of))
     if client_id is None:
         top = r.ranked.groupBy("client_id").count().orderBy(F.desc("count"), "client_id").first()
         client_id = top["client_id"] if top else -1
@@ -356,11 +367,10 @@ def raw_input_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule violations per raw input; writes quarantines and cleaned inputs."""
     i = Inputs(spark, data_dir)
     store = StageStore(spark, scratch_folder(spark, "raw_input_validation"))
-    report = store.write(
-        quality.raw_input_validation(i.companies, i.client_news, i.news_articles, i.topic_lexicon),
-        "input_violations",
-    )
-    store.write(clean.orphan_links(i.client_news, i.companies, i.news_articles), "orphan_links")
+    broken = quality.broken_rows(i.companies, i.client_news, i.news_articles, i.topic_lexicon)
+    quarantines = {table: store.write(rows, f"quarantine_{table}") for table, rows in broken.items()}
+    report = store.write(quality.violations(quarantines), "input_violations")
+    store.write(lexicon.clean_lexicon(i.topic_lexicon), "clean_lexicon")
     store.write(clean.clean_companies(i.companies), "clean_companies")
     store.write(clean.clean_articles(i.news_articles), "clean_articles")
     store.write(clean.clean_links(i.client_news, i.companies, i.news_articles), "clean_links")
@@ -384,7 +394,7 @@ def top3_engagement_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per client, share of its top three recommendations it engaged with."""
     r = recommender(spark, data_dir, "top3_engagement_rate")
     events = feedback.clean_feedback(r.inputs.client_feedback)
-    return feedback.top_engagement_rate(events, r.recommendation_deliverable, 3)
+    return feedback.top_engagement_rate(events, r.top_pairs(3))
 
 
 def source_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -566,6 +576,13 @@ def near_duplicate_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.near_duplicates(clean.clean_articles(Inputs(spark, data_dir).news_articles))
 
 
+def source_duplicate_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per news source, the share of its articles that other sources also print,
+    over the crawled news and the agency texts."""
+    i = Inputs(spark, data_dir)
+    return similarity.source_duplicate_share(clean.clean_articles(i.news_articles.unionByName(i.wire_articles)))
+
+
 def client_link_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clients grouped into components connected through shared articles."""
     i = Inputs(spark, data_dir)

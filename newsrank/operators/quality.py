@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsrank.functions.dates import parse_compact_date
@@ -132,84 +133,79 @@ def article_sources(news_articles: DataFrame) -> DataFrame:
     return first.select("article_id", url_source(F.col("_u.url")).alias("source"))
 
 
-def raw_input_validation(
+# The rules that raw inputs are checked against, per table.
+INPUT_RULES = {
+    "companies": ("null_key", "repeated_key", "null_name"),
+    "client_news": ("null_key", "repeated_row", "unknown_client", "unknown_article"),
+    "news_articles": ("null_key", "repeated_key", "bad_date", "null_date", "no_source", "null_text"),
+    "topic_lexicon": ("repeated_term",),
+}
+
+
+def _broken(df: DataFrame, **rules: Column) -> DataFrame:
+    """One row per row of ``df`` and rule it breaks, with how many input rows
+    that stands for: each rule is a count, or a condition that counts 1."""
+    counts = [F.struct(F.lit(name).alias("rule"), F.coalesce(n.cast("long"), F.lit(0)).alias("violations")) for name, n in rules.items()]
+    hit = F.filter(F.array(*counts), lambda r: r["violations"] > 0)
+    return df.select("*", F.explode(hit).alias("_hit")).select(*df.columns, "_hit.rule", "_hit.violations")
+
+
+def _with_repeats(df: DataFrame, key: str) -> DataFrame:
+    """Add ``_repeated``: whether the row's key occurs more than once. Only the
+    repeated keys are joined back, so no group of equal keys meets in one task."""
+    keys = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return df.join(keys.where(F.col("_n") > 1).select(key, F.lit(True).alias("_repeated")), key, "left")
+
+
+def broken_rows(
     companies: DataFrame, client_news: DataFrame, news_articles: DataFrame, topic_lexicon: DataFrame
-) -> DataFrame:
-    """Rows breaking each rule of each raw input (terms for the lexicon)."""
-    spark = companies.sparkSession
-
-    def repeated_key_rows(df: DataFrame, key: str) -> DataFrame:
-        per = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-        return per.agg(F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).alias("v"))
-
-    def one(table: str, rule: str, value_df: DataFrame) -> DataFrame:
-        return value_df.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.col("v").cast("long").alias("violations"))
-
-    known_clients = companies.where(F.col("client_id").isNotNull()).select("client_id").distinct()
-    known_articles = news_articles.where(F.col("article_id").isNotNull()).select("article_id").distinct()
-    links_rows = client_news.agg(F.count(F.lit(1)).alias("v"))
-    links_distinct = client_news.distinct().agg(F.count(F.lit(1)).alias("d"))
-    terms = lexicon_terms(topic_lexicon).withColumn("folded", F.lower("term"))
-    parts = [
-        one("companies", "null_key", companies.agg(F.count(F.when(F.col("client_id").isNull(), 1)).alias("v"))),
-        one("companies", "repeated_key", repeated_key_rows(companies, "client_id")),
-        one("companies", "null_name", companies.agg(F.count(F.when(F.col("client_name").isNull(), 1)).alias("v"))),
-        one(
-            "client_news",
-            "null_key",
-            client_news.agg(F.count(F.when(F.col("client_id").isNull() | F.col("article_id").isNull(), 1)).alias("v")),
-        ),
-        one(
-            "client_news",
-            "repeated_row",
-            _difference(links_rows, links_distinct),
-        ),
-        one(
-            "client_news",
-            "unknown_client",
-            client_news.where(F.col("client_id").isNotNull())
-            .join(known_clients, "client_id", "left_anti")
-            .agg(F.count(F.lit(1)).alias("v")),
-        ),
-        one(
-            "client_news",
-            "unknown_article",
-            client_news.where(F.col("article_id").isNotNull())
-            .join(known_articles, "article_id", "left_anti")
-            .agg(F.count(F.lit(1)).alias("v")),
-        ),
-        one("news_articles", "null_key", news_articles.agg(F.count(F.when(F.col("article_id").isNull(), 1)).alias("v"))),
-        one("news_articles", "repeated_key", repeated_key_rows(news_articles, "article_id")),
-        one(
-            "news_articles",
-            "bad_date",
-            news_articles.agg(
-                F.count(F.when(F.col("end_date").isNotNull() & parse_compact_date("end_date").isNull(), 1)).alias("v")
-            ),
-        ),
-        one("news_articles", "null_date", news_articles.agg(F.count(F.when(F.col("end_date").isNull(), 1)).alias("v"))),
-        one("news_articles", "no_source", news_articles.agg(F.count(F.when(url_source("url").isNull(), 1)).alias("v"))),
-        one(
-            "news_articles",
-            "null_text",
-            news_articles.agg(F.count(F.when(F.col("title").isNull() | F.col("body").isNull(), 1)).alias("v")),
-        ),
-        one(
-            "topic_lexicon",
-            "repeated_term",
-            terms.groupBy("folded")
-            .agg(F.count(F.lit(1)).alias("_n"))
-            .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("v")),
-        ),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def _difference(total: DataFrame, distinct: DataFrame) -> DataFrame:
-    """Rows beyond the first of identical rows: total - distinct (two one-row tables)."""
-    t = total.first()["v"]
-    d = distinct.first()["d"]
-    return total.sparkSession.createDataFrame([(int(t - d),)], "v bigint")
+) -> dict[str, DataFrame]:
+    """Per raw input, its rows that break a rule, with ``rule`` and ``violations``.
+
+    Equal links are one row that stands for all of them; the lexicon has one
+    row per term.
+    """
+    null = {c: F.col(c).isNull() for c in ("client_id", "article_id", "client_name", "end_date")}
+    clients = companies.select("client_id").distinct().withColumn("_client", F.lit(True))
+    articles = news_articles.select("article_id").distinct().withColumn("_article", F.lit(True))
+    links = client_news.groupBy("client_id", "article_id").agg(F.count(F.lit(1)).alias("_n"))
+    links = links.join(clients, "client_id", "left").join(articles, "article_id", "left")
+    earlier = F.row_number().over(Window.partitionBy(F.lower("term")).orderBy("topic", "term_pos")) - 1
+    return {
+        "companies": _broken(
+            _with_repeats(companies, "client_id"),
+            null_key=null["client_id"], repeated_key=F.col("_repeated"), null_name=null["client_name"],
+        ).drop("_repeated"),
+        "client_news": _broken(
+            links,
+            null_key=F.when(null["client_id"] | null["article_id"], F.col("_n")),
+            repeated_row=F.col("_n") - 1,
+            unknown_client=F.when(~null["client_id"] & F.col("_client").isNull(), F.col("_n")),
+            unknown_article=F.when(~null["article_id"] & F.col("_article").isNull(), F.col("_n")),
+        ).select("client_id", "article_id", "rule", "violations"),
+        "news_articles": _broken(
+            _with_repeats(news_articles, "article_id"),
+            null_key=null["article_id"],
+            repeated_key=F.col("_repeated"),
+            bad_date=~null["end_date"] & parse_compact_date("end_date").isNull(),
+            null_date=null["end_date"],
+            no_source=url_source("url").isNull(),
+            null_text=F.col("title").isNull() | F.col("body").isNull(),
+        ).drop("_repeated"),
+        "topic_lexicon": _broken(
+            lexicon_terms(topic_lexicon).withColumn("_earlier", earlier), repeated_term=F.col("_earlier") > 0
+        ).drop("_earlier"),
+    }
+
+
+def violations(broken: dict[str, DataFrame]) -> DataFrame:
+    """Rows breaking each rule of each raw input, from ``broken_rows``; 0 where
+    a rule is kept."""
+    rules = [(table, rule) for table, names in INPUT_RULES.items() for rule in names]
+    listed = broken["companies"].sparkSession.createDataFrame(rules, "table_name string, rule string")
+    found = reduce(
+        DataFrame.unionByName,
+        [rows.select(F.lit(table).alias("table_name"), "rule", "violations") for table, rows in broken.items()],
+    )
+    totals = found.groupBy("table_name", "rule").agg(F.sum("violations").alias("violations"))
+    return listed.join(totals, ["table_name", "rule"], "left").fillna(0, ["violations"])

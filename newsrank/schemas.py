@@ -89,4 +89,5 @@ INPUTS = {
     "article_updates": ARTICLE_UPDATES,
     "pair_labels": PAIR_LABELS,
     "client_feedback": CLIENT_FEEDBACK,
+    "wire_articles": NEWS_ARTICLES,
 }

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsrank import config
@@ -21,6 +21,17 @@ def lexicon_terms(topic_lexicon: DataFrame) -> DataFrame:
     )
 
 
+def clean_lexicon(topic_lexicon: DataFrame) -> DataFrame:
+    """The lexicon without null terms and without terms that repeat an earlier
+    one of the same topic, case aside. A term of two topics stays in both."""
+    first = F.row_number().over(Window.partitionBy("topic", F.lower("term")).orderBy("term_pos")) == 1
+    kept = lexicon_terms(topic_lexicon).withColumn("_first", first).where("_first")
+    terms = F.transform(F.sort_array(F.collect_list(F.struct("term_pos", "term"))), lambda t: t["term"])
+    cleaned = kept.groupBy("topic").agg(terms.alias("terms"))
+    none = F.array().cast("array<string>")
+    return topic_lexicon.select("topic").join(cleaned, "topic", "left").select("topic", F.coalesce("terms", none).alias("terms"))
+
+
 def read_lexicon_json(spark: SparkSession, path: str) -> DataFrame:
     """Read a JSON object ``{topic: [term, ...]}`` into the lexicon schema,
     keeping the key order and the term order of the file (UTF-8)."""

@@ -60,6 +60,10 @@ class Inputs:
     def client_feedback(self) -> DataFrame:
         return self._read("client_feedback")
 
+    @cached_property
+    def wire_articles(self) -> DataFrame:
+        return self._read("wire_articles")
+
     def replace(self, **tables: DataFrame) -> "Inputs":
         """A copy with some tables swapped for other DataFrames."""
         out = Inputs(self.spark, self.data_dir)
