@@ -28,18 +28,22 @@ from newsrank.operators import (
     signals,
     similarity,
     sketches,
+    versions,
+    vocabulary,
 )
 from newsrank.sources.csv import export_csv, read_csv
 from newsrank.plans import runs
 from newsrank.plans.recommend import Recommender
 from newsrank.session import scratch_folder
-from newsrank.sources import lexicon
+from newsrank.sources import catalog, lexicon
+from newsrank.sources.scratch import write_scratch
 from newsrank.sources.store import StageStore
 from newsrank.sources.tables import Inputs
 from newsrank.streaming import arrivals
 from newsrank.streaming import feedback as fb_stream
 from newsrank.streaming.articles import ArticleChangeLog
 from newsrank.streaming.feedback import FeedbackSink
+from newsrank.streaming.labels import LabelConsensus
 from newsrank.streaming.sources import run_available, stream_input, table_glob
 
 
@@ -338,6 +342,20 @@ def company_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.company_name_collisions(clean.clean_companies(Inputs(spark, data_dir).companies))
 
 
+def lexicon_candidate_terms(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """Words typical of each topic's articles that the lexicon lacks."""
+    i = Inputs(spark, data_dir)
+    articles = clean.clean_articles(i.news_articles)
+    topics = write_scratch(article_dominant_topic(spark, data_dir).select("article_id", "topic"), "article-topics")
+    return vocabulary.lexicon_candidates(articles, topics, i.topic_lexicon, k)
+
+
+def article_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each article and when it was valid."""
+    i = Inputs(spark, data_dir)
+    return versions.article_version_history(clean.clean_articles(i.news_articles), i.article_updates)
+
+
 def duplicate_article_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Article ids in more than one row and their distinct versions."""
     return quality.duplicate_article_versions(Inputs(spark, data_dir).news_articles)
@@ -549,6 +567,13 @@ def stream_feedback_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.feedback_sessions(sink.events())
 
 
+def stream_pair_labels_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One editor label per judged pair, kept current while judgements stream in."""
+    labels = LabelConsensus(spark, scratch_folder(spark, "stream_pair_labels_consensus"))
+    run_available(labels.start(stream_input(spark, table_glob(data_dir, "pair_labels"), "pair_labels")))
+    return labels.consensus()
+
+
 # -- whole runs ------------------------------------------------------------
 def daily_recommendation_run(spark: SparkSession, data_dir: str, as_of: str = "2022-09-01") -> DataFrame:
     """All stages, both deliverables and their CSV exports for one date."""
@@ -557,6 +582,15 @@ def daily_recommendation_run(spark: SparkSession, data_dir: str, as_of: str = "2
     return runs.daily_recommendation_run(Inputs(spark, data_dir), store, settings)
 
 
+def catalog_stage_tables(spark: SparkSession, data_dir: str, team: str = TEAM, as_of=AS_OF) -> DataFrame:
+    """Every stage of a run as a catalog table of its name, and the size of each."""
+    store = StageStore(spark, scratch_folder(spark, "catalog_stage_tables"))
+    run = Recommender(Inputs(spark, data_dir), _dated(as_of, team), store)
+    for stage in runs.STAGES:
+        catalog.publish(run.stage(stage), stage, f"{store.root}/catalog")
+    return catalog.table_sizes(spark, list(runs.STAGES))
+
+
 def recommendation_history(
     spark: SparkSession, data_dir: str, run_dates: tuple[str, ...] = ("2022-09-01", "2022-09-08", "2022-09-08")
 ) -> DataFrame:

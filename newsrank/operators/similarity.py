@@ -36,8 +36,9 @@ def shingle_sets(articles: DataFrame, size: int = 5, min_words: int = 50) -> Dat
 def text_classes(articles: DataFrame) -> DataFrame:
     """(article_id, text_class, shingles): articles with equal shingle sets
     share a class. Written once, since several steps read it."""
-    ordered = F.array_join(F.sort_array("shingles").cast("array<string>"), ",")
-    return write_scratch(shingle_sets(articles).withColumn("text_class", F.sha2(ordered, 256)), "shingles")
+    ordered = F.sort_array("shingles")
+    key = F.concat_ws("-", F.xxhash64(ordered), F.xxhash64(F.lit(1), ordered))  # 128 bits
+    return write_scratch(shingle_sets(articles).withColumn("text_class", key), "shingles")
 
 
 def candidate_pairs(sets: DataFrame, bands: int = 20, rows: int = 5) -> DataFrame:

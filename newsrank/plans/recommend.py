@@ -69,6 +69,10 @@ class Recommender:
         return lexicon.topic_patterns(self.inputs.topic_lexicon, self.settings)
 
     # -- stages ---------------------------------------------------------
+    def stage(self, name: str) -> DataFrame:
+        """The stage whose table is called ``name``."""
+        return getattr(self, {"categorized_pairs": "categorized", "pair_signals": "signals", "ranked_pairs": "ranked"}.get(name, name))
+
     def _stage(self, name: str, df: DataFrame, with_stats: bool = False) -> DataFrame:
         if self.store is None or (self.materialize is not None and name not in self.materialize):
             return df

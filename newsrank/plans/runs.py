@@ -42,7 +42,7 @@ def daily_recommendation_run(
     run_id = run_id or uuid.uuid4().hex
     r = Recommender(inputs, settings, store, run_id=run_id, collect_stats=True)
     for stage in STAGES:
-        getattr(r, _ATTRIBUTES[stage])
+        r.stage(stage)
     for name in DELIVERABLES:
         export = f"csv_{name}"
         if not store.has(export, run_id):
@@ -52,16 +52,6 @@ def daily_recommendation_run(
     return store.read("recommendation_deliverable", run_id)
 
 
-_ATTRIBUTES = {
-    "pair_counts": "pair_counts",
-    "categorized_pairs": "categorized",
-    "categorization_deliverable": "categorization_deliverable",
-    "pair_signals": "signals",
-    "ranked_pairs": "ranked",
-    "recommendation_deliverable": "recommendation_deliverable",
-}
-
-
 def committed_stages(store: StageStore, run_id: str) -> list[str]:
     """Stages of ``run_id`` that are complete (committed)."""
     return [s for s in STAGES if store.has(s, run_id)]

@@ -26,7 +26,7 @@ ODD = [
     "clean_companies", "clean_articles", "clean_links", "orphan_links", "pair_counts", "categorized_pairs",
     "ranked_pairs", "recommendation_deliverable", "raw_input_validation", "editor_label_consensus",
     "clean_feedback", "duplicate_article_versions", "bad_article_dates", "stream_article_upserts",
-    "stream_feedback_sessions",
+    "stream_feedback_sessions", "article_version_history", "stream_pair_labels_consensus", "lexicon_candidate_terms",
 ]
 
 
