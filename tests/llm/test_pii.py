@@ -69,6 +69,15 @@ def test_looser_forms_are_added_and_base_spans_stay(spark):
     assert got[102].spans == "" and got[6].redacted == dict(rows)[6]
 
 
+def test_looser_forms_are_added_where_they_are_common_and_the_plain_ones_rare(spark):
+    # Names and numbers are made up for the test.
+    loose = [f"w{i} write to jo{i} (at) mail{i % 7} (dot) example or call ({i % 800 + 100}) 555-{i:04} x" for i in range(4000)]
+    model = learn(table(spark, list(enumerate(loose + [made_up(i) for i in range(120)]))), documents=400)
+    rows = [(1, loose[5]), (2, "order 12345678 of 2024-01-02 10:20, 1 234 567 890 sold (at) 10.30")]
+    got = {r.doc_id: r.redacted for r in find_pii(table(spark, rows), model).collect()}
+    assert got == {1: "w5 write to [EMAIL] or call [PHONE] x", 2: rows[1][1]}
+
+
 def test_without_examples_only_the_patterns_count(spark):
     model = learn(table(spark, odd_rows()))
     assert find_pii(table(spark, [(1, "a@b.cd (321) 555-0199")]), model).head().spans == "email:0:6"
