@@ -1,8 +1,10 @@
 """Language of a text by cross-parsing entropy.
 
 A text is cut into phrases, each the longest run that occurs somewhere in a
-language's sample. In its own language phrases are long and few. The number
-of phrases times the bits that point into the sample, divided by the text's
+language's sample. In its own language phrases are long and few. A phrase costs
+the bits that point into the sample and those of the letter that ends it, and
+a letter that the sample lacks costs its own bits once more, so that a sample
+of a few letters explains nothing cheaply. The sum, divided by the text's
 length, estimates the cross entropy; the language with the lowest wins.
 
 A suffix automaton per language recognises every run of its sample. Its
@@ -118,7 +120,9 @@ class LanguageModel:
                 state = entries.take(state * width + symbols)
                 phrases += state < 0
                 np.abs(state, out=state)
-            rates[k] = np.bincount(owner, phrases, len(coded)) * bits / np.maximum(sizes, 1)
+            lacking = (table[1] == -1).take(steps).sum(0)
+            cost = phrases * bits + lacking * np.log2(width)
+            rates[k] = np.bincount(owner, cost, len(coded)) / np.maximum(sizes, 1)
         best = rates.argmin(0)
         ranked = np.sort(rates, 0)
         score = 1 - ranked[0] / np.maximum(ranked[1], 1e-9) if len(ranked) > 1 else np.ones(len(coded))
@@ -161,7 +165,7 @@ def learn(labelled: DataFrame, letters: int = 50_000, documents: int = 200, text
     for text in joined.values():
         symbols = model.encode(text.encode("utf-8", "replace"))[:letters]
         model.tables.append(automaton(symbols, FIRST + len(alphabet)))
-        model.bits.append(float(np.log2(max(len(symbols), 2))))
+        model.bits.append(float(np.log2(max(len(symbols), 2) * model.tables[-1].shape[1])))
     return model
 
 

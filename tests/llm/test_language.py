@@ -27,6 +27,15 @@ def test_held_out_accuracy(spark):
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).head()[0] > 0.98
 
 
+def test_a_label_with_two_letters_wins_no_other_language(spark):
+    from conftest import data_root
+
+    docs = spark.read.parquet(f"{data_root()}/sf0.01/documents.parquet").where("lang is not null").select("doc_id", "text", "lang")
+    stray = spark.createDataFrame([(-1, "ok", "xx")], docs.schema)
+    found = identify(docs, learn(docs.union(stray))).join(docs, "doc_id")
+    assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).head()[0] > 0.98
+
+
 def test_texts_without_letters_are_undetermined(spark):
     known = spark.createDataFrame([("hello there", "en"), (None, "en"), ("123", "xx"), ("hola", None)], "text string, lang string")
     model = learn(known)
