@@ -8,6 +8,7 @@ work, never the verdict: a document is kept if no rule rejects it.
 
 from __future__ import annotations
 
+import re
 import time
 from collections.abc import Callable
 from functools import cached_property
@@ -23,6 +24,10 @@ SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\v\f\r"
 UPPER = bytes(range(ord("A"), ord("Z") + 1))
 LOWER = bytes(range(ord("a"), ord("z") + 1))
+ASCII = bytes(range(128))
+#: Runs of scripts without spaces between words, with their punctuation: Thai,
+#: Lao, Tibetan, Burmese, Khmer, kana, bopomofo and Chinese characters.
+UNSPACED = re.compile("[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u2e80-\u312f\u3190-\u9fff\uf900-\ufaff\uff00-\uffef\U00020000-\U0003ffff]+")
 
 
 def repeated_words(found: list[bytes], size: int) -> int:
@@ -63,6 +68,34 @@ class Page:
     def word_chars(self) -> int:
         return len(self.text.decode("utf-8", "replace")) - self.count(SPACES)
 
+    @cached_property
+    def beyond_ascii(self) -> str:
+        return self.text.translate(None, ASCII).decode("utf-8", "replace")
+
+    @cached_property
+    def mostly_capitals(self) -> bool:
+        """More than half of the letters of any script are upper-case."""
+        more = self.beyond_ascii
+        upper = self.count(UPPER) + sum(map(str.isupper, more))
+        return 2 * upper > self.count(UPPER + LOWER) + sum(map(str.isalpha, more))
+
+    @cached_property
+    def odd_word_length(self) -> bool:
+        """Words have under 2 or over 14 characters on average.
+
+        Only what is written with spaces between words counts, if it is at
+        least half of the text.
+        """
+        found, chars = self.words, self.word_chars
+        if UNSPACED.search(self.beyond_ascii):
+            spaced = UNSPACED.sub(" ", self.text.decode("utf-8", "replace"))
+            found = words(spaced.encode())
+            rest = len(spaced) - sum(map(spaced.count, SPACES.decode()))
+            if 2 * rest < chars:
+                return False
+            chars = rest
+        return not 2 * len(found) <= chars <= 14 * len(found)
+
     @cached_property
     def symbols(self) -> int:
         return self.count(SYMBOLS)
@@ -84,8 +117,8 @@ class Page:
 RULES: dict[str, Callable[[Page], bool]] = {
     "symbols": lambda p: p.symbols > 0.1 * len(p.words),
     "repeated lines": lambda p: p.repeated_lines > 0.5 * len(p.lines),
-    "word length": lambda p: not 2 * len(p.words) <= p.word_chars <= 14 * len(p.words),
-    "capitals": lambda p: p.count(UPPER) > p.count(LOWER),
+    "word length": lambda p: p.odd_word_length,
+    "capitals": lambda p: p.mostly_capitals,
     "exclamations": lambda p: p.text.count(b"!") > 0.3 * len(p.words),
     "stutter": lambda p: sum(map(eq, p.words, p.words[1:])) > 0.3 * len(p.words),
     "few different words": lambda p: len(set(p.words)) < 0.1 * min(len(p.words), 1000),

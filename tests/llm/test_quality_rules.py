@@ -49,6 +49,19 @@ def test_keeps_good_documents_and_rejects_junk(spark):
     assert kept[1] > 0.99 and kept[0] < 0.1
 
 
+def test_clean_texts_of_other_scripts_are_kept(spark):
+    # Sentences made up for the test; the last two are shouted and a run of letters.
+    clean = [
+        "Сегодня NATO и другие {0} обсудили новый договор о торговле {0}{0}", "Σήμερα το NATO {0} συζήτησε μια νέα συμφωνία για εμπόριο {0}{0}",
+        "ناقش NATO اليوم {0} اتفاقا جديدا حول التجارة بين الدول {0}{0}", "今天各国代表在会议上讨论了新的贸易协定以及未来的合作计划{0}。 NATO也参加了会议{0}。",
+        "今日は各国の代表が会議で新しい貿易協定について話し合いました{0}。 とても長い会議でした{0}。", "วันนี้ผู้แทนจากหลายประเทศได้หารือเกี่ยวกับข้อตกลงการค้าใหม่{0} และความร่วมมือในอนาคต{0}",
+    ]
+    junk = ["СЕГОДНЯ ВСЕ ОБСУДИЛИ НОВЫЙ ДОГОВОР {0}", "абвгдежзиклмнопрстуфхцчш{0}"]
+    rows = [(i, " ".join(text.format(k) for k in range(10, 40))) for i, text in enumerate(clean + junk)]
+    got = {r.doc_id: (r.base_failed, r.kept) for r in judge(table(spark, rows)).collect()}
+    assert got == {i: (False, i < len(clean)) for i in range(len(rows))}
+
+
 def test_order_and_empty_table(spark):
     assert sorted(rule_order(table(spark, odd_rows()))) == sorted(RULES)
     assert judge(table(spark, [])).count() == 0
