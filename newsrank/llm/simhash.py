@@ -1,9 +1,8 @@
-"""Near-duplicate documents by SimHash, found with multi-index hashing.
+"""Near-duplicate documents by SimHash, found at fingerprints between them.
 
-A fingerprint has 64 bits in two segments. Two fingerprints that differ in at
-most two bits have a third one between them that each reaches by changing at
-most one bit in one segment. So every fingerprint enumerates the small ball
-around each segment (the other segment as it is), the results are keys of a
+Two 64-bit fingerprints that differ in at most two bits have a third one
+between them that each reaches by changing at most one bit. So every
+fingerprint enumerates the small ball around itself, the results are keys of a
 table, and fingerprints that meet at a key are compared in full. At most 65
 different fingerprints can meet at a key, whatever the corpus holds, so no
 bucket grows and no group of near copies is expanded into pairs.
