@@ -6,12 +6,28 @@ Each returns its operator's rows, with digests in place of long values.
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsrank.llm import decontaminate, hash_tree, language, pii, prefix_bpe, quality_rules, repeats, simhash, token_files, warc
+from newsrank.llm import (
+    decontaminate,
+    fill_middle,
+    hash_tree,
+    language,
+    merkle,
+    pii,
+    prefix_bpe,
+    quality_rules,
+    repeats,
+    simhash,
+    token_files,
+    top_vectors,
+    warc,
+)
 from newsrank.session import scratch_folder
+from newsrank.sources.scratch import write_scratch
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -99,3 +115,35 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality figures of every document and whether it is kept."""
     return quality_rules.judge(read(spark, folder, "documents"))
+
+
+def middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is cut and rearranged for filling in its middle."""
+    return fill_middle.fill_in_middle(read(spark, folder, "documents"), texts=False)
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The Merkle manifest of all documents, and what it says of changed copies.
+
+    A fifth of the rows are shown to it with their text in lower case; those
+    whose text has capitals must fail.
+    """
+    docs = read(spark, folder, "documents")
+    row = lambda text: merkle.leaf([F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text])
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    leaves = docs.select(
+        F.col("source").alias("group"), F.col("doc_id").alias("id"), row(F.col("text")).alias("digest"),
+        row(F.when(changed, lowered).otherwise(F.col("text"))).alias("shown"),
+    )
+    proven = merkle.manifest(write_scratch(leaves, "leaves")).withColumn("folded_root", merkle.fold(F.col("path"), F.col("shown")))
+    return proven.select(
+        F.col("id").alias("doc_id"), F.col("digest").alias("leaf"), F.col("top").alias("subroot"), "root",
+        F.sha2(merkle.siblings(F.col("path")), 256).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors with the largest inner product for every 50th vector."""
+    return top_vectors.top_k(read(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
