@@ -18,19 +18,15 @@ def test_automaton_knows_exactly_the_runs_of_its_sample():
             assert (state > 0) == any(sample[i : i + n] == run for i in range(len(sample)))
 
 
-def test_held_out_accuracy(spark):
-    from conftest import data_root
-
-    docs = spark.read.parquet(f"{data_root()}/sf0.01/documents.parquet").where("lang is not null")
+def test_held_out_accuracy(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").where("lang is not null")
     held = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     found = identify(docs, learn(docs.where(~held))).join(docs, "doc_id").where(held)
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).head()[0] > 0.98
 
 
-def test_a_label_with_two_letters_wins_no_other_language(spark):
-    from conftest import data_root
-
-    docs = spark.read.parquet(f"{data_root()}/sf0.01/documents.parquet").where("lang is not null").select("doc_id", "text", "lang")
+def test_a_label_with_two_letters_wins_no_other_language(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").where("lang is not null").select("doc_id", "text", "lang")
     stray = spark.createDataFrame([(-1, "ok", "xx")], docs.schema)
     found = identify(docs, learn(docs.union(stray))).join(docs, "doc_id")
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).head()[0] > 0.98

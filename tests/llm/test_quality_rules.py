@@ -38,10 +38,8 @@ def test_figures_of_documents(spark, small_dir):
     check(spark, docs, [(r.doc_id, r.text) for r in docs.collect()])
 
 
-def test_keeps_good_documents_and_rejects_junk(spark):
-    from conftest import data_root
-
-    folder = f"{data_root()}/sf0.01"
+def test_keeps_good_documents_and_rejects_junk(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
     verdict = judge(spark.read.parquet(f"{folder}/documents.parquet")).where("not base_failed")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     shares = verdict.join(labels, "doc_id").groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept"))

@@ -32,10 +32,8 @@ def test_equals_brute_force_on_odd_rows(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_equals_brute_force_on_documents(spark, folder):
-    from conftest import data_root
-
-    docs = spark.read.parquet(f"{data_root()}/{folder}/documents.parquet")
+def test_equals_brute_force_on_documents(spark, data_dir, folder):
+    docs = spark.read.parquet(f"{data_dir}/{folder}/documents.parquet")
     assert result(remove_repeats(docs)) == by_brute_force([(r.doc_id, r.text) for r in docs.collect()])
 
 
