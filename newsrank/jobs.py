@@ -7,12 +7,15 @@ Jobs that write tables write them under a new folder below the session's
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsrank.functions.dates import utc_date
 from newsrank import config, schemas
 from newsrank.operators import (
+    backtest,
     classify,
     clean,
     components,
@@ -20,6 +23,7 @@ from newsrank.operators import (
     editors,
     feedback,
     learn,
+    name_search,
     quality,
     regex_mentions,
     reports,
@@ -33,6 +37,7 @@ from newsrank.operators import (
 )
 from newsrank.sources.csv import export_csv, read_csv
 from newsrank.plans import runs
+from newsrank.plans.digests import ClientDigests
 from newsrank.plans.recommend import Recommender
 from newsrank.session import scratch_folder
 from newsrank.sources import catalog, lexicon
@@ -41,6 +46,7 @@ from newsrank.sources.store import StageStore
 from newsrank.sources.tables import Inputs
 from newsrank.streaming import arrivals
 from newsrank.streaming import feedback as fb_stream
+from newsrank.streaming.alerts import ClientAlerts
 from newsrank.streaming.articles import ArticleChangeLog
 from newsrank.streaming.feedback import FeedbackSink
 from newsrank.streaming.labels import LabelConsensus
@@ -325,6 +331,14 @@ def pair_mention_counts_regex(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def client_mention_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every client named in any article, and whether the candidate links know it."""
+    i = Inputs(spark, data_dir)
+    return name_search.client_mentions(
+        clean.clean_articles(i.news_articles), clean.clean_companies(i.companies), clean.distinct_links(i.client_news)
+    )
+
+
 # -- data quality --------------------------------------------------------
 def lexicon_term_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles and matches of every lexicon term on its own."""
@@ -574,6 +588,14 @@ def stream_pair_labels_consensus(spark: SparkSession, data_dir: str) -> DataFram
     return labels.consensus()
 
 
+def stream_client_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients named in new or changed articles, from the change feed read as a stream."""
+    companies = clean.clean_companies(Inputs(spark, data_dir).companies)
+    alerts = ClientAlerts(spark, scratch_folder(spark, "stream_client_alerts"), companies)
+    run_available(alerts.start(stream_input(spark, table_glob(data_dir, "article_updates"), "article_updates")))
+    return alerts.alerts()
+
+
 # -- whole runs ------------------------------------------------------------
 def daily_recommendation_run(spark: SparkSession, data_dir: str, as_of: str = "2022-09-01") -> DataFrame:
     """All stages, both deliverables and their CSV exports for one date."""
@@ -604,6 +626,28 @@ def recommendation_history(
     return runs.read_history(spark, history)
 
 
+MONDAYS = tuple(f"2022-{day}" for day in ("07-04", "07-11", "07-18", "07-25", "08-01", "08-08", "08-15", "08-22", "08-29"))
+
+
+def recommendation_backtest(spark: SparkSession, data_dir: str, run_dates: tuple[str, ...] = MONDAYS, k: int = 3) -> DataFrame:
+    """Whether clients engaged more with their top recommendations than with the rest, on past dates."""
+    r = recommender(spark, data_dir, "recommendation_backtest")
+    events = feedback.clean_feedback(r.inputs.client_feedback)
+    return backtest.engagement_by_date(r.categorized, events, [config.as_date(d) for d in run_dates], k)
+
+
+def client_digest_run(
+    spark: SparkSession, data_dir: str, first: str = "2022-09-01", last: str = "2022-09-07", k: int = 3
+) -> DataFrame:
+    """A digest for every client and day: its best articles that are new to it."""
+    r = recommender(spark, data_dir, "client_digest_run")
+    digests = ClientDigests(spark, r.store.root, r.categorized, feedback.clean_feedback(r.inputs.client_feedback))
+    start, end = config.as_date(first), config.as_date(last)
+    for day in range((end - start).days + 1):
+        digests.run(start + dt.timedelta(days=day), k)
+    return digests.sent()
+
+
 # -- similarity and graph --------------------------------------------------
 def near_duplicate_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of different articles whose bodies are nearly the same text."""

@@ -7,10 +7,11 @@ WITH percentiles AS (
   FROM percentiles JOIN topics ON measure = topic_key || '_percentile'
 ), parts AS (
   SELECT s.*,
-    CAST(list_position(['Sector', 'Cliente'], participation) AS DOUBLE) AS participation_weight,
+    CAST(w.participation_weight AS DOUBLE) AS participation_weight,
     CAST(coalesce(weight, 0.5) AS DOUBLE) AS category_weight,
     CAST(coalesce(share, 0) AS DOUBLE) AS own_topic_percentile
-  FROM pair_signals s LEFT JOIN own ON c = client_id AND a = article_id AND label = category
+  FROM pair_signals s JOIN participation_weights w ON w.participation = s.participation
+  LEFT JOIN own ON c = client_id AND a = article_id AND label = category
 ), scored AS (
   SELECT *, participation_weight * category_weight + (source_reliability + recency) AS score FROM parts
 )

@@ -85,16 +85,19 @@ def _percent(below: DataFrame, by: Sequence[str], value: str, out: str) -> DataF
     return below.select(*by, value, share.alias(out))
 
 
-def percent_rank_of_counts(df: DataFrame, by: Sequence[str], value: str, out: str) -> DataFrame:
+def percent_rank_of_counts(
+    df: DataFrame, by: Sequence[str], value: str, out: str, weight: str | None = None
+) -> DataFrame:
     """Per ``(by, value)``: ``out`` = rows of the group with a strictly smaller
     ``value`` / (rows of the group - 1), 0 for a one-row group — the same as
     ``percent_rank()`` over ``partitionBy(by).orderBy(value)``.
 
     ``value`` must be a count of something in the data. Counts that add up to
     N have at most sqrt(2 N) distinct values, so the histogram that the window
-    runs over stays small whatever the input, also in one task.
+    runs over stays small whatever the input, also in one task. With ``weight``,
+    a row stands for that many equal ones.
     """
-    hist = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
+    hist = df.groupBy(*by, value).agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("_n"))
     group = Window.partitionBy(*by)
     earlier = group.orderBy(F.col(value).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
     below = hist.withColumns(

@@ -41,13 +41,17 @@ SCORE_COLUMNS = ["participation_weight", "category_weight", "own_topic_percentil
 
 
 def score_pairs(signals: DataFrame, settings: config.Settings = config.DEFAULT) -> DataFrame:
+    """Add the weights, the own-topic percentile and the score to pair signals."""
+    return with_score(signals.withColumn("own_topic_percentile", own_topic_percentile(settings)), settings)
+
+
+def with_score(signals: DataFrame, settings: config.Settings = config.DEFAULT) -> DataFrame:
     """Add the weights and the score: participation weight * category weight +
     (reliability + recency), null when recency is null."""
     weighted = signals.withColumns(
         {
             "participation_weight": lookup(settings.participation_weights, F.col("participation")),
             "category_weight": lookup(settings.category_weights, F.col("category")),
-            "own_topic_percentile": own_topic_percentile(settings),
         }
     )
     score = F.col("participation_weight") * F.col("category_weight") + (F.col("source_reliability") + F.col("recency"))

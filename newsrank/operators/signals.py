@@ -18,7 +18,7 @@ from newsrank.operators.ranking import percent_rank_of_counts
 from newsrank.sources.scratch import write_scratch
 
 
-def age_days(date: Column, as_of: dt.date) -> Column:
+def age_days(date: Column, as_of: dt.date | Column) -> Column:
     """Days from ``date`` to ``as_of``; negative for future dates."""
     return F.datediff(F.lit(as_of), date)
 
@@ -29,14 +29,11 @@ def max_age(pairs: DataFrame, as_of: dt.date) -> int | None:
     return dated.agg(F.max("age")).first()[0]
 
 
-def recency(age: Column, oldest: int | None) -> Column:
+def recency(age: Column, oldest: int | Column | None) -> Column:
     """1 - age / oldest age; 1 for every dated row when the oldest age is 0;
     null without a date. Future dates give values above 1 (no clamping)."""
-    if oldest is None:
-        return F.lit(None).cast("double")
-    if oldest == 0:
-        return F.when(age.isNotNull(), F.lit(1.0))
-    return F.lit(1.0) - age.cast("double") / F.lit(float(oldest))
+    most = F.lit(oldest).cast("double")
+    return F.when(age.isNotNull() & (most == 0), F.lit(1.0)).otherwise(F.lit(1.0) - F.try_divide(age.cast("double"), most))
 
 
 def article_recency(categorized: DataFrame, as_of: dt.date) -> DataFrame:

@@ -6,11 +6,13 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from newsrank import config
+from newsrank import config, schemas
 from newsrank.plans.recommend import Recommender
-from newsrank.sources.csv import export_csv
+from newsrank.sources.csv import export_csv, read_csv_by_header
+from newsrank.sources.lexicon import read_lexicon_json
+from newsrank.sources.scratch import write_scratch
 from newsrank.sources.store import StageStore
 from newsrank.sources.tables import Inputs
 
@@ -52,6 +54,31 @@ def daily_recommendation_run(
     return store.read("recommendation_deliverable", run_id)
 
 
+def run_from_files(
+    spark: SparkSession,
+    companies: str,
+    client_news: str,
+    news_articles: str,
+    topic_lexicon: str,
+    store: StageStore,
+    settings: config.Settings = config.DEFAULT,
+) -> DataFrame:
+    """``daily_recommendation_run`` on inputs as they are delivered: three CSV
+    files (or folders of them) with a header line, and a JSON object from topic
+    to its ordered terms.
+
+    The CSV inputs are stored as tables first. The run reads them several
+    times, and CSV with line breaks inside fields is slow to parse and can't be
+    split, while the stored tables can.
+    """
+    paths = {"companies": companies, "client_news": client_news, "news_articles": news_articles}
+    tables = {
+        name: write_scratch(read_csv_by_header(spark, path, schemas.INPUTS[name]), name) for name, path in paths.items()
+    }
+    inputs = Inputs(spark, topic_lexicon=read_lexicon_json(spark, topic_lexicon), **tables)
+    return daily_recommendation_run(inputs, store, settings)
+
+
 def committed_stages(store: StageStore, run_id: str) -> list[str]:
     """Stages of ``run_id`` that are complete (committed)."""
     return [s for s in STAGES if store.has(s, run_id)]

@@ -34,9 +34,10 @@ def clean_lexicon(topic_lexicon: DataFrame) -> DataFrame:
 
 def read_lexicon_json(spark: SparkSession, path: str) -> DataFrame:
     """Read a JSON object ``{topic: [term, ...]}`` into the lexicon schema,
-    keeping the key order and the term order of the file (UTF-8)."""
+    keeping the key order and the term order of the file (UTF-8). Anything
+    else in the file is an error."""
     whole = spark.read.text(path, wholetext=True)
-    parsed = whole.select(F.from_json("value", "map<string,array<string>>").alias("m"))
+    parsed = whole.select(F.from_json("value", "map<string,array<string>>", {"mode": "FAILFAST"}).alias("m"))
     return parsed.select(F.posexplode("m").alias("topic_pos", "topic", "terms")).orderBy(
         "topic_pos"
     ).select("topic", "terms")
