@@ -12,21 +12,24 @@ import json
 import re
 import uuid
 import zlib
-from functools import cache
+from collections.abc import Callable, Iterator
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsrank.llm.files import read_bytes, write_bytes
-from newsrank.llm.texts import map_texts, words
+from newsrank.llm.files import read_bytes, store, write_bytes
+from newsrank.llm.texts import SLICE, words
 from newsrank.session import scratch_folder
 from newsrank.sources.scratch import write_scratch
 
-MAGIC = b"WAVELET1"
-BLOCK = 64  # bytes of a plane per stored count
+MAGIC = b"WAVELET2"
+BLOCK = 1 << 15  # bytes of a plane that are compressed together and have a stored count
 SHARD_TOKENS = 1 << 24
+FILE = pa.schema([("task", pa.int32()), ("nth", pa.int32()), ("path", pa.string()), ("tokens", pa.int64())])
+#: Words and runs whose ids a Python process remembers.
 CACHED = 400_000
 #: Lower-case letters of one code point each, and words of them and of ASCII
 #: signs. An apostrophe can belong to letters, and "<" can begin a special token.
@@ -36,17 +39,18 @@ RUNS = re.compile(f"[{LETTERS}]+|[^{LETTERS}]+").findall
 
 
 class WaveletMatrix:
-    """A sequence of non-negative integers as bit planes with rank and select."""
+    """A sequence of non-negative integers as bit planes with rank and select.
 
-    def __init__(self, size: int, planes: list[np.ndarray]):
+    ``ones[level, k]`` counts the ones of a plane before its block ``k``, and
+    ``block(level, k)`` gives that block's bytes. A lookup asks for one or two
+    blocks of every plane.
+    """
+
+    def __init__(self, size: int, ones: np.ndarray, block: Callable[[int, int], np.ndarray]):
         self.size = size
-        self.planes = planes
-        self.before = [
-            np.concatenate([[0], np.cumsum(np.add.reduceat(np.bitwise_count(p), np.arange(0, len(p), BLOCK), dtype=np.int64))])
-            if len(p) else np.zeros(1, np.int64)
-            for p in planes
-        ]
-        self.zeros = [size - int(b[-1]) for b in self.before]
+        self.ones = ones
+        self.block = block
+        self.zeros = [size - int(total) for total in ones[:, -1]]
 
     @classmethod
     def of(cls, values: np.ndarray, bits: int) -> WaveletMatrix:
@@ -56,33 +60,42 @@ class WaveletMatrix:
             ones = (values >> level & 1).astype(bool)
             planes.append(np.packbits(ones, bitorder="little"))
             values = np.concatenate([values[~ones], values[ones]])
-        return cls(size=len(values), planes=planes)
+        counts = np.zeros((bits, -(-len(planes[0]) // BLOCK) + 1), np.int64)
+        for plane, count in zip(planes, counts):
+            if len(plane):
+                np.cumsum(np.add.reduceat(np.bitwise_count(plane), np.arange(0, len(plane), BLOCK), dtype=np.int64), out=count[1:])
+        return cls(len(values), counts, lambda level, k: planes[level][k * BLOCK : (k + 1) * BLOCK])
+
+    def blocks(self, level: int) -> list[np.ndarray]:
+        return [self.block(level, k) for k in range(self.ones.shape[1] - 1)]
 
     def values(self) -> np.ndarray:
         """The whole sequence."""
-        kind = np.uint16 if len(self.planes) <= 16 else np.uint32
+        kind = np.uint16 if len(self.ones) <= 16 else np.uint32
         found = np.zeros(self.size, kind)
-        for level, plane in enumerate(reversed(self.planes)):
-            ones = np.unpackbits(plane, count=self.size, bitorder="little").astype(bool)
-            zeros = self.size - np.count_nonzero(ones)
+        for bit, level in enumerate(reversed(range(len(self.ones))) if self.size else ()):
+            ones = np.unpackbits(np.concatenate(self.blocks(level)), count=self.size, bitorder="little").astype(bool)
             above = np.empty_like(found)
-            above[~ones] = found[:zeros]
-            above[ones] = found[zeros:] | kind(1 << level)
+            above[~ones] = found[: self.zeros[level]]
+            above[ones] = found[self.zeros[level] :] | kind(1 << bit)
             found = above
         return found
 
     def _ones(self, level: int, end: int) -> int:
-        plane, block = self.planes[level], end // (8 * BLOCK)
-        full = int(np.bitwise_count(plane[block * BLOCK : end // 8]).sum())
-        rest = int(plane[end // 8] & ((1 << end % 8) - 1)).bit_count() if end % 8 else 0
-        return int(self.before[level][block]) + full + rest
+        k, rest = divmod(end, 8 * BLOCK)
+        if not rest:
+            return int(self.ones[level, k])
+        block = self.block(level, k)
+        last = int(block[rest // 8] & ((1 << rest % 8) - 1)).bit_count() if rest % 8 else 0
+        return int(self.ones[level, k]) + int(np.bitwise_count(block[: rest // 8]).sum()) + last
 
     def __getitem__(self, i: int) -> int:
         if not 0 <= i < self.size:
             raise IndexError(i)
         value = 0
-        for level, plane in enumerate(self.planes):
-            bit = int(plane[i // 8]) >> i % 8 & 1
+        for level in range(len(self.ones)):
+            k, place = divmod(i, 8 * BLOCK)
+            bit = int(self.block(level, k)[place // 8]) >> place % 8 & 1
             ones = self._ones(level, i)
             i = self.zeros[level] + ones if bit else i - ones
             value = 2 * value + bit
@@ -91,11 +104,11 @@ class WaveletMatrix:
     def _range(self, value: int, end: int) -> tuple[int, int]:
         """Where the copies of ``value`` among the first ``end`` lie below the last plane."""
         start = 0
-        if value >> len(self.planes):
+        if value >> len(self.ones):
             return 0, 0
-        for level in range(len(self.planes)):
+        for level in range(len(self.ones)):
             low, high = self._ones(level, start), self._ones(level, end)
-            if value >> (len(self.planes) - 1 - level) & 1:
+            if value >> (len(self.ones) - 1 - level) & 1:
                 start, end = self.zeros[level] + low, self.zeros[level] + high
             else:
                 start, end = start - low, end - high
@@ -112,53 +125,82 @@ class WaveletMatrix:
         if not 0 <= occurrence < stop - start:
             raise IndexError(occurrence)
         at = start + occurrence
-        for level in reversed(range(len(self.planes))):
-            one = value >> (len(self.planes) - 1 - level) & 1
+        for level in reversed(range(len(self.ones))):
+            one = value >> (len(self.ones) - 1 - level) & 1
             at = self._select(level, one, at - self.zeros[level] if one else at)
         return at
 
     def _select(self, level: int, one: int, k: int) -> int:
         """Index in a plane of the k-th bit that equals ``one``."""
-        before = self.before[level]
+        before = self.ones[level]
         if not one:
             before = np.minimum(np.arange(len(before)) * 8 * BLOCK, self.size) - before
         block = int(np.searchsorted(before, k, "right")) - 1
-        bits = np.unpackbits(self.planes[level][block * BLOCK : (block + 1) * BLOCK], bitorder="little")
+        bits = np.unpackbits(self.block(level, block), bitorder="little")
         return block * 8 * BLOCK + int(np.flatnonzero(bits == one)[k - int(before[block])])
 
 
 def write_shard(uri: str, ids: list, sizes: list[int], tokens: np.ndarray, bits: int) -> None:
-    """A file with the document ids, their numbers of tokens and the tokens."""
+    """A file with the document ids, their numbers of tokens and the tokens.
+
+    After a short header come the counts of ones before every block and the
+    places where the compressed blocks end, then the documents and the blocks.
+    """
     import zstandard
 
     pack = zstandard.ZstdCompressor(level=1).compress
     matrix = WaveletMatrix.of(tokens, bits)
-    parts = [pack(json.dumps([ids, sizes]).encode()), *(pack(p.tobytes()) for p in matrix.planes)]
-    head = json.dumps({"tokens": len(tokens), "parts": [len(p) for p in parts]}).encode()
-    write_bytes(uri, MAGIC, len(head).to_bytes(4, "little"), head, *parts)
+    documents = pack(json.dumps([ids, sizes]).encode())
+    blocks = [pack(block.tobytes()) for level in range(bits) for block in matrix.blocks(level)]
+    ends = np.cumsum([0, *map(len, blocks)], dtype="<i8")
+    head = json.dumps({"tokens": len(tokens), "bits": bits, "blocks": len(blocks) // bits, "documents": len(documents)}).encode()
+    write_bytes(uri, MAGIC, len(head).to_bytes(4, "little"), head, matrix.ones.astype("<i8").tobytes(), ends.tobytes(), documents, *blocks)
 
 
-def read_shard(uri: str) -> tuple[list, list[int], WaveletMatrix]:
-    """(document ids, numbers of tokens, tokens) of a file."""
+def _parse(uri: str, read: Callable[[int, int], bytes]) -> tuple[list, list[int], WaveletMatrix]:
     import zstandard
 
-    data = read_bytes(uri)
-    if data[:8] != MAGIC:
+    unpack = zstandard.ZstdDecompressor().decompress
+    first = read(0, 12)
+    if first[:8] != MAGIC:
         raise ValueError(f"{uri} isn't a token file")
-    at = 12 + int.from_bytes(data[8:12], "little")
-    head, parts = json.loads(data[12:at]), []
-    for size in head["parts"]:
-        parts.append(zstandard.ZstdDecompressor().decompress(data[at : at + size]))
-        at += size
-    ids, sizes = json.loads(parts[0])
-    return ids, sizes, WaveletMatrix(head["tokens"], [np.frombuffer(p, np.uint8) for p in parts[1:]])
+    at = 12 + int.from_bytes(first[8:], "little")
+    head = json.loads(read(12, at - 12))
+    bits, blocks = head["bits"], head["blocks"]
+    counted = bits * (blocks + 1)
+    numbers = np.frombuffer(read(at, 8 * (counted + bits * blocks + 1)), "<i8")
+    ones, ends = numbers[:counted].reshape(bits, -1), numbers[counted:]
+    at += numbers.nbytes
+    ids, sizes = json.loads(unpack(read(at, head["documents"])))
+    at += head["documents"]
+
+    @lru_cache(4 * bits)
+    def block(level: int, k: int) -> np.ndarray:
+        start, end = ends[level * blocks + k : level * blocks + k + 2].tolist()
+        return np.frombuffer(unpack(read(at + start, end - start)), np.uint8)
+
+    return ids, sizes, WaveletMatrix(head["tokens"], ones, block)
+
+
+def read_shard(uri: str) -> tuple[list, list[int], WaveletMatrix]:
+    """(document ids, numbers of tokens, tokens) of a file, read as a whole."""
+    data = memoryview(read_bytes(uri))
+    return _parse(uri, lambda at, size: bytes(data[at : at + size]))
+
+
+def open_shard(uri: str) -> tuple[list, list[int], WaveletMatrix]:
+    """The same for lookups: a block is read when a lookup asks for it."""
+    files, path = store(uri)
+    source = files.open_input_file(path)
+    return _parse(uri, lambda at, size: source.read_at(size, at))
 
 
 class WordEncoder(dict):
     """Ids of texts by a tokenizer, with a bounded memory of words.
 
     Words are encoded one by one if the tokenizer drops the white space
-    between them, else texts as a whole.
+    between them, else texts as a whole. A full memory becomes the old one, and
+    words that still occur move from there to the new one.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -167,7 +209,9 @@ class WordEncoder(dict):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.bits = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
         self.by_word = self._ids("a b\tc\n\vd\f\re ") == b"".join(map(self._ids, "abcde"))
+        self.old: dict[bytes, bytes] = {}
         self.runs: dict[str, bytes] = {}
+        self.old_runs: dict[str, bytes] = {}
         self.letters = self._plain_letters() if self.by_word else {}
 
     def _plain_letters(self) -> dict[int, str]:
@@ -185,13 +229,15 @@ class WordEncoder(dict):
     def _run(self, run: str) -> bytes:
         """Ids of letters alone, or of digits and signs alone."""
         if (found := self.runs.get(run)) is None:
-            if run[0] in LETTERS:
+            if (found := self.old_runs.get(run)) is not None:
+                pass
+            elif run[0] in LETTERS:
                 ids = [token.id for token in self.tokenizer.model.tokenize(run.translate(self.letters))]
                 found = np.array(ids, "<u4").tobytes()
             else:
                 found = self._ids(run)
-            if len(self.runs) >= CACHED:
-                self.runs.clear()
+            if len(self.runs) >= CACHED // 2:
+                self.old_runs, self.runs = self.runs, {}
             self.runs[run] = found
         return found
 
@@ -199,13 +245,15 @@ class WordEncoder(dict):
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, word: bytes) -> bytes:
-        text = word.decode("utf-8", "replace")
-        if self.letters and PLAIN(text):
-            found = b"".join(map(self._run, RUNS(text.lower())))
-        else:
-            found = self._ids(text)
+        if (found := self.old.get(word)) is None:
+            text = word.decode("utf-8", "replace")
+            if self.letters and PLAIN(text):
+                found = b"".join(map(self._run, RUNS(text.lower())))
+            else:
+                found = self._ids(text)
         if len(word) <= 48:
-            if len(self) >= CACHED:
+            if len(self) >= CACHED // 2:
+                self.old = dict(self)
                 self.clear()
             self[word] = found
         return found
@@ -235,29 +283,33 @@ def write_tokens(
     """
     folder = folder or scratch_folder(docs.sparkSession, "tokens")
 
-    def shards(ids, texts):
+    def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         model, end = encoder(tokenizer_file), np.array([end_id], "<u4").tobytes()
         bits = max(model.bits, end_id.bit_length())
         task = TaskContext.get().partitionId()
-        held, names, total = [], [], 0
-        for k, (i, text) in enumerate(zip(ids, texts)):
-            held.append(model.encode(text) + end)
-            names.append(i)
-            total += len(held[-1]) // 4
-            if total >= shard_tokens or k == len(ids) - 1:
-                path = f"{folder}/{uuid.uuid4().hex}.tokens"
-                write_shard(path, names, [len(h) // 4 for h in held], np.frombuffer(b"".join(held), "<u4"), bits)
-                yield task, names[0], path, total
-                held, names, total = [], [], 0
-
-    ordered = docs.select(id_col, text_col).repartitionByRange(id_col).sortWithinPartitions(id_col)
-    written = write_scratch(
-        map_texts(ordered, shards, "task int, first long, path string, tokens long", id_col, text_col)
-        .withColumn("nth", F.monotonically_increasing_id()),
-        "token-files",
-    )
+        names, held, total, nth = [], [], 0, 0
+
+        def file() -> pa.RecordBatch:
+            path = f"{folder}/{uuid.uuid4().hex}.tokens"
+            write_shard(path, names, [len(h) // 4 for h in held], np.frombuffer(b"".join(held), "<u4"), bits)
+            return pa.RecordBatch.from_pylist([{"task": task, "nth": nth, "path": path, "tokens": total}], FILE)
+
+        for part in (b.slice(i, SLICE) for b in batches for i in range(0, b.num_rows, SLICE)):
+            for name, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
+                names.append(name)
+                held.append(model.encode(text) + end)
+                total += len(held[-1]) // 4
+                if total >= shard_tokens:
+                    yield file()
+                    names, held, total, nth = [], [], 0, nth + 1
+        if names:
+            yield file()
+
+    text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
+    ordered = docs.select(F.col(id_col).alias("id"), text.alias("text")).repartitionByRange("id").sortWithinPartitions("id")
+    written = write_scratch(ordered.mapInArrow(shards, "task int, nth int, path string, tokens long"), "token-files")
     # One row per task, then the files of each task: no long list in one place.
     sums = written.groupBy("task").agg(F.sum("tokens").alias("total"))
     earlier = sums.select(

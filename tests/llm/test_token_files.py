@@ -5,11 +5,13 @@ import numpy as np
 import pytest
 
 from llm.corpus import odd_rows, table
-from newsrank.llm.token_files import WaveletMatrix, read_shard, read_tokens, write_tokens
+from newsrank.llm import token_files
+from newsrank.llm.token_files import WaveletMatrix, WordEncoder, open_shard, read_shard, read_tokens, write_shard, write_tokens
 
 
 @pytest.mark.parametrize("size", [0, 1, 7, 8, 511, 512, 513, 5000])
-def test_matrix_reads_counts_and_finds(size):
+def test_matrix_reads_counts_and_finds(size, monkeypatch):
+    monkeypatch.setattr(token_files, "BLOCK", 64)
     values = np.random.default_rng(size).integers(0, 50, size).astype(np.uint32) ** 2
     matrix = WaveletMatrix.of(values, 12)
     assert (matrix.values() == values).all()
@@ -47,3 +49,36 @@ def test_empty_table_and_null_ids(spark):
     assert read_tokens(write_tokens(table(spark, []), path, 1)).count() == 0
     got = read_tokens(write_tokens(table(spark, [(2, "a"), (None, "b c"), (None, None)]), path, 1)).collect()
     assert {r.doc_id: r.start for r in got}[2] == 4 and len(got) == 3
+
+
+def test_a_lookup_reads_few_blocks(spark, tmp_path, monkeypatch):
+    tokens = np.random.default_rng(1).integers(0, 50_000, 3_000_000).astype("<u4")
+    path = str(tmp_path / "one.tokens")
+    write_shard(path, [7], [len(tokens)], tokens, 16)
+    ids, sizes, matrix = open_shard(path)
+    read, found = [], matrix.block
+    monkeypatch.setattr(matrix, "block", lambda *at: read.append(at) or found(*at))
+    assert matrix[2_345_678] == tokens[2_345_678] and len(set(read)) <= 16
+    assert matrix.find(int(tokens[5]), 0) == np.flatnonzero(tokens == tokens[5])[0] and len(set(read)) <= 16 * 4
+    assert (ids, sizes) == ([7], [3_000_000]) and (read_shard(path)[2].values() == tokens).all()
+
+
+def test_files_grow_over_batches_of_rows(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
+    try:
+        docs = table(spark, [(i, "some words") for i in range(1000)]).coalesce(1)
+        files = [r.tokens for r in write_tokens(docs, path, 1, shard_tokens=600).collect()]
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert sum(files) == 3000 and sum(n == 600 for n in files) >= 3 and all(n <= 600 for n in files)
+
+
+def test_a_full_memory_of_words_gives_the_same_ids(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    text = " ".join(f"word{i % 50} Other-{i % 70}" for i in range(500)).encode()
+    whole = WordEncoder(path).encode(text)
+    monkeypatch.setattr(token_files, "CACHED", 20)
+    small = WordEncoder(path)
+    assert small.encode(text) == whole and len(small) + len(small.old) <= 20
