@@ -12,7 +12,8 @@ import json
 import re
 import uuid
 import zlib
-from collections.abc import Callable, Iterator
+from array import array
+from collections.abc import Callable, Hashable, Iterator
 from functools import cache, lru_cache
 
 import numpy as np
@@ -30,7 +31,7 @@ BLOCK = 1 << 15  # bytes of a plane that are compressed together and have a stor
 SHARD_TOKENS = 1 << 24
 FILE = pa.schema([("task", pa.int32()), ("nth", pa.int32()), ("path", pa.string()), ("tokens", pa.int64())])
 #: Words and runs whose ids a Python process remembers.
-CACHED = 400_000
+CACHED = 300_000
 #: Lower-case letters of one code point each, and words of them and of ASCII
 #: signs. An apostrophe can belong to letters, and "<" can begin a special token.
 LETTERS = "abcdefghijklmnopqrstuvwxyzàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ"
@@ -195,24 +196,42 @@ def open_shard(uri: str) -> tuple[list, list[int], WaveletMatrix]:
     return _parse(uri, lambda at, size: source.read_at(size, at))
 
 
-class WordEncoder(dict):
+class Memory:
+    """What was last made of up to ``CACHED`` keys. When half of it is full, that
+    half becomes the old one; keys that still occur move back to the new one."""
+
+    def __init__(self, make: Callable[[Hashable], bytes]):
+        self.make = make
+        self.new: dict = {}
+        self.old: dict = {}
+
+    def __call__(self, key: Hashable) -> bytes:
+        if (found := self.new.get(key)) is None:
+            if (found := self.old.get(key)) is None:
+                found = self.make(key)
+            if len(self.new) >= CACHED // 2:
+                self.new, self.old = {}, self.new
+            self.new[key] = found
+        return found
+
+
+class WordEncoder:
     """Ids of texts by a tokenizer, with a bounded memory of words.
 
     Words are encoded one by one if the tokenizer drops the white space
-    between them, else texts as a whole. A full memory becomes the old one, and
-    words that still occur move from there to the new one.
+    between them, else texts as a whole.
     """
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.tokenize = self.tokenizer.model.tokenize
         self.bits = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
         self.by_word = self._ids("a b\tc\n\vd\f\re ") == b"".join(map(self._ids, "abcde"))
-        self.old: dict[bytes, bytes] = {}
-        self.runs: dict[str, bytes] = {}
-        self.old_runs: dict[str, bytes] = {}
         self.letters = self._plain_letters() if self.by_word else {}
+        self.words = Memory(self._word)
+        self.runs = Memory(self._run)
 
     def _plain_letters(self) -> dict[int, str]:
         """How the model spells each of LETTERS, if it gets runs of them as they
@@ -226,40 +245,31 @@ class WordEncoder(dict):
         same = t.normalizer.normalize_str(LETTERS) == t.normalizer.normalize_str(LETTERS.upper()) == LETTERS
         return spelled if alone and same else {}
 
+    def _ids(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
     def _run(self, run: str) -> bytes:
         """Ids of letters alone, or of digits and signs alone."""
-        if (found := self.runs.get(run)) is None:
-            if (found := self.old_runs.get(run)) is not None:
-                pass
-            elif run[0] in LETTERS:
-                ids = [token.id for token in self.tokenizer.model.tokenize(run.translate(self.letters))]
-                found = np.array(ids, "<u4").tobytes()
-            else:
-                found = self._ids(run)
-            if len(self.runs) >= CACHED // 2:
-                self.old_runs, self.runs = self.runs, {}
-            self.runs[run] = found
-        return found
-
-    def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        if run[0] not in LETTERS:
+            return self._ids(run)
+        return array("I", [token.id for token in self.tokenize(run.translate(self.letters))]).tobytes()
 
-    def __missing__(self, word: bytes) -> bytes:
-        if (found := self.old.get(word)) is None:
-            text = word.decode("utf-8", "replace")
-            if self.letters and PLAIN(text):
-                found = b"".join(map(self._run, RUNS(text.lower())))
-            else:
-                found = self._ids(text)
-        if len(word) <= 48:
-            if len(self) >= CACHED // 2:
-                self.old = dict(self)
-                self.clear()
-            self[word] = found
-        return found
+    def _word(self, word: bytes) -> bytes:
+        if self.letters and word.isalpha():
+            return self.runs(word.lower().decode())
+        text = word.decode("utf-8", "replace")
+        return b"".join(map(self.runs, RUNS(text.lower()))) if self.letters and PLAIN(text) else self._ids(text)
 
     def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, words(text))) if self.by_word else self._ids(text.decode("utf-8", "replace"))
+        if not self.by_word:
+            return self._ids(text.decode("utf-8", "replace"))
+        found = words(text)
+        ids = list(map(self.words.new.get, found))
+        at = -1
+        for _ in range(ids.count(None)):
+            at = ids.index(None, at + 1)
+            ids[at] = self.words(found[at]) if len(found[at]) <= 48 else self._word(found[at])
+        return b"".join(ids)
 
 
 @cache

@@ -81,4 +81,4 @@ def test_a_full_memory_of_words_gives_the_same_ids(monkeypatch):
     whole = WordEncoder(path).encode(text)
     monkeypatch.setattr(token_files, "CACHED", 20)
     small = WordEncoder(path)
-    assert small.encode(text) == whole and len(small) + len(small.old) <= 20
+    assert small.encode(text) == whole and len(small.words.new) + len(small.words.old) <= 20
