@@ -26,6 +26,7 @@ UNKNOWN = "und"
 #: Symbols: 0 fills up, 1 is any run without letters, 2 a letter that no sample has.
 FILL, GAP, STRANGE, FIRST = 0, 1, 2, 3
 PIECE = 512
+PASSAGES = 2
 SLICE = 1 << 21
 
 
@@ -134,12 +135,18 @@ class LanguageModel:
 def learn(labelled: DataFrame, letters: int = 50_000, documents: int = 200, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """A model of every language in ``labelled``.
 
-    Each language is learned from ``letters`` symbols, cut from up to
-    ``documents`` of its documents that a hash of their text picks. Rows
-    without a text or a language are left out. The sample has the same bound
-    for any size of corpus.
+    Each language is learned from ``letters`` symbols of up to ``documents`` of
+    its documents. A hash of their text picks them, and the places in the whole
+    text from which ``PASSAGES`` equally long passages are taken. Rows without a
+    text or a language are left out. The sample has the same bound for any size
+    of corpus.
     """
-    cut = F.substring(text_col, 1, 2 * letters // documents + 500)
+    size = 2 * letters // documents // PASSAGES
+    last = F.greatest(F.char_length(text_col) - size, F.lit(0)) + 1
+    place = lambda k: (1 + F.pmod(F.xxhash64(text_col, F.lit(k)), last)).cast("int")
+    passages = [F.substring(text_col, place(k), F.lit(size)) for k in range(PASSAGES)]
+    whole = F.char_length(text_col) <= size * PASSAGES
+    cut = F.when(whole, F.col(text_col)).otherwise(F.concat_ws(" ", *passages))
     pick = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
     sample = (
         labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())

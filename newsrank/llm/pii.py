@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -176,6 +177,33 @@ def examples(text: str) -> Iterator[tuple[bool, list[float]]]:
                 yield c[0] == known, features(window, c)
 
 
+class Taken:
+    """Stretches of a text that don't overlap, in order, so that one search tells
+    whether another one would overlap any."""
+
+    def __init__(self):
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+
+    def overlaps(self, start: int, end: int) -> bool:
+        after = bisect_right(self.ends, start)
+        return after < len(self.starts) and self.starts[after] < end
+
+    def append(self, start: int, end: int) -> None:
+        """Add a stretch that starts at or after all others; those that overlap become one."""
+        if self.ends and start < self.ends[-1]:
+            self.ends[-1] = max(end, self.ends[-1])
+        else:
+            self.starts.append(start)
+            self.ends.append(end)
+
+    def insert(self, start: int, end: int) -> None:
+        """Add a stretch that overlaps none."""
+        at = bisect_right(self.starts, start)
+        self.starts.insert(at, start)
+        self.ends.insert(at, end)
+
+
 @dataclass
 class PiiModel:
     """Trees and threshold of every kind that can be judged; no trees at all if none can."""
@@ -188,11 +216,10 @@ class PiiModel:
         base = base_spans(text)
         if self.trees is None:
             return base, base
-        taken = [(s, e) for _, s, e in base]
-        new = [
-            c for c in candidates(text)
-            if c[0] in self.trees and not any(c[1] < e and s < c[2] for s, e in taken)
-        ]
+        taken = Taken()
+        for _, start, end in sorted(base, key=lambda s: s[1]):
+            taken.append(start, end)
+        new = [c for c in candidates(text) if c[0] in self.trees and not taken.overlaps(c[1], c[2])]
         if not new:
             return base, base
         scores = np.zeros(len(new))
@@ -200,8 +227,10 @@ class PiiModel:
             own = [i for i, c in enumerate(new) if c[0] == kind]
             scores[own] = self.trees[kind].probability(np.array([features(text, new[i]) for i in own], float))
         added: list[Span] = []
+        taken = Taken()
         for score, c in sorted(zip(scores, new), key=lambda x: (-x[0], x[1])):
-            if score >= self.thresholds[c[0]] and not any(c[1] < e and s < c[2] for _, s, e in added):
+            if score >= self.thresholds[c[0]] and not taken.overlaps(c[1], c[2]):
+                taken.insert(c[1], c[2])
                 added.append(c)
         return base, sorted(base + added, key=lambda s: (KINDS.index(s[0]), s[1]))
 

@@ -59,7 +59,7 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
     """
     archive = scratch_folder(spark, "pages.warc")
     warc.write_warc(warc.page_records(read(spark, folder, "pages")), archive)
-    page_id = lambda c: F.regexp_extract(c, "[0-9]+", 0).cast("long")
+    page_id = lambda c: F.regexp_extract(c, "page:(-?[0-9]+)", 1).cast("long")
     responses = warc.read_warc(spark, archive).where(F.col("record_type") == "response")
     revisits = warc.read_warc(spark, archive, payload=False).where(F.col("record_type") == "revisit")
     digested = responses.select(

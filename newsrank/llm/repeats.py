@@ -21,7 +21,7 @@ import hashlib
 from itertools import compress
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsrank.llm.texts import map_texts, words
@@ -29,30 +29,36 @@ from newsrank.sources.scratch import write_scratch
 
 WINDOW = 20
 ANCHOR = 6
-STEP = np.uint64(0x9E3779B97F4A7C15)  # odd, so that it has an inverse modulo 2**64
-INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+#: Odd, so that they have an inverse modulo 2**64. Runs of words count as equal
+#: if their hashes with both steps are, 128 bits together.
+STEPS = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 
 
-class WordRuns:
-    """64-bit hashes of any run of a text's words."""
+def word_hashes(found: list[bytes]) -> np.ndarray:
+    from xxhash import xxh64_intdigest
+
+    return np.fromiter(map(xxh64_intdigest, found), np.uint64, len(found))
 
-    def __init__(self, found: list[bytes]):
-        from xxhash import xxh64_intdigest
 
-        n = len(found)
-        powers = np.full(n + 1, STEP, np.uint64)
+class WordRuns:
+    """64-bit hashes of any run of words, given the hash of each."""
+
+    def __init__(self, hashed: np.ndarray, step: int = STEPS[0]):
+        n = len(hashed)
+        self.step = np.uint64(step)
+        powers = np.full(n + 1, self.step, np.uint64)
         powers[0] = 1
-        self.scale = np.full(n + 1, INVERSE, np.uint64)
+        self.scale = np.full(n + 1, pow(step, -1, 1 << 64), np.uint64)
         self.scale[0] = 1
         np.multiply.accumulate(powers, out=powers)
         np.multiply.accumulate(self.scale, out=self.scale)
         self.sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(np.fromiter(map(xxh64_intdigest, found), np.uint64, n) * powers[:n], out=self.sums[1:])
+        np.cumsum(hashed * powers[:n], out=self.sums[1:])
 
     def hash(self, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
         mixed = (self.sums[stop] - self.sums[start]) * self.scale[start]
         mixed ^= mixed >> np.uint64(32)
-        mixed *= STEP
+        mixed *= self.step
         return mixed ^ (mixed >> np.uint64(29))
 
     def windows(self, size: int) -> np.ndarray:
@@ -60,13 +66,14 @@ class WordRuns:
         return self.hash(start, start + size)
 
 
-def stretches(text: bytes, window: int, anchor: int) -> list[tuple[int, int, int, int]]:
-    """(anchor hash, hash of the stretch, first window, end of windows) of
+def stretches(text: bytes, window: int, anchor: int) -> list[tuple[int, int, int, int, int]]:
+    """(anchor hash, two hashes of the stretch, first window, end of windows) of
     every anchor that winnowing keeps; equal stretches of a text once."""
     found = words(text)
     if len(found) < window:
         return []
-    runs = WordRuns(found)
+    hashed = word_hashes(found)
+    runs = WordRuns(hashed)
     anchors = runs.windows(anchor)
     seen = np.lib.stride_tricks.sliding_window_view(anchors, window - anchor + 1)
     kept = np.arange(len(seen)) + seen.argmin(1)
@@ -74,46 +81,54 @@ def stretches(text: bytes, window: int, anchor: int) -> list[tuple[int, int, int
     end = np.append(first[1:], len(kept))
     stretch = runs.hash(first, end + window - 1) + (kept[first] - first).astype(np.uint64)
     once = np.sort(np.unique(stretch, return_index=True)[1])
-    columns = anchors[kept[first]].view(np.int64), stretch.view(np.int64), first, end
+    check = WordRuns(hashed, STEPS[1]).hash(first, end + window - 1)
+    columns = anchors[kept[first]].view(np.int64), stretch.view(np.int64), check.view(np.int64), first, end
     return list(zip(*(c[once].tolist() for c in columns)))
 
 
+def text_hash_of(text_col: str) -> Column:
+    """Tells different texts apart that share an id."""
+    return F.xxhash64(F.coalesce(text_col, F.lit(""))).alias("text_hash")
+
+
 def matched_windows(docs: DataFrame, window: int, anchor: int, id_col: str, text_col: str) -> DataFrame:
-    """(id, first, end): runs of windows that an earlier document has too."""
+    """(id, text_hash, first, end): runs of windows that an earlier document has too."""
 
-    def seed(ids, texts):
-        return [(i, *s) for i, t in zip(ids, texts) for s in stretches(t, window, anchor)]
+    def seed(ids, texts, hashes):
+        return [(i, h, *s) for i, t, h in zip(ids, texts, hashes) for s in stretches(t, window, anchor)]
 
-    seeds = map_texts(docs, seed, "id long, anchor long, stretch long, first int, end int", id_col, text_col)
+    schema = "id long, text_hash long, anchor long, stretch long, check long, first int, end int"
+    seeds = map_texts(docs, seed, schema, id_col, text_col, text_hash_of(text_col))
     shared = (
         seeds.groupBy("anchor")
         .agg(
             F.min("id").alias("earliest"), F.max("id").alias("latest"),
-            (F.min("stretch") == F.max("stretch")).alias("alike"),
+            ((F.min("stretch") == F.max("stretch")) & (F.min("check") == F.max("check"))).alias("alike"),
         )
         .where("earliest < latest")
         .drop("latest")
     )
     met = write_scratch(
-        seeds.join(shared, "anchor").where("not alike or id > earliest").select("id", "first", "end", "alike"), "anchors"
+        seeds.join(shared, "anchor").where("not alike or id > earliest").select("id", "text_hash", "first", "end", "alike"), "anchors"
     )
 
-    def extend(_, texts, asked):
-        for text, stretches_ in zip(texts, asked):
-            hashes = WordRuns(words(text)).windows(window).view(np.int64)
+    def extend(ids, texts, hashes, asked):
+        for i, text, text_hash, stretches_ in zip(ids, texts, hashes, asked):
+            hashed = word_hashes(words(text))
+            window_, check = (WordRuns(hashed, step).windows(window).view(np.int64) for step in STEPS)
             for s in stretches_:
                 for at in range(s["first"], s["end"]):
-                    yield s["id"], int(hashes[at]), at
-
-    differing = met.where("not alike").groupBy("id").agg(F.collect_list(F.struct("id", "first", "end")).alias("asked"))
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(differing, "id")
-    windows = write_scratch(
-        map_texts(texts, extend, "id long, window long, first int", "id", "text", "asked"), "windows"
-    )
-    earliest = windows.groupBy("window").agg(F.min("id").alias("earliest"), F.max("id").alias("latest"))
-    repeated = windows.join(earliest.where("earliest < latest"), "window").where("id > earliest")
-    return met.where("alike").select("id", "first", "end").union(
-        repeated.select("id", "first", (F.col("first") + 1).alias("end"))
+                    yield i, text_hash, int(window_[at]), int(check[at]), at
+
+    differing = met.where("not alike").groupBy("id", "text_hash").agg(F.collect_list(F.struct("first", "end")).alias("asked"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), text_hash_of(text_col)).join(differing, ["id", "text_hash"])
+    schema = "id long, text_hash long, window long, check long, first int"
+    windows = write_scratch(map_texts(texts, extend, schema, "id", "text", "text_hash", "asked"), "windows")
+    same = ["window", "check"]
+    earliest = windows.groupBy(*same).agg(F.min("id").alias("earliest"), F.max("id").alias("latest"))
+    repeated = windows.join(earliest.where("earliest < latest"), same).where("id > earliest")
+    return met.where("alike").select("id", "text_hash", "first", "end").union(
+        repeated.select("id", "text_hash", "first", (F.col("first") + 1).alias("end"))
     )
 
 
@@ -124,7 +139,7 @@ def keep_first(text: bytes, matches: list, window: int) -> tuple[int, int, bytes
     n = max(len(found) - window + 1, 0)
     repeated = np.zeros(n, bool)
     if n:
-        hashes = WordRuns(found).windows(window)
+        hashes = WordRuns(word_hashes(found)).windows(window)
         repeated[:] = True
         repeated[np.unique(hashes, return_index=True)[1]] = False  # the first of each in this text
     for m in matches or ():
@@ -146,12 +161,13 @@ def remove_repeats(
     A word goes if a window of ``window`` words covers it whose words also
     start earlier: in a document with a smaller id, or before in the same one.
     Windows are judged on the input. Texts shorter than a window, empty or null
-    lose nothing. Ids should be unique; equal rows that share an id are judged
-    as one document, and rows with a null id against themselves alone.
+    lose nothing. Rows that share an id take nothing from each other: each is
+    judged against other ids and itself. Rows with a null id are judged against
+    themselves alone.
     """
     matches = write_scratch(
         matched_windows(docs.where(F.col(id_col).isNotNull()), window, anchor, id_col, text_col)
-        .groupBy("id")
+        .groupBy("id", "text_hash")
         .agg(F.collect_list(F.struct("first", "end")).alias("matches")),
         "matches",
     )
@@ -162,6 +178,7 @@ def remove_repeats(
             row = i, n, removed, hashlib.sha256(kept).hexdigest()
             yield (*row, kept.decode("utf-8", "replace")) if kept_text else row
 
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(matches, "id", "left")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), text_hash_of(text_col))
+    texts = texts.join(matches, ["id", "text_hash"], "left")
     schema = f"{id_col} long, n_words long, n_removed long, kept_sha256 string"
     return map_texts(texts, cut, schema + ", kept_text string" * kept_text, "id", "text", "matches")

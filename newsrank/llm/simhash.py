@@ -1,16 +1,21 @@
-"""Near-duplicate documents by SimHash, found at fingerprints between them.
-
-Two 64-bit fingerprints that differ in at most two bits have a third one
-between them that each reaches by changing at most one bit. So every
-fingerprint enumerates the small ball around itself, the results are keys of a
-table, and fingerprints that meet at a key are compared in full. At most 65
-different fingerprints can meet at a key, whatever the corpus holds, so no
-bucket grows and no group of near copies is expanded into pairs.
+"""Near-duplicate documents by SimHash, found with multi-index hashing.
+
+A 64-bit fingerprint is cut into two segments, each with a table from the
+segment's value to the fingerprints that have it. If two fingerprints differ in
+at most three bits, one of their segments differs in at most one. So every
+fingerprint looks up the small ball of values around each of its segments, and
+what it meets there is compared in full.
+
+A segment value that very many fingerprints share, as in a large group of edited
+copies, would be expanded into all their pairs. Fingerprints that come near such
+a value meet at whole fingerprints between them instead: each enumerates those
+within half the distance, and all that meet at one link to a single one of them.
+That loses no connection either, and no group grows with the corpus.
 """
 
 from __future__ import annotations
 
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -21,6 +26,8 @@ from newsrank.operators.graph import connected_components
 from newsrank.sources.scratch import write_scratch
 
 SEGMENTS = (range(0, 32), range(32, 64))
+#: Fingerprints that may share a segment value before they meet at whole fingerprints.
+SHARED = 64
 SEED = 42
 BLOCK = 1 << 16
 
@@ -42,41 +49,84 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     return int(np.packbits(2 * set_in > len(hashes), bitorder="little").view("<i8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, fingerprint) of every document."""
+def fingerprints(
+    docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_id", text_col: str = "text", with_text_hash: bool = False
+) -> DataFrame:
+    """(doc_id, fingerprint) of every document, with ``text_hash`` if asked for."""
+
+    def rows(ids, texts, *more):
+        return [(i, fingerprint(t, shingle_words), *m) for i, t, *m in zip(ids, texts, *more)]
+
+    more = [F.xxhash64(F.coalesce(text_col, F.lit(""))).alias("text_hash")] * with_text_hash
+    schema = f"{id_col} long, fingerprint long" + ", text_hash long" * with_text_hash
+    return map_texts(docs, rows, schema, id_col, text_col, *more)
+
+
+def signed(mask: int) -> int:
+    return mask - (1 << 64) if mask >> 63 else mask
 
-    def rows(ids, texts):
-        return [(i, fingerprint(t, shingle_words)) for i, t in zip(ids, texts)]
 
-    return map_texts(docs, rows, f"{id_col} long, fingerprint long", id_col, text_col)
+def ball(places: range, radius: int) -> list[int]:
+    """All changes of at most ``radius`` bits among ``places``, as masks."""
+    return [signed(sum(1 << b for b in bits)) for n in range(radius + 1) for bits in combinations(places, n)]
 
 
 def close_pairs(prints: DataFrame, max_bits: int = 2) -> DataFrame:
-    """Links (a, b) between the ``first`` ids of different fingerprints.
+    """Links (a, b) between the ``first`` ids of different fingerprints, at most
+    ``max_bits`` (up to 3) apart: enough to connect all that are, not all pairs."""
+    if not 0 <= max_bits < 2 * len(SEGMENTS):
+        raise ValueError(f"max_bits must be from 0 to {2 * len(SEGMENTS) - 1}")
+
+    def keys(radius: int) -> DataFrame:
+        """(segment, value, fingerprint, first) for the values within ``radius`` of each segment."""
+        near = []
+        for k, places in enumerate(SEGMENTS):
+            value = F.col("fingerprint").bitwiseAND(signed(sum(1 << b for b in places)))
+            near += [F.struct(F.lit(k).alias("segment"), value.bitwiseXOR(change).alias("value")) for change in ball(places, radius)]
+        return prints.select(F.explode(F.array(*near)).alias("key"), "fingerprint", "first").select("key.*", "fingerprint", "first")
+
+    key = ["segment", "value"]
+    table = keys(0)
+    sizes = table.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
+    crowded = write_scratch(sizes.where(F.col("n") > SHARED).select(*key, F.lit(True).alias("crowded")), "crowded")
+    # A crowded value is one row of the table without a fingerprint.
+    listed = table.join(crowded, key, "left_anti").select(*key, F.col("fingerprint").alias("met"), F.col("first").alias("b"))
+    rows = listed.unionByName(crowded.select(*key), allowMissingColumns=True)
+    met = write_scratch(
+        keys(max_bits // len(SEGMENTS)).join(rows, key)
+        .where(F.col("met").isNull() | F.bit_count(F.col("met").bitwiseXOR(F.col("fingerprint"))).between(1, max_bits))
+        .select("fingerprint", "first", "met", "b"),
+        "met",
+    )
+    found = met.where("met is not null").select(F.col("first").alias("a"), "b")
+    return found.union(_meeting(met.where("met is null").select("fingerprint", "first").distinct(), max_bits))
+
+
+def _meeting(prints: DataFrame, max_bits: int) -> DataFrame:
+    """``close_pairs`` of fingerprints that share segments with very many others.
 
-    Enough links to connect everything within ``max_bits`` (0, 1 or 2), not
-    all pairs: at each key, all fingerprints link to one of them.
+    Two that are ``max_bits`` apart have a fingerprint between them that one
+    reaches with half the changes and the other with the rest. Whatever
+    reaches it links to one of those that do so with the smaller half.
     """
-    if max_bits not in (0, 1, 2):
-        raise ValueError("max_bits must be 0, 1 or 2: one changed bit on each side")
-    flips = [0] + [1 << b if b < 63 else -(1 << 63) for segment in SEGMENTS for b in segment]
-    keyed = prints.select(
-        "first", "fingerprint", F.explode(F.array(*map(F.lit, flips if max_bits else [0]))).alias("flip")
-    ).withColumn("key", F.col("fingerprint").bitwiseXOR(F.col("flip")))
-    met = keyed.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("fingerprint", "first"))).alias("met"))
-    # With one bit, only the fingerprint equal to the key is near all others.
-    hub = F.get("met", F.lit(0)) if max_bits == 2 else F.get(F.filter("met", lambda m: m["fingerprint"] == F.col("key")), F.lit(0))
-    near = met.where(F.size("met") > 1).select(hub.alias("hub"), F.explode("met").alias("other"))
-    distance = F.bit_count(F.col("hub.fingerprint").bitwiseXOR(F.col("other.fingerprint")))
-    return near.where(distance.between(1, max_bits)).select(
-        F.col("hub.first").alias("a"), F.col("other.first").alias("b")
+    inner = max_bits // 2
+    changes = F.explode(F.array(*map(F.lit, ball(range(64), max_bits - inner)))).alias("change")
+    keyed = prints.select("first", "fingerprint", changes).withColumn("key", F.col("fingerprint").bitwiseXOR(F.col("change")))
+    member = F.struct(F.col("first"), F.col("fingerprint"))
+    hub = F.min(F.when(F.bit_count("change") <= inner, member))
+    met = keyed.groupBy("key").agg(hub.alias("hub"), F.collect_list(member).alias("all"))
+    return (
+        met.where("hub is not null and size(all) > 1")
+        .select(F.col("hub.first").alias("a"), F.explode("all.first").alias("b"))
+        .where("a <> b")
     )
 
 
 def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = 3, max_bits: int = 2, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, shingle_words: int = 3, max_bits: int = 2, id_col: str = "doc_id", text_col: str = "text",
+    with_text_hash: bool = False,
 ) -> DataFrame:
-    """(doc_id, fingerprint, component_id) of every document.
+    """(doc_id, fingerprint, component_id) of every document, with ``text_hash`` if asked for.
 
     The component is the smallest id reachable over fingerprints that differ
     in at most ``max_bits`` bits. Texts without a word, null included, have
@@ -84,18 +134,22 @@ def near_duplicate_groups(
     name a component unless nothing else can. Only ids and texts are read, so
     other columns may have any name.
     """
-    prints = write_scratch(fingerprints(docs, shingle_words, id_col, text_col), "fingerprints")
+    prints = write_scratch(fingerprints(docs, shingle_words, id_col, text_col, with_text_hash), "fingerprints")
     distinct = write_scratch(prints.groupBy("fingerprint").agg(F.min(id_col).alias("first")), "distinct")
     groups = connected_components(close_pairs(distinct.where("first is not null"), max_bits))
     named = distinct.join(groups, F.col("first") == F.col("node"), "left").select(
         "fingerprint", F.coalesce("component", "first").alias("component_id")
     )
-    return prints.join(named, "fingerprint").select(id_col, "fingerprint", "component_id")
+    return prints.join(named, "fingerprint").select(id_col, "fingerprint", "component_id", *["text_hash"] * with_text_hash)
 
 
 def one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with the smallest id of each group of near duplicates alone;
-    rows with a null id stay."""
-    groups = near_duplicate_groups(docs, shingle_words, max_bits, id_col, text_col)
-    copies = groups.where(F.col(id_col) != F.col("component_id")).select(id_col)
-    return docs.join(write_scratch(copies, "copies"), id_col, "left_anti").select(docs.columns)
+    """``docs`` with the smallest id of each group of near duplicates alone.
+
+    Rows with a null id stay, as do all rows of a group that share its smallest
+    id. Rows that share any other id are told apart by their texts.
+    """
+    groups = near_duplicate_groups(docs, shingle_words, max_bits, id_col, text_col, with_text_hash=True)
+    copies = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_id"), "text_hash").distinct()
+    same = (F.col(id_col) == F.col("_id")) & (F.xxhash64(F.coalesce(text_col, F.lit(""))) == F.col("text_hash"))
+    return docs.join(write_scratch(copies, "copies"), same, "left_anti")

@@ -5,7 +5,9 @@ first record of each part by itself, and reads a record's header before
 anything else. Filters on header columns are applied there, and the payload of
 an unwanted record is skipped: by its length if the writer stored it in the
 gzip header, else without being decoded. Option ``payload`` = ``false`` skips
-all payloads. ``df.write.format("warc").mode("append").save(folder)`` writes.
+all payloads. Packed files (``.gz``) may hold one record a member, as usual, or
+several; files that aren't packed are read as well, each by one task. Names that
+begin with a dot or an underscore are left out. ``df.write.format("warc").mode("append").save(folder)`` writes.
 """
 
 from __future__ import annotations
@@ -76,49 +78,72 @@ class Written(WriterCommitMessage):
 
 
 class Member:
-    """A gzip member that is unpacked no further than asked for."""
+    """Records that are unpacked no further than asked for: those of one gzip
+    member (mostly a single one) or of a file that isn't packed."""
 
-    def __init__(self, file, begin: int):
+    def __init__(self, file, begin: int, packed: bool):
         self.file, self.begin, self.at = file, begin, begin
-        self.unpack = zlib.decompressobj(31)
+        self.unpack = zlib.decompressobj(31) if packed else None
         self.data = b""
-        first = self._more()
+        self.left = 0  # bytes of the current record that nobody asked for yet
+        first = file.read_at(24, begin) if packed else b""
         self.length = struct.unpack_from("<I", first, 16)[0] if first[:4] == GZIP[:4] and first[10:16] == GZIP[10:] else 0
 
-    def _more(self) -> bytes:
-        packed = self.file.read_at(min(CHUNK, self.file.size() - self.at), self.at)
-        if not packed:
+    def _more(self) -> bool:
+        """Unpack the next bytes; False at the end."""
+        if self.unpack and self.unpack.eof:
+            return False
+        found = self.file.read_at(min(CHUNK, self.file.size() - self.at), self.at)
+        if not found and self.unpack:
             raise EOFError(f"the record at {self.begin} is cut off")
-        self.at += len(packed)
-        self.data += self.unpack.decompress(packed)
-        return packed
-
-    def lines(self) -> dict[str, str]:
-        """The fields of the header that comes next, by lower-case name."""
-        while (stop := self.data.find(b"\r\n\r\n")) < 0 and not self.unpack.eof:
-            self._more()
+        self.at += len(found)
+        self.data += self.unpack.decompress(found) if self.unpack else found
+        return bool(found)
+
+    def more(self) -> bool:
+        """Whether another record follows; skips the rest of the last one."""
+        while self.left > len(self.data):
+            self.left -= len(self.data)
+            self.data = b""
+            if not self.unpack:
+                self.at, self.left = self.at + self.left, 0
+            elif not self._more():
+                return False
+        self.data, self.left = self.data[self.left :], 0
+        while not (data := self.data.lstrip()):
+            self.data = b""
+            if not self._more():
+                return False
+        self.data = data
+        return True
+
+    def header(self) -> tuple[str, dict[str, str]]:
+        """The first line and the fields, by lower-case name, of the header that comes next."""
+        while (stop := self.data.find(b"\r\n\r\n")) < 0 and self._more():
+            pass
         head, self.data = self.data[:stop], self.data[stop + 4 :]
-        self.size = stop + 4
-        fields = (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])
-        return {name.strip().lower(): value.strip() for name, _, value in fields}
+        self.left -= stop + 4
+        first, *lines = head.decode("utf-8", "replace").split("\r\n")
+        fields = (line.partition(":") for line in lines)
+        return first, {name.strip().lower(): value.strip() for name, _, value in fields}
 
-    def take(self, size: int) -> bytes:
+    def take(self) -> bytes:
+        """The rest of the record."""
         parts, held = [self.data], len(self.data)
-        while held < size and not self.unpack.eof:
-            self.data = b""
-            self._more()
+        self.data = b""
+        while held < self.left and self._more():
             parts.append(self.data)
             held += len(self.data)
-        return b"".join(parts)[:size]
+            self.data = b""
+        whole = b"".join(parts)
+        found, self.data, self.left = whole[: self.left], whole[self.left :], 0
+        return found
 
     def end(self) -> int:
-        """Where the next member begins."""
+        """Where the next member begins, once ``more`` found no further record."""
         if self.length:
             return self.begin + self.length
-        while not self.unpack.eof:
-            self.data = b""
-            self._more()
-        return self.at - len(self.unpack.unused_data)
+        return self.at - len(self.unpack.unused_data) if self.unpack else self.file.size()
 
 
 def first_record(file, at: int, end: int) -> int:
@@ -156,8 +181,10 @@ class WarcReader(DataSourceReader):
 
         files, path = store(self.folder)
         found = files.get_file_info(FileSelector(path, recursive=True, allow_not_found=True))
-        archives = [f for f in found if f.is_file and f.path.endswith(".warc.gz")]
-        parts = [Part(f.path, at, min(at + self.split, f.size)) for f in archives for at in range(0, f.size, self.split)]
+        archives = [f for f in found if f.is_file and f.base_name[0] not in "._" and not f.base_name.endswith(".draft")]
+        # Where a record begins can only be told in packed files; others are read from the start.
+        steps = {f.path: self.split if f.path.endswith(".gz") else max(1, f.size) for f in archives}
+        parts = [Part(f.path, at, min(at + steps[f.path], f.size)) for f in archives for at in range(0, f.size, steps[f.path])]
         return parts or [Part("", 0, 0)]
 
     def read(self, part: Part) -> Iterator[tuple]:
@@ -165,30 +192,35 @@ class WarcReader(DataSourceReader):
             return
         files, _ = store(self.folder)
         with files.open_input_file(part.path) as file:
-            at = first_record(file, part.start, part.end)
+            packed = file.read_at(3, 0) == START
+            at = first_record(file, part.start, part.end) if packed else part.start
             while at < part.end:
-                member = Member(file, at)
-                if (row := self._row(member)) is not None:
-                    yield row
+                member = Member(file, at, packed)
+                while member.more():
+                    if (row := self._row(member, part.path)) is not None:
+                        yield row
+                    if member.length:
+                        break  # a member of known length holds one record: the rest needn't be unpacked
                 at = member.end()
 
-    def _row(self, member: Member) -> tuple | None:
-        header = member.lines()
+    def _row(self, member: Member, path: str) -> tuple | None:
+        version, header = member.header()
+        if not version.startswith("WARC/"):
+            raise ValueError(f"{path} isn't a WARC file")
+        member.left = int(header.get("content-length", 0))
         row = {column: header.get(name.lower()) for column, name in HEADERS.items()}
         row = {k: v and unquote(v) for k, v in row.items()}
         if any(row[column] not in values for column, values in self.allowed):
             return None
-        length = int(header.get("content-length", 0))
-        size = length
-        if header.get("content-type", "").startswith("application/http") and length:
-            http = member.lines()
-            length -= member.size
-            size = int(http.get("content-length", length)) if row["record_type"] == "revisit" else length
+        size = member.left
+        if header.get("content-type", "").startswith("application/http") and size:
+            _, http = member.header()
+            size = int(http.get("content-length", member.left)) if row["record_type"] == "revisit" else member.left
         digest = row["payload_digest"] and row["payload_digest"].removeprefix("sha1:")
         whole = self.payload and row["record_type"] != "revisit"
         return (
             row["record_id"], row["record_type"], row["target_uri"], row["refers_to"], digest, size,
-            member.take(length) if whole else None,
+            member.take() if whole else None,
         )
 
 

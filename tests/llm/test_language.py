@@ -42,3 +42,10 @@ def test_texts_without_letters_are_undetermined(spark):
     nothing = learn(known.where("false"))
     assert {r.lang_pred for r in identify(table(spark, odd_rows()), nothing).collect()} == {"und"}
     assert identify(table(spark, []), model).count() == 0
+
+
+def test_texts_that_open_with_digits_teach_their_language(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").where("lang is not null").select("doc_id", "text", "lang")
+    opened = docs.withColumn("text", F.when(F.col("lang") == "en", F.concat(F.lit("7 " * 550), "text")).otherwise(F.col("text")))
+    found = identify(docs, learn(opened)).join(docs, "doc_id")
+    assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).head()[0] > 0.98

@@ -1,6 +1,7 @@
 import hashlib
 import random
 import re
+import time
 
 import numpy as np
 
@@ -82,3 +83,13 @@ def test_without_examples_only_the_patterns_count(spark):
     model = learn(table(spark, odd_rows()))
     assert find_pii(table(spark, [(1, "a@b.cd (321) 555-0199")]), model).head().spans == "email:0:6"
     assert learn(table(spark, [])).trees is None and find_pii(table(spark, []), model).count() == 0
+
+
+def test_a_long_text_full_of_addresses_takes_one_pass(spark):
+    rows = [(i, f"mail a{i}@b{i}.org or jo{i} (at) mail (dot) org, call +1 212 555 {i % 10000:04}") for i in range(3000)]
+    model = learn(table(spark, rows))
+    assert model.trees
+    text = " ".join(t for _, t in rows) * 20
+    start = time.process_time()
+    base, found = model.spans(text)
+    assert len(base) == 120_000 and len(found) > len(base) and time.process_time() - start < 120

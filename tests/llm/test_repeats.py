@@ -45,3 +45,10 @@ def test_null_ids_are_compared_with_themselves_alone(spark):
     twice = " ".join(f"w{i}" for i in range(25))
     got = remove_repeats(table(spark, [(None, f"{twice} {twice}"), (1, twice)])).orderBy("doc_id").collect()
     assert [r.n_removed for r in got] == [25, 0]
+
+
+def test_different_texts_with_one_id(spark):
+    a, b = (" ".join(f"{c}{i}" for i in range(30)) for c in "ab")
+    rows = [(1, a), (2, b), (2, a), (2, f"x {b}"), (3, f"{b} y"), (3, f"y {a[:80]}"), (3, "short")]
+    got = remove_repeats(table(spark, rows)).collect()
+    assert sorted((r.doc_id, r.n_words, r.n_removed) for r in got) == [(1, 30, 0), (2, 30, 0), (2, 30, 30), (2, 31, 0), (3, 1, 0), (3, 24, 22), (3, 31, 30)]

@@ -1,9 +1,13 @@
+import random
 import re
 
+import pytest
 from xxhash import xxh64
 
 from llm.corpus import odd_rows, table
-from newsrank.llm.simhash import near_duplicate_groups
+from newsrank.llm import simhash
+from newsrank.llm.simhash import close_pairs, near_duplicate_groups, one_of_each_group
+from newsrank.operators.graph import connected_components
 
 
 def fingerprint(text, size=3):
@@ -53,3 +57,24 @@ def test_empty_table_and_null_ids(spark):
     assert near_duplicate_groups(table(spark, [])).count() == 0
     got = near_duplicate_groups(table(spark, [(None, "a b"), (3, "a b"), (None, "c d e f")])).collect()
     assert sorted((r.doc_id is None, r.component_id or -1) for r in got) == [(False, 3), (True, -1), (True, 3)]
+
+
+@pytest.mark.parametrize("shared", [0, 3, 64])
+@pytest.mark.parametrize("bits", [0, 1, 2, 3])
+def test_links_connect_what_is_close(spark, monkeypatch, bits, shared):
+    """Also where every, or no, segment value counts as shared by many."""
+    monkeypatch.setattr(simhash, "SHARED", shared)
+    pick = random.Random(bits)
+    centres = [pick.getrandbits(64) for _ in range(12)]
+    prints = sorted({c ^ sum(1 << b for b in pick.sample(range(64), pick.randrange(5))) for c in centres for _ in range(20)})
+    rows = [(i, p - (1 << 64) if p >> 63 else p) for i, p in enumerate(prints)]
+    table = spark.createDataFrame(rows, "first long, fingerprint long")
+    found = {r.node: r.component for r in connected_components(close_pairs(table, bits)).collect()}
+    assert {i: found.get(i, i) for i, _ in rows} == components(dict(enumerate(prints)), bits)
+
+
+def test_repeated_ids_lose_no_other_text(spark):
+    rows = [(1, "a b c d"), (2, "a b c d"), (2, "quite another text here"), (None, "a b c d"), (3, None), (4, "")]
+    kept = one_of_each_group(table(spark, rows))
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [(0, "a b c d"), (1, "a b c d"), (2, "quite another text here"), (3, "")]
+    assert kept.columns == table(spark, rows).columns

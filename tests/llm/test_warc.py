@@ -59,6 +59,23 @@ def test_archives_of_other_writers(spark):
     assert got == [("<urn:x:1>", "warcinfo", b"hey!"), ("<urn:x:2>", "warcinfo", b"hey!")]
 
 
+def test_plain_files_and_members_with_several_records(spark):
+    folder = scratch_folder(spark, "warc-test")
+    head = "WARC/1.1\r\nWARC-Type: {}\r\nWARC-Record-ID: <urn:x:{}>\r\nContent-Length: {}\r\n\r\n"
+    bodies = [b"one", b"", b"\r\n\r\nWARC/1.1\r\n" * 20_000, b"\r\n", b"last"]
+    records = [head.format("resource" if i % 2 else "metadata", i, len(b)).encode() + b + b"\r\n\r\n" for i, b in enumerate(bodies)]
+    write_bytes(f"{folder}/plain.warc", *records)
+    write_bytes(f"{folder}/whole.warc.gz", gzip.compress(b"".join(records)))
+    write_bytes(f"{folder}/mixed.warc.gz", gzip.compress(b"".join(records[:2])), gzip.compress(b"".join(records[2:])))
+    write_bytes(f"{folder}/_notes.txt", b"not an archive")
+    got = sorted((r.record_id, bytes(r.payload)) for r in read_warc(spark, folder).collect())
+    assert got == sorted((f"<urn:x:{i}>", b) for i, b in enumerate(bodies) for _ in range(3))
+    assert read_warc(spark, folder, payload=False).where("record_type = 'resource'").count() == 6
+    write_bytes(f"{folder}/notes.txt", b"not an archive")
+    with pytest.raises(Exception, match="isn't a WARC file"):
+        read_warc(spark, folder).collect()
+
+
 def test_empty_table_and_folder(spark):
     folder = scratch_folder(spark, "warc-test")
     assert read_warc(spark, folder).count() == 0
