@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsrank.functions.dates import utc_date
-from newsrank import config, schemas
+from newsrank import config
 from newsrank.operators import (
     backtest,
     classify,
@@ -38,6 +38,7 @@ from newsrank.operators import (
 from newsrank.sources.csv import export_csv, read_csv
 from newsrank.plans import runs
 from newsrank.plans.digests import ClientDigests
+from newsrank.plans.live import LiveDeliverables
 from newsrank.plans.recommend import Recommender
 from newsrank.session import scratch_folder
 from newsrank.sources import catalog, lexicon
@@ -493,34 +494,22 @@ def stream_article_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     return StageStore(spark, root).write(merged, "articles")
 
 
-def _refreshed(spark: SparkSession, data_dir: str, job: str) -> Recommender:
-    """A recommender whose categorised pairs follow the change feed: pairs of
-    changed articles are recounted, all others come from the base run."""
-    base = recommender(spark, data_dir, job)
-    categorized = base.categorized
-    log = _article_stream(spark, data_dir, f"{base.store.root}/feed")
-    merged = base.store.write(log.merged(base.articles), "articles")
-    changed = log.changed_ids()
-    changed_inputs = base.inputs.replace(
-        news_articles=merged.join(changed, "article_id", "left_semi").select(*schemas.NEWS_ARTICLES.fieldNames()),
-        client_news=base.inputs.client_news.join(changed, "article_id", "left_semi"),
-    )
-    recount = Recommender(changed_inputs, base.settings)
-    recount.__dict__["companies"] = base.companies
-    updated = categorized.join(changed, "article_id", "left_anti").unionByName(recount.categorized)
-    out = Recommender(base.inputs.replace(news_articles=merged.drop("version_time")), base.settings, base.store)
-    out.__dict__["categorized"] = base.store.write(updated, "categorized_pairs")
-    return out
+def _live(spark: SparkSession, data_dir: str, name: str, job: str, settings: config.Settings) -> DataFrame:
+    """The deliverable ``name`` after the whole change feed, kept current batch by batch."""
+    store = StageStore(spark, scratch_folder(spark, job))
+    live = LiveDeliverables(Inputs(spark, data_dir), store, settings, ranked=name == "recommendation_deliverable")
+    run_available(live.start(stream_input(spark, table_glob(data_dir, "article_updates"), "article_updates")))
+    return live.deliverable(name)
 
 
-def stream_incremental_categorization(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_incremental_categorization(spark: SparkSession, data_dir: str, team: str = TEAM) -> DataFrame:
     """Categorisation deliverable kept current by the change feed."""
-    return _refreshed(spark, data_dir, "stream_incremental_categorization").categorization_deliverable
+    return _live(spark, data_dir, "categorization_deliverable", "stream_incremental_categorization", _dated(AS_OF, team))
 
 
-def stream_recommendation_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_recommendation_refresh(spark: SparkSession, data_dir: str, team: str = TEAM, as_of=AS_OF) -> DataFrame:
     """Recommendation deliverable kept current by the change feed."""
-    return _refreshed(spark, data_dir, "stream_recommendation_refresh").recommendation_deliverable
+    return _live(spark, data_dir, "recommendation_deliverable", "stream_recommendation_refresh", _dated(as_of, team))
 
 
 ARRIVALS_SCHEMA = "source string, window_start timestamp, window_end timestamp, updates bigint, articles bigint"

@@ -46,39 +46,41 @@ def article_recency(categorized: DataFrame, as_of: dt.date) -> DataFrame:
     return dated.withColumn("recency", recency(F.col("age_days"), oldest))
 
 
-def source_volume(categorized: DataFrame) -> DataFrame:
-    """Pairs per non-null source (an article with k clients counts k times)."""
-    return (
-        categorized.where(F.col("source").isNotNull())
-        .groupBy("source")
-        .agg(F.count(F.lit(1)).alias("source_count"))
+def signal_counts(pairs: DataFrame, settings: config.Settings = config.DEFAULT) -> DataFrame:
+    """(measure, source, value, n): all that the signals need to know of the
+    other pairs, from one pass.
+
+    ``source`` counts the pairs of each source, ``date`` those of each article
+    date (in days since 1970), and each topic key the kept pairs of each index
+    value. Counts of parts of the pairs add up to those of the whole. They are
+    far fewer than the pairs: dates and indexes have few different values.
+    """
+    entry = lambda measure, source, value: F.struct(
+        F.lit(measure).alias("measure"), F.lit(source).cast("string").alias("source"), F.lit(value).cast("long").alias("value")
+    )
+    kept = F.col("category") != config.DISCARDED
+    entries = F.array(
+        entry("source", F.col("source"), None),
+        entry("date", None, F.unix_date(parse_compact_date("end_date"))),
+        *[entry(t.key, None, F.when(kept, F.col(f"{t.key}_index"))) for t in settings.topics],
     )
+    long = pairs.select(F.explode(entries).alias("e")).select("e.*").where("source is not null or value is not null")
+    return long.groupBy("measure", "source", "value").agg(F.count(F.lit(1)).alias("n"))
 
 
-def source_reliability(categorized: DataFrame) -> DataFrame:
+def source_ranks(counts: DataFrame) -> DataFrame:
     """One row per source: its pair volume and its percentile rank by volume
     (share of sources with a strictly smaller volume)."""
-    volume = source_volume(categorized)
+    volume = counts.where("measure = 'source'").select("source", F.col("n").alias("source_count"))
     pct = percent_rank_of_counts(volume, [], "source_count", "source_reliability")
-    return volume.join(F.broadcast(pct), "source_count").select(
-        "source", "source_count", "source_reliability"
-    )
+    return volume.join(F.broadcast(pct), "source_count").select("source", "source_count", "source_reliability")
 
 
-def topic_percentiles(kept: DataFrame, settings: config.Settings = config.DEFAULT) -> DataFrame:
-    """Per (topic key, index value) among ``kept`` pairs: share of kept pairs
-    with a strictly smaller index. All topics in one pass over the pairs."""
-    long = kept.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(t.key).alias("topic"), F.col(f"{t.key}_index").alias("value"))
-                    for t in settings.topics
-                ]
-            )
-        ).alias("_t")
-    ).select("_t.topic", "_t.value")
-    return percent_rank_of_counts(long, ["topic"], "value", "percentile")
+def source_reliability(categorized: DataFrame) -> DataFrame:
+    """Pair volume and percentile rank of every source (an article with k
+    clients counts k times)."""
+    volume = categorized.where(F.col("source").isNotNull()).groupBy("source").agg(F.count(F.lit(1)).alias("n"))
+    return source_ranks(volume.withColumn("measure", F.lit("source")))
 
 
 SIGNAL_COLUMNS = [
@@ -95,25 +97,29 @@ SIGNAL_COLUMNS = [
 
 
 def pair_signals(
-    categorized: DataFrame, as_of: dt.date, settings: config.Settings = config.DEFAULT
+    categorized: DataFrame, as_of: dt.date, settings: config.Settings = config.DEFAULT, counts: DataFrame | None = None
 ) -> DataFrame:
     """Kept pairs with article date, topic percentiles, source volume,
     source reliability and recency.
 
-    The two lookup tables are written first: the planner then knows their size
-    in bytes and broadcasts them only below Spark's own threshold.
+    ``counts`` are the stored ``signal_counts`` of the pairs, if there are any.
+    The lookup tables are written first: the planner then knows their size in
+    bytes and broadcasts them only below Spark's own threshold.
     """
-    oldest = max_age(categorized, as_of)
-    sources = write_scratch(source_reliability(categorized), "source-reliability")
+    if counts is None:
+        counts = write_scratch(signal_counts(categorized, settings), "signal-counts")
+    first_day = counts.where("measure = 'date'").agg(F.min("value")).head()[0]
+    oldest = None if first_day is None else (as_of - dt.date(1970, 1, 1)).days - first_day
+    sources = write_scratch(source_ranks(counts), "source-reliability")
+    by_topic = counts.where(F.col("measure").isin(*settings.topic_keys))
+    pct = write_scratch(percent_rank_of_counts(by_topic, ["measure"], "value", "percentile", weight="n"), "topic-percentiles")
     dated = categorized.withColumn("article_date", parse_compact_date("end_date")).withColumn(
         "recency", recency(age_days(F.col("article_date"), as_of), oldest)
     )
-    kept = dated.where(F.col("category") != config.DISCARDED)
-    pct = write_scratch(topic_percentiles(kept, settings), "topic-percentiles")
-    out = kept.join(sources, "source", "left")
+    out = dated.where(F.col("category") != config.DISCARDED).join(sources, "source", "left")
     for t in settings.topics:
-        lookup = pct.where(F.col("topic") == t.key).select(
-            F.col("value").alias(f"{t.key}_index"), F.col("percentile").alias(f"{t.key}_percentile")
+        lookup = pct.where(F.col("measure") == t.key).select(
+            F.col("value").cast("int").alias(f"{t.key}_index"), F.col("percentile").alias(f"{t.key}_percentile")
         )
         out = out.join(lookup, f"{t.key}_index", "left")
     return out.select(
