@@ -13,6 +13,8 @@ with the number of similar pairs, not with the square of the articles.
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,10 +27,9 @@ def shingle_sets(articles: DataFrame, size: int = 5, min_words: int = 50) -> Dat
     shingles of bodies with at least ``min_words`` words."""
     words = articles.select(
         "article_id", F.regexp_extract_all(F.lower("body_text"), F.lit(WORD_PATTERN), 0).alias("w")
-    ).where(F.size("w") >= min_words)
+    ).where(F.size("w") >= min_words).withColumn("w", F.transform("w", lambda word: F.xxhash64(word)))
     shingles = F.transform(
-        F.sequence(F.lit(1), F.size("w") - size + 1),
-        lambda i: F.xxhash64(F.array_join(F.slice("w", i, size), " ")),
+        F.sequence(F.lit(0), F.size("w") - size), lambda i: F.xxhash64(*[F.get("w", i + k) for k in range(size)])
     )
     return words.select("article_id", F.array_distinct(shingles).alias("shingles"))
 
@@ -44,13 +45,15 @@ def text_classes(articles: DataFrame) -> DataFrame:
 def candidate_pairs(sets: DataFrame, bands: int = 20, rows: int = 5) -> DataFrame:
     """Pairs (class_a < class_b) sharing at least one LSH band bucket.
 
-    The signature is one ``min(xxhash64(shingle, k))`` aggregate per hash
-    function over the exploded shingles: plain aggregates run in generated
-    code and combine each text's shingles before the shuffle.
+    Shingles are random numbers already, so each hash function only flips a
+    random choice of their bits. The signature is one minimum per function over
+    the exploded shingles: plain aggregates run in generated code and combine
+    each text's shingles before the shuffle.
     """
+    flips = random.Random(0)
     exploded = sets.select("text_class", F.explode("shingles").alias("h"))
     signed = exploded.groupBy("text_class").agg(
-        *[F.min(F.xxhash64(F.col("h"), F.lit(k))).alias(f"_m{k}") for k in range(bands * rows)]
+        *[F.min(F.col("h").bitwiseXOR(flips.getrandbits(63))).alias(f"_m{k}") for k in range(bands * rows)]
     )
     keys = [F.xxhash64(F.lit(b), *[F.col(f"_m{b * rows + j}") for j in range(rows)]) for b in range(bands)]
     buckets = signed.select("text_class", F.posexplode(F.array(*keys)).alias("band", "bucket"))
@@ -63,7 +66,8 @@ def similar_classes(classes: DataFrame, threshold: float = 0.7, bands: int = 20,
     """(class_a, class_b, similarity): different texts whose shingle sets have a
     Jaccard index of at least ``threshold``. Each text is compared once, however
     many articles print it."""
-    sets = classes.select("text_class", "shingles").dropDuplicates(["text_class"])
+    one_each = classes.groupBy("text_class").agg(F.min("article_id").alias("article_id")).select("article_id")
+    sets = classes.join(one_each, "article_id", "left_semi").select("text_class", "shingles")
     joined = candidate_pairs(sets, bands, rows)
     for side in "ab":
         joined = joined.join(sets.toDF(f"class_{side}", f"_{side}"), f"class_{side}")

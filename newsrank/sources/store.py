@@ -14,7 +14,7 @@ import datetime as dt
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -112,12 +112,13 @@ class StageStore:
         the committed table read back."""
         version = self._new_version()
         path = self.version_path(name, version)
-        writer = df.write.mode("errorifexists").format("parquet")
+        counted = Observation()
+        writer = df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
-        written = self.spark.read.parquet(path)
-        rows = written.count()
+        written = self.spark.read.schema(df.schema).parquet(path)
+        rows = counted.get["rows"]
         if with_stats:
             from newsrank.operators.stats import column_statistics
 
