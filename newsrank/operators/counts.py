@@ -2,8 +2,8 @@
 
 Topic patterns are constants (one alternation per topic), so each article's
 title and body are scanned once per topic with a pattern compiled once per
-task. Client terms differ from pair to pair, so they are counted as literal
-substrings on pre-lower-cased text, which needs no regex at all.
+task. Client terms differ from article to article, so they are counted as
+literal substrings on pre-lower-cased text, which needs no regex at all.
 """
 
 from __future__ import annotations
@@ -62,34 +62,54 @@ def article_topic_counts(
     return with_topic_counts(articles, patterns, settings).select("article_id", *topic_count_columns(settings))
 
 
-def with_mention_counts(pairs: DataFrame) -> DataFrame:
-    """Add the six client-term counts to pairs carrying the client's terms
-    (``match_name``, ``subsector``, ``industry_group``) and the article's
-    lower-cased text (``_title_lc``, ``_body_lc``; see with_lowered_text)."""
-    lowered = pairs.withColumns({f"_{p}_lc": F.lower(src) for p, src in MENTION_TERMS})
-    counted = lowered.withColumns(
-        {
-            f"{p}_{f}_hits": literal_count(F.col(f"_{f}_lc"), F.col(f"_{p}_lc"), lowered=True)
-            for p, _ in MENTION_TERMS
-            for f, _ in TEXT_FIELDS
-        }
-    )
-    return counted.drop("_title_lc", "_body_lc", *[f"_{p}_lc" for p, _ in MENTION_TERMS])
+#: Clients of an article whose terms are counted together.
+CLIENTS = 64
+
+
+def clients_of_articles(pairs: DataFrame, most: int = CLIENTS) -> DataFrame:
+    """(article_id, clients): the rows of ``pairs`` packed into arrays, one for
+    each article. An article with more than ``most`` clients has several arrays
+    of about that size, so that no popular article is gathered in one place."""
+    popular = pairs.groupBy("article_id").agg(F.ceil(F.count(F.lit(1)) / most).alias("_parts")).where("_parts > 1")
+    part = F.pmod(F.xxhash64("client_id"), F.coalesce("_parts", F.lit(1)))
+    client = F.struct(*[c for c in pairs.columns if c != "article_id"])
+    dealt = pairs.join(popular, "article_id", "left").withColumn("_part", part)
+    return dealt.groupBy("article_id", "_part").agg(F.collect_list(client).alias("clients")).drop("_part")
+
+
+def with_mention_counts(pairs: DataFrame, articles: DataFrame) -> DataFrame:
+    """``pairs`` with the columns of their article and the six client-term counts.
+
+    ``pairs`` carry the client's terms (``match_name``, ``subsector``,
+    ``industry_group``), ``articles`` the lower-cased texts (see
+    ``with_lowered_text``), which are left out of the result. Clients of one
+    article share many terms: each different term is counted once in its texts
+    and the counts are handed to every client that has it.
+    """
+    lowered = lambda c: [F.lower(c[src]) for _, src in MENTION_TERMS]
+    terms = F.array_distinct(F.flatten(F.transform("clients", lambda c: F.array(*lowered(c)))))
+    count = lambda t: F.struct(*[literal_count(F.col(lc), t, lowered=True).alias(f) for f, lc in LOWERED])
+    hits = F.map_from_entries(F.transform(F.filter(terms, lambda t: t != ""), lambda t: F.struct(t, count(t))))
+    fields = [c for c in articles.columns if c not in dict(LOWERED).values()]
+    counted = clients_of_articles(pairs).join(articles, "article_id").select(*fields, hits.alias("_hits"), "clients")
+    each = counted.select(*fields, "_hits", F.explode("clients").alias("_client"))
+    columns = {
+        f"{p}_{f}_hits": F.coalesce(F.try_element_at("_hits", F.lower(F.col("_client")[src]))[f], F.lit(0))
+        for p, src in MENTION_TERMS
+        for f, _ in TEXT_FIELDS
+    }
+    return each.select(*fields, "_client.*", *[c.alias(name) for name, c in columns.items()])
 
 
 def pair_mention_counts(links: DataFrame, companies: DataFrame, articles: DataFrame) -> DataFrame:
     """One row per clean link with the six mention counts.
 
     ``links`` are clean links, ``companies`` clean_companies, ``articles``
-    clean_articles. The article text is joined once per link, counted and
-    dropped straight away.
+    clean_articles.
     """
     terms = companies.select("client_id", *[src for _, src in MENTION_TERMS])
-    texts = with_lowered_text(articles.select("article_id", "title_text", "body_text")).select(
-        "article_id", "_title_lc", "_body_lc"
-    )
-    pairs = links.join(terms, "client_id").join(texts, "article_id")
-    return with_mention_counts(pairs).select("client_id", "article_id", *mention_count_columns())
+    texts = with_lowered_text(articles.select("article_id", "title_text", "body_text")).drop("title_text", "body_text")
+    return with_mention_counts(links.join(terms, "client_id"), texts).select("client_id", "article_id", *mention_count_columns())
 
 
 PAIR_ARTICLE_FIELDS = ["url", "start_date", "end_date", "title"]
@@ -108,7 +128,7 @@ def pair_counts(
 
     ``links`` may hold unknown ids (they drop out in the joins); it must be
     distinct. Topic counts are computed once per linked article, before the
-    article meets its links; mention counts right after that join, after which
+    article meets its clients; mention counts right after that join, after which
     the text is dropped, so the body travels through one shuffle only.
     """
     linked = links.select("article_id").distinct()
@@ -119,9 +139,9 @@ def pair_counts(
         patterns,
         settings,
     ).drop("title_text", "body_text")
-    terms = companies.select("client_id", "match_name", *[src for p, src in MENTION_TERMS if p != "name"])
-    pairs = links.select("client_id", "article_id").join(terms, "client_id").join(counted, "article_id")
-    return with_mention_counts(pairs).select(
+    terms = companies.select("client_id", *[src for _, src in MENTION_TERMS])
+    pairs = links.select("client_id", "article_id").join(terms, "client_id")
+    return with_mention_counts(pairs, counted).select(
         "client_id",
         F.col("match_name").alias("client_name"),
         "article_id",
