@@ -1,68 +1,55 @@
-"""Table and column statistics, computed in two passes over a table."""
+"""Table and column statistics that can be added up.
+
+Statistics of a part of a table are one row with a struct for each column:
+values, smallest, largest, and a sketch of the distinct ones. Rows of several
+parts merge into one, so an append only reads what it adds.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _ORDERED = (T.NumericType, T.StringType, T.DateType, T.TimestampType, T.TimestampNTZType, T.BooleanType)
+#: 2**13 registers: 1% error, at most 8 kB a column.
+SKETCH_BITS = 13
+ROWS = "row_count"
 
 
-def column_statistics(df: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """One row per column: row_count, null_count, min_value and max_value
-    (cast to string; strings by UTF-8 bytes, numbers numerically, dates in
-    time order) and distinct_estimate.
+def partial_statistics(df: DataFrame) -> DataFrame:
+    """One row of statistics, from one pass over ``df``."""
 
-    Counts, minima and maxima come from one aggregate row. Distinct estimates
-    use one HyperLogLog++ sketch per column over a 64-bit hash of each value,
-    in long format (column name, hash), so the sketch buffers stay small
-    whatever the number of columns; both passes pre-aggregate map-side.
-    """
-    fields = df.schema.fields
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, field in enumerate(fields):
+    def of(field: T.StructField) -> Column:
         c = F.col(f"`{field.name}`")
-        aggs.append(F.count(c).alias(f"_n{i}"))
-        ordered = isinstance(field.dataType, _ORDERED)
-        aggs.append((F.min(c) if ordered else F.lit(None)).cast("string").alias(f"_lo{i}"))
-        aggs.append((F.max(c) if ordered else F.lit(None)).cast("string").alias(f"_hi{i}"))
-    one = df.agg(*aggs)
-    entries = [
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.col("_rows").alias("row_count"),
-            (F.col("_rows") - F.col(f"_n{i}")).alias("null_count"),
-            F.col(f"_lo{i}").alias("min_value"),
-            F.col(f"_hi{i}").alias("max_value"),
+        value = c if isinstance(field.dataType, _ORDERED) else F.lit(None).cast("string")
+        distinct = F.hll_sketch_agg(F.when(c.isNotNull(), F.xxhash64(c)), SKETCH_BITS)
+        parts = F.count(c).alias("n"), F.min(value).alias("low"), F.max(value).alias("high"), distinct.alias("distinct")
+        return F.struct(*parts).alias(field.name)
+
+    return df.agg(F.struct(F.count(F.lit(1)).alias("n")).alias(ROWS), F.struct(*map(of, df.schema.fields)).alias("columns"))
+
+
+def merged_statistics(parts: DataFrame) -> DataFrame:
+    """One row per column of a table whose parts have the statistics ``parts``:
+    row_count, null_count, min_value and max_value (cast to string; strings by
+    UTF-8 bytes, numbers numerically, dates in time order) and distinct_estimate."""
+
+    def of(name: str) -> Column:
+        c = F.col(f"columns.`{name}`")
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.coalesce(F.sum(f"{ROWS}.n"), F.lit(0)).alias("row_count"),
+            F.coalesce(F.sum(f"{ROWS}.n") - F.sum(c["n"]), F.lit(0)).alias("null_count"),
+            F.min(c["low"]).cast("string").alias("min_value"),
+            F.max(c["high"]).cast("string").alias("max_value"),
+            F.coalesce(F.hll_sketch_estimate(F.hll_union_agg(c["distinct"])), F.lit(0)).alias("distinct_estimate"),
         )
-        for i, field in enumerate(fields)
-    ]
-    basic = one.select(F.explode(F.array(*entries)).alias("s")).select("s.*")
 
-    hashes = df.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(field.name).alias("column_name"),
-                        F.when(
-                            F.col(f"`{field.name}`").isNotNull(), F.xxhash64(F.col(f"`{field.name}`"))
-                        ).alias("h"),
-                    )
-                    for field in fields
-                ]
-            )
-        ).alias("s")
-    ).select("s.*")
-    distinct = hashes.groupBy("column_name").agg(
-        F.approx_count_distinct("h", relative_sd).alias("distinct_estimate")
-    )
-    return basic.join(distinct, "column_name", "left").select(
-        "column_name",
-        "row_count",
-        "null_count",
-        "min_value",
-        "max_value",
-        F.coalesce("distinct_estimate", F.lit(0)).cast("long").alias("distinct_estimate"),
-    )
+    one = parts.agg(F.array(*map(of, parts.schema["columns"].dataType.names)).alias("columns"))
+    return one.select(F.explode("columns").alias("c")).select("c.*")
+
+
+def column_statistics(df: DataFrame) -> DataFrame:
+    """``merged_statistics`` of a whole table."""
+    return merged_statistics(partial_statistics(df))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from newsrank.operators.stats import merged_statistics, partial_statistics
 from newsrank.sources.scratch import missing
 
 COMMIT_SCHEMA = T.StructType(
@@ -90,12 +91,15 @@ class StageStore:
 
     def append(self, df: DataFrame, name: str, run_id: str | None = None) -> DataFrame:
         """Add ``df`` as one more part of ``name`` without rewriting the
-        existing parts; the new version lists the old parts and the new one."""
+        existing parts; the new version lists the old parts and the new one. If
+        the table has statistics, those of the new part are stored beside them."""
         version = self._new_version()
         df.write.mode("errorifexists").format("parquet").save(self.version_path(name, version))
         added = self.spark.read.parquet(self.version_path(name, version)).count()
         old = self._latest(name)
         parts = (old["parts"] or [old["version"]]) if old is not None else []
+        if parts and self._has_statistics(name, parts[0]):
+            self._write_statistics(self.spark.read.schema(df.schema).parquet(self.version_path(name, version)), name, version)
         rows = (old["rows"] if old is not None else 0) + added
         self.commit(name, version, run_id, rows, list(parts) + [version])
         return self.read(name)
@@ -120,17 +124,27 @@ class StageStore:
         written = self.spark.read.schema(df.schema).parquet(path)
         rows = counted.get["rows"]
         if with_stats:
-            from newsrank.operators.stats import column_statistics
-
-            column_statistics(written).write.mode("errorifexists").parquet(
-                self.stats_path(name, version)
-            )
+            self._write_statistics(written, name, version)
         self.commit(name, version, run_id, rows, [version])
         return written
 
+    def _write_statistics(self, df: DataFrame, name: str, version: str) -> None:
+        partial_statistics(df).write.mode("errorifexists").parquet(self.stats_path(name, version))
+
+    def _has_statistics(self, name: str, version: str) -> bool:
+        try:
+            self.spark.read.parquet(self.stats_path(name, version))
+        except AnalysisException as error:
+            if not missing(error):
+                raise
+            return False
+        return True
+
     def statistics(self, name: str, run_id: str | None = None) -> DataFrame:
-        """The column statistics stored with the committed version."""
+        """The column statistics of the committed version, merged from those
+        stored with its parts; the table itself isn't read."""
         row = self._latest(name, run_id)
         if row is None:
             raise KeyError(f"no committed version of {name}")
-        return self.spark.read.parquet(self.stats_path(name, row["version"]))
+        parts = row["parts"] or [row["version"]]
+        return merged_statistics(self.spark.read.parquet(*[self.stats_path(name, part) for part in parts]))
