@@ -8,46 +8,53 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from newsrank import config
 from newsrank.functions.dates import parse_compact_date
-from newsrank.functions.text import regex_count, term_alternation, url_source
+from newsrank.functions.text import NOT_AFTER_WORD, quote_regex, regex_count, term_alternation, url_source
 from newsrank.sources.lexicon import lexicon_terms
 
 
+def overlaps_itself(term: str, plural_endings=config.PLURAL_ENDINGS) -> bool:
+    """Whether a whole-word match of ``term`` can begin inside another one."""
+    matches = [term + ending for ending in ("", *plural_endings)]
+    inner = [m[i:] for m in matches for i in range(1, len(m)) if not (m[i - 1].isalnum() or m[i - 1] == "_")]
+    return any(term.startswith(tail) or tail.startswith(term) for tail in inner)
+
+
 def lexicon_term_hits(articles: DataFrame, topic_lexicon: DataFrame) -> DataFrame:
     """Per lexicon term, matched on its own (whole word, plural endings,
     case-insensitive, literal): articles with a match and total matches.
 
-    The lexicon is a small parameter table, so one constant pattern per term
-    is built on the driver; every article is scanned once for all terms and a
-    single global aggregate (pre-combined per task) sums the counts.
+    One pass over each text cuts out a short piece wherever some term may begin;
+    only these pieces are compared with the terms one by one. A term that can
+    overlap itself, as "a b a" does, depends on where its last match ended, so
+    such terms are counted in the texts themselves. The lexicon is a small
+    parameter table, so its patterns are constants built on the driver.
     """
-    terms = lexicon_terms(topic_lexicon).orderBy("topic", "term_pos").collect()
     spark = articles.sparkSession
-    if not terms:
-        return spark.createDataFrame([], "topic string, term_pos int, term string, articles bigint, matches bigint")
-    per_article = articles.select(
-        *[
-            (regex_count("title_text", term_alternation([t["term"]])) + regex_count("body_text", term_alternation([t["term"]]))).alias(f"_m{i}")
-            for i, t in enumerate(terms)
-        ]
-    )
-    totals = per_article.agg(
-        *[F.count(F.when(F.col(f"_m{i}") > 0, 1)).alias(f"_a{i}") for i in range(len(terms))],
-        *[F.coalesce(F.sum(f"_m{i}"), F.lit(0)).cast("long").alias(f"_s{i}") for i in range(len(terms))],
-    )
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(t["topic"]).alias("topic"),
-                F.lit(t["term_pos"]).cast("int").alias("term_pos"),
-                F.lit(t["term"]).alias("term"),
-                F.col(f"_a{i}").cast("long").alias("articles"),
-                F.col(f"_s{i}").alias("matches"),
-            )
-            for i, t in enumerate(terms)
-        ]
+    listed = lexicon_terms(topic_lexicon).withColumn("key", F.lower("term"))
+    terms = sorted({r.key for r in listed.select("key").collect()} - {""})
+    alone = [t for t in terms if overlaps_itself(t)]
+    pieced = [t for t in terms if t not in alone]
+    texts = articles.select("article_id", F.explode(F.array(F.lower("title_text"), F.lower("body_text"))).alias("text"))
+    found = [spark.createDataFrame([], "article_id string, key string, n long")]
+    if pieced:
+        # Terms that begin with another one are found at the shorter one's places.
+        starts = [t for t in pieced if not any(t != other and t.startswith(other) for other in pieced)]
+        length = max(map(len, pieced)) + max(map(len, config.PLURAL_ENDINGS)) + 1
+        begins = "|".join(map(quote_regex, starts))
+        pieces = F.regexp_extract_all("text", F.lit(rf"{NOT_AFTER_WORD}(?=(?:{begins}))(?=([\s\S]{{1,{length}}}))"), 1)
+        which = [F.when(F.col("piece").rlike("^" + term_alternation([t], ignore_case=False)), F.lit(t)) for t in pieced]
+        matched = texts.select("article_id", F.explode(pieces).alias("piece")).select("article_id", F.explode(F.array_compact(F.array(*which))).alias("key"))
+        found.append(matched.groupBy("article_id", "key").agg(F.count(F.lit(1)).alias("n")))
+    for t in alone:
+        n = regex_count("text", term_alternation([t], ignore_case=False)).cast("long")
+        found.append(texts.select("article_id", F.lit(t).alias("key"), n.alias("n")).where("n > 0"))
+    every = reduce(DataFrame.union, found)
+    totals = every.groupBy("key").agg(F.count_distinct("article_id").alias("_articles"), F.sum("n").alias("_matches"))
+    return listed.join(totals, "key", "left").select(
+        "topic", "term_pos", "term", F.coalesce("_articles", F.lit(0)).alias("articles"), F.coalesce("_matches", F.lit(0)).alias("matches")
     )
-    return totals.select(F.explode(rows).alias("r")).select("r.*")
 
 
 def lexicon_overlap(topic_lexicon: DataFrame) -> DataFrame:
