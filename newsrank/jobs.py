@@ -32,11 +32,13 @@ from newsrank.operators import (
     signals,
     similarity,
     sketches,
+    stories,
     versions,
     vocabulary,
 )
 from newsrank.sources.csv import export_csv, read_csv
 from newsrank.plans import runs
+from newsrank.plans.deliveries import deliver_changes
 from newsrank.plans.digests import ClientDigests
 from newsrank.plans.live import LiveDeliverables
 from newsrank.plans.recommend import Recommender
@@ -565,9 +567,11 @@ def stream_trending_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_feedback_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Client reading sessions (gaps of at most 30 minutes) over the landed stream."""
-    sink = _feedback_stream(spark, data_dir, "stream_feedback_sessions")
-    return sessions.feedback_sessions(sink.events())
+    """Client reading sessions (gaps of at most 30 minutes); a late event only
+    changes the stored pieces of its own day."""
+    views = {"pieces": (sessions.session_pieces, 0, 0), "midnight": (sessions.midnight_articles, 0, 0)}
+    sink = _feedback_stream(spark, data_dir, "stream_feedback_sessions", views)
+    return sessions.joined_sessions(sink.view("pieces"), sink.view("midnight"))
 
 
 def stream_pair_labels_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -637,6 +641,18 @@ def client_digest_run(
     return digests.sent()
 
 
+def recommendation_delta_export(
+    spark: SparkSession, data_dir: str, previous: str = "2022-09-01", current: str = "2022-09-15", team: str = TEAM
+) -> DataFrame:
+    """What changed in the recommendations from one delivery to the next, after
+    the article changes of the feed came in."""
+    r = recommender(spark, data_dir, "recommendation_delta_export", _dated(previous, team))
+    deliver_changes(r.store, r.recommendation_deliverable, config.as_date(previous))
+    merged = r.store.write(_article_stream(spark, data_dir, f"{r.store.root}/feed").merged(r.articles).drop("version_time"), "articles")
+    later = Recommender(r.inputs.replace(news_articles=merged), _dated(current, team), r.store, materialize=REUSED)
+    return deliver_changes(r.store, later.recommendation_deliverable, config.as_date(current))
+
+
 # -- similarity and graph --------------------------------------------------
 def near_duplicate_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of different articles whose bodies are nearly the same text."""
@@ -650,6 +666,13 @@ def source_duplicate_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.source_duplicate_share(clean.clean_articles(i.news_articles.unionByName(i.wire_articles)))
 
 
+def client_media_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every story that names a client, and how widely both crawls saw it printed."""
+    r = recommender(spark, data_dir, "client_media_report")
+    articles = clean.clean_articles(r.inputs.news_articles.unionByName(r.inputs.wire_articles))
+    return stories.client_media_report(r.categorized, r.store.write(articles, "all_articles"))
+
+
 def client_link_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clients grouped into components connected through shared articles."""
     i = Inputs(spark, data_dir)

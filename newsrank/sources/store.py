@@ -65,6 +65,10 @@ class StageStore:
             log = log.where(F.col("run_id") == run_id)
         return log.orderBy(F.col("committed_at").desc(), F.col("version").desc()).first()
 
+    def latest_version(self, name: str, run_id: str | None = None) -> str:
+        """The id of the committed version of ``name``, unique among all tables."""
+        return self._latest(name, run_id)["version"]
+
     def has(self, name: str, run_id: str | None = None) -> bool:
         """Whether a complete version of ``name`` (of ``run_id``) exists."""
         return self._latest(name, run_id) is not None
