@@ -25,8 +25,10 @@ from newsrank.llm.texts import map_texts
 NORMAL, USER_DEFINED, UNUSED, BYTE = 1, 4, 5, 6
 SPACE = "▁"
 NEVER = float("-inf")
-CACHED = 400_000
+CACHED = 200_000
 CACHED_LENGTH = 48
+#: Pairs of pieces whose fit is remembered.
+PAIRS = 1 << 19
 
 
 def remember(known: dict[str, bytes], key: str, ids: bytes) -> bytes:
@@ -113,6 +115,8 @@ class PieceEncoder(dict):
                     pair = left * size + token
                     fits = neighbours.get(pair)
                     if fits is None:
+                        if len(neighbours) >= PAIRS:
+                            neighbours.clear()
                         fits = neighbours[pair] = self._fit(self.names[left], self.names[token])
                     if not fits:
                         continue
