@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from newsrank import config
 from newsrank.operators import editors, learn, reports
 from newsrank.plans.recommend import Recommender
+from newsrank.sources.store import StageStore
 from newsrank.sources.tables import Inputs
 
 
@@ -60,3 +61,25 @@ def test_every_client_gets_its_unlinked_suggestions(spark):
     assert got == {c: 10 for c in range(1, 9)}
     assert suggested.join(links, ["client_id", "article_id"]).count() == 0
     assert clients.count() == 8 and articles.count() == 60
+
+
+def test_ranker_learns_what_clients_open(spark, scratch):
+    """Made-up clients open recent articles and dismiss old ones, whatever the rules say."""
+    pairs = [(c, f"a{k:02}", k + 1, k / 20) for c in range(40) for k in range(20)]
+    ranked = spark.createDataFrame(pairs, "client_id long, article_id string, rank long, recency double")
+    ranked = ranked.withColumns({f: F.lit(1.0) for f in learn.RANK_FEATURES if f != "recency"})
+    events = spark.createDataFrame([(c, a, "open" if r > 0.5 else "dismiss") for c, a, _, r in pairs if c % 2], "client_id long, article_id string, action string")
+    ranking, metrics = learn.feedback_ranker(StageStore(spark, scratch).write(ranked, "ranked"), events)
+    assert metrics.head()["heldout_auc"] > 0.99
+    best = ranking.where("client_id = 0").orderBy("learned_rank").collect()
+    assert [r.article_id for r in best] == [f"a{k:02}" for k in reversed(range(20))]
+
+
+def test_reliable_sources_are_those_that_clients_and_editors_agree_with(spark):
+    """Made-up sources of equal volume: the good one is opened and judged right, the bad one neither."""
+    sources = spark.createDataFrame([(s, 100, 0.5) for s in ("good", "bad", "unknown")], "source string, source_count long, source_reliability double")
+    events = spark.createDataFrame([(s, "open" if s == "good" else "dismiss") for s in ("good", "bad") for _ in range(50)], "source string, action string")
+    judged = spark.createDataFrame([(s, s == "good") for s in ("good", "bad") for _ in range(20)], "source string, _agree boolean")
+    rows = learn.source_reliability_learned(sources, events, judged).collect()
+    score = {r.source: r.learned_reliability for r in rows}
+    assert len(rows) == 3 and score["good"] > score["unknown"] > score["bad"]
