@@ -187,7 +187,7 @@ def encode_documents(
         model.forget()
 
     schema = f"{id_col} long, n_tokens long, ids_sha256 string, decoded_sha256 string"
-    return map_texts(docs, rows, schema + ", ids array<int>, decoded string" * values, id_col, text_col)
+    return map_texts(docs, rows, schema + ", ids array<int>, decoded string" * values, id_col, text_col, lean=True)
 
 
 def _sha256(text: str) -> str:

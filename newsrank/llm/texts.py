@@ -16,14 +16,31 @@ ROWS = 1 << 12
 SLICE = 1000
 
 
+class Values:
+    """An Arrow column whose values become Python objects a slice at a time."""
+
+    def __init__(self, column: pa.Array):
+        self.column = column
+
+    def __len__(self) -> int:
+        return len(self.column)
+
+    def __iter__(self) -> Iterator:
+        for start in range(0, len(self.column), SLICE):
+            yield from self.column.slice(start, SLICE).to_pylist()
+
+
 def map_texts(
-    docs: DataFrame, rows: Callable[..., Iterable[tuple]], schema: str, id_col: str, text_col: str, *more: str
+    docs: DataFrame, rows: Callable[..., Iterable[tuple]], schema: str, id_col: str, text_col: str, *more: str, lean: bool = False
 ) -> DataFrame:
     """Rows that ``rows(ids, texts, ...)`` makes of each Arrow batch.
 
     Texts are whole, as UTF-8 bytes; null is empty. ``more`` names further
-    columns to pass. No other column is read.
+    columns to pass. No other column is read. With ``lean``, fewer texts and
+    results are held as Python objects at a time; ``rows`` can then only go
+    through its arguments, not index them.
     """
+    size = SLICE if lean else ROWS
     out = StructType.fromDDL(schema)
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -31,8 +48,8 @@ def map_texts(
 
         kinds = to_arrow_schema(out)
         for part in parts:
-            made = iter(rows(*(column.to_pylist() for column in part.columns)))
-            while some := list(islice(made, ROWS)):
+            made = iter(rows(*(Values(c) if lean else c.to_pylist() for c in part.columns)))
+            while some := list(islice(made, size)):
                 columns = [pa.array(c, k.type) for c, k in zip(zip(*some), kinds)]
                 yield pa.RecordBatch.from_arrays(columns, schema=kinds)
 
