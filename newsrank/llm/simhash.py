@@ -92,8 +92,10 @@ def close_pairs(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     # A crowded value is one row of the table without a fingerprint.
     listed = table.join(crowded, key, "left_anti").select(*key, F.col("fingerprint").alias("met"), F.col("first").alias("b"))
     rows = listed.unionByName(crowded.select(*key), allowMissingColumns=True)
+    # Spark judges the exploded keys by the file they come from, which is dozens
+    # of times smaller, and would gather them on the driver for a broadcast.
     met = write_scratch(
-        keys(max_bits // len(SEGMENTS)).join(rows, key)
+        keys(max_bits // len(SEGMENTS)).hint("merge").join(rows, key)
         .where(F.col("met").isNull() | F.bit_count(F.col("met").bitwiseXOR(F.col("fingerprint"))).between(1, max_bits))
         .select("fingerprint", "first", "met", "b"),
         "met",

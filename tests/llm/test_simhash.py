@@ -8,6 +8,7 @@ from llm.corpus import odd_rows, table
 from newsrank.llm import simhash
 from newsrank.llm.simhash import close_pairs, near_duplicate_groups, one_of_each_group
 from newsrank.operators.graph import connected_components
+from newsrank.sources.scratch import write_scratch
 
 
 def fingerprint(text, size=3):
@@ -78,3 +79,18 @@ def test_repeated_ids_lose_no_other_text(spark):
     kept = one_of_each_group(table(spark, rows))
     assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [(0, "a b c d"), (1, "a b c d"), (2, "quite another text here"), (3, "")]
     assert kept.columns == table(spark, rows).columns
+
+
+def test_exploded_keys_are_not_broadcast(spark, monkeypatch):
+    """They are some sixty times the rows that Spark sees in the file."""
+    plans = {}
+
+    def noted(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return write_scratch(df, name)
+
+    monkeypatch.setattr(simhash, "write_scratch", noted)
+    prints = write_scratch(spark.createDataFrame([(0, 1), (1, 2), (1 << 40, 3)], "fingerprint long, first long"), "prints")
+    assert close_pairs(prints).count() > 0
+    joins = [line for line in plans["met"].splitlines() if "Join" in line and "Inner" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
