@@ -104,6 +104,7 @@ def learned_labels(
     index = F.create_map(*[x for i, v in enumerate(labels) for x in (F.lit(v), F.lit(float(i)))])
     name = F.create_map(*[x for i, v in enumerate(labels) for x in (F.lit(float(i)), F.lit(v))])
     feats, feature_cols = pair_features(categorized, settings)
+    feats = write_scratch(feats, "features")  # every fit and score below reads them
     judged = (
         editor.where(F.col(field).isin(labels))
         .select("client_id", "article_id", F.col(field).alias("_editor"))

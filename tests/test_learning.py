@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from newsrank import config
 from newsrank.operators import editors, learn, reports
 from newsrank.plans.recommend import Recommender
+from newsrank.sources.scratch import write_scratch
 from newsrank.sources.store import StageStore
 from newsrank.sources.tables import Inputs
 
@@ -29,6 +30,24 @@ def test_classifier_is_no_worse_than_rules_on_held_out_pairs(run, field, labels,
     assert predicted.where(~F.col(f"predicted_{field}").isin(list(labels))).count() == 0
 
 
+def counted(spark, df, column):
+    """``df`` with ``column`` passed through a function that counts its calls."""
+    calls = spark.sparkContext.accumulator(0)
+
+    def same(value):
+        calls.add(1)
+        return value
+
+    return df.withColumn(column, F.udf(same, df.schema[column].dataType)(column)), calls
+
+
+def test_classifier_computes_the_features_once(spark, run):
+    pairs, calls = counted(spark, write_scratch(run.categorized, "pairs"), "name_body_hits")
+    consensus = editors.editor_label_consensus(run.inputs.pair_labels)
+    predicted, _ = learn.learned_labels(pairs, consensus, "participation", config.PARTICIPATIONS)
+    assert predicted.count() == calls.value
+
+
 def test_seeded_split_is_reproducible(spark):
     df = spark.range(200).withColumn("u", learn.seeded_fraction(7, F.col("id")))
     a = [r.u for r in df.collect()]
