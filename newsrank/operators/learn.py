@@ -112,6 +112,7 @@ def learned_labels(
         .withColumn("label", F.try_element_at(index, F.col("_editor")))
         .withColumn("_u", seeded_fraction(seed, F.col("client_id"), F.col("article_id")))
     )
+    judged = write_scratch(judged, "judged")
     train = judged.where(F.col("_u") >= holdout)
     test = judged.where(F.col("_u") < holdout)
     assembler = VectorAssembler(inputCols=feature_cols, outputCol="features")
@@ -125,7 +126,7 @@ def learned_labels(
         return float(row) if row is not None else 0.0
 
     inner = F.col("_u") < holdout + (1 - holdout) * 0.25
-    fit_part, check_part = train.where(~inner).persist(), train.where(inner).persist()
+    fit_part, check_part = train.where(~inner), train.where(inner)
     guess = F.try_element_at(name, F.col("prediction"))
 
     def right(learner) -> float:
@@ -135,8 +136,6 @@ def learned_labels(
         raise ValueError(f"editors gave fewer than two different values of {field}")
     learnable = fit_part.select("label").distinct().count() > 1
     chosen = max(learners, key=lambda k: right(learners[k])) if learnable else "tree"
-    fit_part.unpersist()
-    check_part.unpersist()
     model = Pipeline(stages=[assembler, learners[chosen]]).fit(train)
     if model_path:
         model.write().save(model_path)

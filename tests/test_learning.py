@@ -48,6 +48,13 @@ def test_classifier_computes_the_features_once(spark, run):
     assert predicted.count() == calls.value
 
 
+def test_classifier_matches_pairs_with_labels_once(spark, run):
+    labels = write_scratch(editors.editor_label_consensus(run.inputs.pair_labels), "labels")
+    noted, calls = counted(spark, labels, "participation")
+    learn.learned_labels(run.categorized, noted, "participation", config.PARTICIPATIONS)
+    assert calls.value <= 2 * labels.count()  # to filter and to keep
+
+
 def test_seeded_split_is_reproducible(spark):
     df = spark.range(200).withColumn("u", learn.seeded_fraction(7, F.col("id")))
     a = [r.u for r in df.collect()]
