@@ -279,6 +279,7 @@ def topic_clusters(topic_indexes: DataFrame, settings: config.Settings = config.
     cols = [f"{t.key}_index" for t in settings.topics]
     total = F.greatest(sum((F.col(c) for c in cols[1:]), F.col(cols[0])), F.lit(1))
     shares = topic_indexes.select("article_id", *[(F.col(c) / total).alias(f"_s{i}") for i, c in enumerate(cols)])
+    shares = write_scratch(shares, "shares")  # read to fit and to assign; counting topics is the costly part
     assembler = VectorAssembler(inputCols=[f"_s{i}" for i in range(len(cols))], outputCol="features")
     model = Pipeline(stages=[assembler, KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster")]).fit(shares)
     centers = model.stages[-1].clusterCenters()

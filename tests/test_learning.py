@@ -55,6 +55,13 @@ def test_classifier_matches_pairs_with_labels_once(spark, run):
     assert calls.value <= 2 * labels.count()  # to filter and to keep
 
 
+def test_topic_clusters_count_topics_once(spark):
+    indexes = [f"{t.key}_index" for t in config.DEFAULT.topics]
+    rows = spark.range(40).select(F.col("id").alias("article_id"), *[(F.col("id") % (i + 2)).alias(c) for i, c in enumerate(indexes)])
+    noted, calls = counted(spark, rows, indexes[0])
+    assert len(learn.topic_clusters(noted, k=3).collect()) == calls.value
+
+
 def test_seeded_split_is_reproducible(spark):
     df = spark.range(200).withColumn("u", learn.seeded_fraction(7, F.col("id")))
     a = [r.u for r in df.collect()]
