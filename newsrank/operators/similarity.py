@@ -66,8 +66,8 @@ def similar_classes(classes: DataFrame, threshold: float = 0.7, bands: int = 20,
     """(class_a, class_b, similarity): different texts whose shingle sets have a
     Jaccard index of at least ``threshold``. Each text is compared once, however
     many articles print it."""
-    one_each = classes.groupBy("text_class").agg(F.min("article_id").alias("article_id")).select("article_id")
-    sets = classes.join(one_each, "article_id", "left_semi").select("text_class", "shingles")
+    # One shuffle by class serves the signatures and both sides of the comparison.
+    sets = classes.groupBy("text_class").agg(F.first("shingles").alias("shingles"))
     joined = candidate_pairs(sets, bands, rows)
     for side in "ab":
         joined = joined.join(sets.toDF(f"class_{side}", f"_{side}"), f"class_{side}")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from newsrank.operators.clean import clean_articles, clean_links
 from newsrank.operators.components import client_components
-from newsrank.operators.similarity import near_duplicates
+from newsrank.operators.similarity import near_duplicates, similar_classes
+from newsrank.sources.scratch import write_scratch
 from newsrank.sources.tables import Inputs
 
 
@@ -76,3 +77,18 @@ def test_a_long_chain_is_one_component(spark):
     links = spark.createDataFrame(chain + [(500, "new900")], "client_id long, article_id string")
     got = {r.client_id: (r.component, r.size) for r in client_components(links).collect()}
     assert got == {**{c: (1, 130) for c in range(1, 131)}, 500: (500, 1)}
+
+
+def test_shingle_sets_are_shuffled_by_class_alone(spark):
+    """They are as large as the texts, so another shuffle by article would double the traffic."""
+    rows = [("a1", "x", [1, 2, 3, 4]), ("a2", "x", [1, 2, 3, 4]), ("a3", "y", [1, 2, 3, 4, 5])]
+    classes = write_scratch(spark.createDataFrame(rows, "article_id string, text_class string, shingles array<long>"), "classes")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        found = similar_classes(classes)
+        assert [(r.class_a, r.class_b, r.similarity) for r in found.collect()] == [("x", "y", 0.8)]
+        assert "hashpartitioning(article_id" not in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
