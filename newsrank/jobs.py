@@ -670,7 +670,8 @@ def client_media_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every story that names a client, and how widely both crawls saw it printed."""
     r = recommender(spark, data_dir, "client_media_report")
     articles = clean.clean_articles(r.inputs.news_articles.unionByName(r.inputs.wire_articles))
-    return stories.client_media_report(r.categorized, r.store.write(articles, "all_articles"))
+    needed = articles.select("article_id", "source", "article_date", "body_text")
+    return stories.client_media_report(r.categorized, r.store.write(needed, "all_articles"))
 
 
 def client_link_components(spark: SparkSession, data_dir: str) -> DataFrame:

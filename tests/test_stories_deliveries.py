@@ -2,6 +2,7 @@ import datetime as dt
 import re
 
 from newsrank import jobs
+from newsrank.operators import stories
 from newsrank.operators.stories import article_stories
 from newsrank.plans.deliveries import changes_between, deliver_changes
 from newsrank.sources.store import StageStore
@@ -59,3 +60,8 @@ def test_stories_equal_all_pairs_compared_one_by_one(spark, small_dir):
     assert len(set(story.values())) < len(story)
     report = jobs.client_media_report(spark, small_dir).collect()
     assert report and all(r.articles == sum(s == r.story_id for s in story.values()) for r in report)
+
+
+def test_media_report_stores_each_body_once(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(stories, "client_media_report", lambda categorized, articles: articles)
+    assert jobs.client_media_report(spark, small_dir).columns == ["article_id", "source", "article_date", "body_text"]
