@@ -139,10 +139,11 @@ def near_duplicate_groups(
     prints = write_scratch(fingerprints(docs, shingle_words, id_col, text_col, with_text_hash), "fingerprints")
     distinct = write_scratch(prints.groupBy("fingerprint").agg(F.min(id_col).alias("first")), "distinct")
     groups = connected_components(close_pairs(distinct.where("first is not null"), max_bits))
-    named = distinct.join(groups, F.col("first") == F.col("node"), "left").select(
+    # A few bytes a row in a file are dozens in a broadcast, which the driver has to hold.
+    named = distinct.join(groups.hint("merge"), F.col("first") == F.col("node"), "left").select(
         "fingerprint", F.coalesce("component", "first").alias("component_id")
     )
-    return prints.join(named, "fingerprint").select(id_col, "fingerprint", "component_id", *["text_hash"] * with_text_hash)
+    return prints.join(named.hint("merge"), "fingerprint").select(id_col, "fingerprint", "component_id", *["text_hash"] * with_text_hash)
 
 
 def one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

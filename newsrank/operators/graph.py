@@ -18,7 +18,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     shrink by about half each time, so a chain of n nodes takes about log n
     turns. A step is an aggregate (combined before its shuffle) and a join in
     which one side has each node once, so a node with very many neighbours is
-    never gathered in one place.
+    never gathered in one place. The joins merge sorted sides: a broadcast would
+    bring the nodes to the driver, at many times their size in a file.
     """
     links = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     links = write_scratch(links.where("a > b").distinct(), "links")
@@ -38,10 +39,10 @@ def _signature(links: DataFrame) -> tuple:
 def _large_star(links: DataFrame) -> DataFrame:
     both = links.union(links.select("b", "a"))
     lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-    return both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+    return both.join(lowest.hint("merge"), "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     lowest = links.groupBy("a").agg(F.min("b").alias("low"))
-    moved = links.join(lowest, "a").where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    moved = links.join(lowest.hint("merge"), "a").where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
     return moved.union(lowest).distinct()

@@ -7,6 +7,7 @@ from xxhash import xxh64
 from llm.corpus import odd_rows, table
 from newsrank.llm import simhash
 from newsrank.llm.simhash import close_pairs, near_duplicate_groups, one_of_each_group
+from newsrank.operators import graph
 from newsrank.operators.graph import connected_components
 from newsrank.sources.scratch import write_scratch
 
@@ -94,3 +95,18 @@ def test_exploded_keys_are_not_broadcast(spark, monkeypatch):
     assert close_pairs(prints).count() > 0
     joins = [line for line in plans["met"].splitlines() if "Join" in line and "Inner" in line]
     assert joins and all("SortMergeJoin" in line for line in joins)
+
+
+def test_no_table_of_documents_is_broadcast(spark, monkeypatch):
+    """Neither the fingerprints nor the links between them, however small their files."""
+    plans = []
+
+    def noted(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write_scratch(df, name)
+
+    monkeypatch.setattr(graph, "write_scratch", noted)
+    groups = near_duplicate_groups(table(spark, odd_rows()))
+    plans.append(groups._jdf.queryExecution().executedPlan().toString())
+    assert len(plans) > 2 and "SortMergeJoin" in plans[-1]
+    assert not [p for p in plans if "Broadcast" in p]
