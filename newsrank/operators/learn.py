@@ -8,8 +8,6 @@ training or for choosing between the model and the rules.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -17,7 +15,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsrank import config
@@ -25,6 +23,7 @@ from newsrank.operators.counts import mention_count_columns, topic_count_columns
 from newsrank.functions.text import literal_count
 from newsrank.sources.scratch import write_scratch
 from newsrank.operators.ranking import percent_rank_table, row_number_within
+from newsrank.operators.suggest import best_unlinked
 
 
 def seeded_fraction(seed: int, *cols) -> Column:
@@ -246,30 +245,10 @@ def affinity_factors(events: DataFrame, links: DataFrame, rank: int = 8, top: in
     als = ALS(rank=rank, implicitPrefs=True, userCol="_c", itemCol="_a", ratingCol="strength",
               coldStartStrategy="drop", seed=seed, nonnegative=True)
     model = als.fit(data)
-    # Linked articles don't count. A client whose best ones are mostly linked
-    # is asked for twice as many, until it has enough or there are no more.
-    waiting, asked, available = clients, top, articles.count()
-    parts = []
-    while True:
-        best = model.recommendForUserSubset(waiting.select("_c"), asked).select("_c", F.explode("recommendations").alias("r"))
-        named = best.select("_c", F.col("r._a").alias("_a"), F.col("r.rating").alias("affinity"))
-        named = named.join(clients, "_c").join(articles, "_a").join(links, ["client_id", "article_id"], "left_anti")
-        named = write_scratch(named.select("client_id", "article_id", "affinity"), "affinity")
-        enough = named.groupBy("client_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= top)
-        if asked >= available:
-            parts.append(named)
-            break
-        parts.append(named.join(enough, "client_id", "left_semi"))
-        waiting = write_scratch(waiting.join(enough, "client_id", "left_anti"), "waiting")
-        if waiting.isEmpty():
-            break
-        asked = min(2 * asked, available)
-    named = reduce(DataFrame.union, parts)
-    order = Window.partitionBy("client_id").orderBy(F.desc("affinity"), "article_id")
-    suggestions = named.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     client_factors = model.userFactors.withColumnRenamed("id", "_c").join(clients, "_c").select("client_id", "features")
     article_factors = model.itemFactors.withColumnRenamed("id", "_a").join(articles, "_a").select("article_id", "features")
-    return suggestions.select("client_id", "article_id", "affinity", "rank"), client_factors, article_factors
+    client_factors, article_factors = write_scratch(client_factors, "client_factors"), write_scratch(article_factors, "article_factors")
+    return best_unlinked(client_factors, article_factors, links, top), client_factors, article_factors
 
 
 def topic_clusters(topic_indexes: DataFrame, settings: config.Settings = config.DEFAULT, k: int = 8, seed: int = 2022):

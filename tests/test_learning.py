@@ -1,10 +1,11 @@
 """Learned models: held-out quality and output shape."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from newsrank import config
-from newsrank.operators import editors, learn, reports
+from newsrank.operators import editors, learn, reports, suggest
 from newsrank.plans.recommend import Recommender
 from newsrank.sources.scratch import write_scratch
 from newsrank.sources.store import StageStore
@@ -116,3 +117,26 @@ def test_reliable_sources_are_those_that_clients_and_editors_agree_with(spark):
     rows = learn.source_reliability_learned(sources, events, judged).collect()
     score = {r.source: r.learned_reliability for r in rows}
     assert len(rows) == 3 and score["good"] > score["unknown"] > score["bad"]
+
+
+def test_best_articles_equal_brute_force_and_few_are_scored(spark, monkeypatch):
+    """Made-up vectors: some all zero, client 1 linked to half of the articles, client 2 to all but three."""
+    pick = np.random.default_rng(5)
+    vectors = lambda n: np.round(pick.random((n, 4)) ** 6 * (pick.random((n, 1)) > 0.1), 3).astype("f4")
+    c, a = vectors(50), vectors(3000)
+    table = lambda m, f: spark.createDataFrame([(f(i), v.tolist()) for i, v in enumerate(m)], f"{'client_id long' if f is int else 'article_id string'}, features array<float>")
+    linked = {(1, f"new{i}") for i in range(0, 3000, 2)} | {(2, f"new{i}") for i in range(3, 3000)}
+    links = spark.createDataFrame(sorted(linked), "client_id long, article_id string")
+    visited = []
+    whole = suggest._scored
+    monkeypatch.setattr(suggest, "_scored", lambda visits, *more: whole(visited.append(write_scratch(visits, "visits")) or visited[-1], *more))
+    got = suggest.best_unlinked(table(c, int), table(a, lambda i: f"new{i}"), links, 5).collect()
+    for i, scores in enumerate(c @ a.T):
+        mine = sorted((r for r in got if r.client_id == i), key=lambda r: r["rank"])
+        expected = sorted((s for k, s in enumerate(scores) if (i, f"new{k}") not in linked), reverse=True)[:5]
+        assert [r.affinity for r in mine] == pytest.approx(expected, abs=1e-5)
+        assert len({r.article_id for r in mine}) == len(mine) and not linked & {(i, r.article_id) for r in mine}
+        assert [r.affinity for r in mine] == pytest.approx([scores[int(r.article_id[3:])] for r in mine], abs=1e-5)
+    blocks = 3000 // 64 + 1
+    ordinary = sum(len(set(r.clients) - {2}) for v in visited for r in v.collect())
+    assert ordinary < 49 * blocks / 2
