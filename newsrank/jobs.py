@@ -648,8 +648,9 @@ def recommendation_delta_export(
     the article changes of the feed came in."""
     r = recommender(spark, data_dir, "recommendation_delta_export", _dated(previous, team))
     deliver_changes(r.store, r.recommendation_deliverable, config.as_date(previous))
-    merged = r.store.write(_article_stream(spark, data_dir, f"{r.store.root}/feed").merged(r.articles).drop("version_time"), "articles")
-    later = Recommender(r.inputs.replace(news_articles=merged), _dated(current, team), r.store, materialize=REUSED)
+    log = _article_stream(spark, data_dir, f"{r.store.root}/feed")
+    merged = r.store.write(log.merged(r.articles).drop("version_time"), "articles")
+    later = r.after_changes(merged, write_scratch(log.changed_ids(), "changed-ids"), _dated(current, team))
     return deliver_changes(r.store, later.recommendation_deliverable, config.as_date(current))
 
 

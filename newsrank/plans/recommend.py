@@ -153,3 +153,24 @@ class Recommender:
         other.__dict__["pair_counts"] = self.pair_counts
         other.__dict__["categorized"] = self.categorized
         return other
+
+    def after_changes(self, articles: DataFrame, changed: DataFrame, settings: config.Settings) -> "Recommender":
+        """A recommender over ``articles``, the article table of this one after the
+        articles in ``changed`` (``article_id``) were replaced, added or deleted.
+
+        Only their texts are counted; the pairs of all others are taken over.
+        ``settings`` may differ from this one's in the run date and the team.
+        """
+        fresh = Recommender(
+            self.inputs.replace(
+                news_articles=articles.join(changed, "article_id", "left_semi"),
+                client_news=self.links.join(changed, "article_id", "left_semi"),
+            ),
+            settings,
+        )
+        kept = self.categorized.join(changed, "article_id", "left_anti")
+        other = Recommender(
+            self.inputs.replace(news_articles=articles), settings, self.store, None, self.collect_stats, self.materialize
+        )
+        other.__dict__["categorized"] = other._stage("categorized_pairs", kept.unionByName(fresh.categorized), with_stats=True)
+        return other

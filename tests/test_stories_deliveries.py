@@ -2,7 +2,7 @@ import datetime as dt
 import re
 
 from newsrank import jobs
-from newsrank.operators import stories
+from newsrank.operators import counts, stories
 from newsrank.operators.stories import article_stories
 from newsrank.plans.deliveries import changes_between, deliver_changes
 from newsrank.sources.store import StageStore
@@ -35,6 +35,21 @@ def test_delta_export_leads_from_the_old_deliverable_to_the_current_one(spark, s
     assert before == now
 
 
+def test_delta_export_counts_only_changed_texts_again(spark, small_dir, monkeypatch):
+    counted = []
+    whole = counts.pair_counts
+
+    def noted(links, companies, articles, *more):
+        counted.append({r.article_id for r in articles.select("article_id").collect()})
+        return whole(links, companies, articles, *more)
+
+    monkeypatch.setattr(counts, "pair_counts", noted)
+    jobs.recommendation_delta_export(spark, small_dir)
+    changed = {r.article_id for r in spark.read.parquet(f"{small_dir}/article_updates.parquet").select("article_id").collect()}
+    first, second = counted
+    assert second and second <= changed and len(second) < len(first)
+
+
 def shingles(body):
     words = re.findall(r"[^\W_]+", body.lower())
     return {tuple(words[i : i + 5]) for i in range(len(words) - 4)} if len(words) >= 50 else set()
