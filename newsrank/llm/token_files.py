@@ -13,8 +13,9 @@ import re
 import uuid
 import zlib
 from array import array
-from collections.abc import Callable, Hashable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache, lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsrank.llm.files import read_bytes, store, write_bytes
-from newsrank.llm.texts import SLICE, words
+from newsrank.llm.texts import Values
 from newsrank.session import scratch_folder
 from newsrank.sources.scratch import write_scratch
 
@@ -30,13 +31,31 @@ MAGIC = b"WAVELET2"
 BLOCK = 1 << 15  # bytes of a plane that are compressed together and have a stored count
 SHARD_TOKENS = 1 << 24
 FILE = pa.schema([("task", pa.int32()), ("nth", pa.int32()), ("path", pa.string()), ("tokens", pa.int64())])
-#: Words and runs whose ids a Python process remembers.
+#: Words and parts of words whose ids a Python process remembers, and their most bytes.
 CACHED = 300_000
-#: Lower-case letters of one code point each, and words of them and of ASCII
-#: signs. An apostrophe can belong to letters, and "<" can begin a special token.
-LETTERS = "abcdefghijklmnopqrstuvwxyzàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ"
-PLAIN = re.compile(f"[{LETTERS}{LETTERS.upper()}!-&(-;=-~]+").fullmatch
-RUNS = re.compile(f"[{LETTERS}]+|[^{LETTERS}]+").findall
+LONGEST = 48
+#: Bytes of texts that are cut up together.
+TOGETHER = 1 << 23
+#: Lower-case letters of one code point each.
+LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ"
+ONLY_LETTERS = re.compile(f"[{LETTERS}]+").fullmatch
+#: What a byte of UTF-8 is part of. An apostrophe can belong to letters, and "<"
+#: can begin a special token, so they are no plain signs.
+SPACE, LETTER, SIGN, OTHER = range(4)
+KINDS = np.full(256, OTHER, np.uint8)
+KINDS[list(b" \t\n\v\f\r")] = SPACE
+KINDS[33:127] = SIGN
+KINDS[list(b"'<")] = OTHER
+KINDS[65:91] = KINDS[97:123] = LETTER
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
+#: Letters beyond ASCII have two bytes, the first of which is ``LATIN``: by the
+#: second, that of the lower-case letter or 0.
+LATIN = 0xC3
+SECOND = np.zeros(256, np.uint8)
+for _letter in LETTERS[26:]:
+    for _case in {_letter, _letter.upper()} - {"SS"}:
+        SECOND[_case.encode()[1]] = _letter.encode()[1]
 
 
 class WaveletMatrix:
@@ -57,15 +76,19 @@ class WaveletMatrix:
     def of(cls, values: np.ndarray, bits: int) -> WaveletMatrix:
         planes = []
         values = values.astype(np.uint16 if bits <= 16 else np.uint32)
-        for level in reversed(range(bits)):
-            ones = (values >> level & 1).astype(bool)
-            planes.append(np.packbits(ones, bitorder="little"))
-            values = np.concatenate([values[~ones], values[ones]])
-        counts = np.zeros((bits, -(-len(planes[0]) // BLOCK) + 1), np.int64)
-        for plane, count in zip(planes, counts):
-            if len(plane):
-                np.cumsum(np.add.reduceat(np.bitwise_count(plane), np.arange(0, len(plane), BLOCK), dtype=np.int64), out=count[1:])
-        return cls(len(values), counts, lambda level, k: planes[level][k * BLOCK : (k + 1) * BLOCK])
+        counts = np.zeros((bits, -(-len(values) // (8 * BLOCK)) + 1), np.int64)
+        for level, count in zip(reversed(range(bits)), counts):
+            plane, low, high = [], [values[:0]], []
+            for start in range(0, len(values), 8 * BLOCK):
+                part = values[start : start + 8 * BLOCK]
+                ones = (part >> level & 1).astype(bool)
+                plane.append(np.packbits(ones, bitorder="little"))
+                low.append(part.compress(~ones))
+                high.append(part.compress(ones))
+            planes.append(plane)
+            np.cumsum([len(part) for part in high], out=count[1:])
+            values = np.concatenate(low + high)
+        return cls(len(values), counts, lambda level, k: planes[level][k])
 
     def blocks(self, level: int) -> list[np.ndarray]:
         return [self.block(level, k) for k in range(self.ones.shape[1] - 1)]
@@ -74,11 +97,16 @@ class WaveletMatrix:
         """The whole sequence."""
         kind = np.uint16 if len(self.ones) <= 16 else np.uint32
         found = np.zeros(self.size, kind)
-        for bit, level in enumerate(reversed(range(len(self.ones))) if self.size else ()):
-            ones = np.unpackbits(np.concatenate(self.blocks(level)), count=self.size, bitorder="little").astype(bool)
+        for bit, level in enumerate(reversed(range(len(self.ones)))):
             above = np.empty_like(found)
-            above[~ones] = found[: self.zeros[level]]
-            above[ones] = found[self.zeros[level] :] | kind(1 << bit)
+            low, high = 0, self.zeros[level]
+            for start, block in zip(range(0, self.size, 8 * BLOCK), self.blocks(level)):
+                part = above[start : start + 8 * BLOCK]
+                ones = np.unpackbits(block, count=len(part), bitorder="little").view(bool)
+                zeros, ones = np.flatnonzero(~ones), np.flatnonzero(ones)
+                part[zeros] = found[low : low + len(zeros)]
+                part[ones] = found[high : high + len(ones)] | kind(1 << bit)
+                low, high = low + len(zeros), high + len(ones)
             found = above
         return found
 
@@ -200,26 +228,53 @@ class Memory:
     """What was last made of up to ``CACHED`` keys. When half of it is full, that
     half becomes the old one; keys that still occur move back to the new one."""
 
-    def __init__(self, make: Callable[[Hashable], bytes]):
+    def __init__(self, make: Callable[[bytes], bytes]):
         self.make = make
         self.new: dict = {}
         self.old: dict = {}
 
-    def __call__(self, key: Hashable) -> bytes:
+    def __call__(self, key: bytes) -> bytes:
         if (found := self.new.get(key)) is None:
             if (found := self.old.get(key)) is None:
                 found = self.make(key)
-            if len(self.new) >= CACHED // 2:
-                self.new, self.old = {}, self.new
-            self.new[key] = found
+            if len(key) <= LONGEST:
+                if len(self.new) >= CACHED // 2:
+                    self.new, self.old = {}, self.new
+                self.new[key] = found
         return found
 
 
+def cut(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """UTF-8 text, and where its parts begin and the last one ends.
+
+    Parts are white space, runs of LETTERS (made lower-case), runs of plain
+    signs and digits, and unchanged whole words that hold anything else. The
+    text ends with white space.
+    """
+    kinds, lower = KINDS[text], LOWER[text]
+    first = np.flatnonzero(text == LATIN)
+    second = SECOND[text[first + 1]]
+    first, second = first[second > 0], second[second > 0]
+    kinds[first] = kinds[first + 1] = LETTER
+    lower[first + 1] = second
+    other = np.flatnonzero(kinds == OTHER)
+    if len(other):
+        spaces = np.concatenate([[-1], np.flatnonzero(kinds == SPACE)])
+        word = np.unique(np.searchsorted(spaces, other))
+        edges = np.zeros(len(text), np.int8)
+        edges[spaces[word - 1] + 1] = 1
+        edges[spaces[word]] = -1
+        whole = np.cumsum(edges, dtype=np.int8).view(bool)
+        kinds[whole] = OTHER
+        np.copyto(lower, text, where=whole)
+    return lower, np.concatenate([[0], np.flatnonzero(kinds[1:] != kinds[:-1]) + 1, [len(text)]])
+
+
 class WordEncoder:
-    """Ids of texts by a tokenizer, with a bounded memory of words.
+    """Ids of texts by a tokenizer, with a bounded memory of parts of texts.
 
-    Words are encoded one by one if the tokenizer drops the white space
-    between them, else texts as a whole.
+    Texts are encoded in the parts that ``cut`` makes if the tokenizer treats
+    those apart, else as a whole.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -228,48 +283,64 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenize = self.tokenizer.model.tokenize
         self.bits = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
-        self.by_word = self._ids("a b\tc\n\vd\f\re ") == b"".join(map(self._ids, "abcde"))
-        self.letters = self._plain_letters() if self.by_word else {}
-        self.words = Memory(self._word)
-        self.runs = Memory(self._run)
+        self.letters = self._plain_letters()
+        self.words = Memory(self._part)
 
     def _plain_letters(self) -> dict[int, str]:
         """How the model spells each of LETTERS, if it gets runs of them as they
-        are, apart from digits and signs and without regard to case."""
+        are, apart from white space, digits and signs and without regard to case."""
         t = self.tokenizer
+        if self._ids("a b\tc\n\vd\f\re ") != b"".join(map(self._ids, "abcde")):
+            return {}
         if not t.normalizer or not t.pre_tokenizer or any("<" not in a.content for a in t.get_added_tokens_decoder().values()):
             return {}
         spelled = {ord(c): "".join(p for p, _ in t.pre_tokenizer.pre_tokenize_str(c)) for c in LETTERS}
         pieces = [p for p, _ in t.pre_tokenizer.pre_tokenize_str(f"{LETTERS}.,{LETTERS}1-{LETTERS}")]
         alone = pieces.count(LETTERS.translate(spelled)) == 3
-        same = t.normalizer.normalize_str(LETTERS) == t.normalizer.normalize_str(LETTERS.upper()) == LETTERS
+        same = all(t.normalizer.normalize_str(text) == text.lower() for text in (LETTERS, LETTERS.upper()))
         return spelled if alone and same else {}
 
     def _ids(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _run(self, run: str) -> bytes:
-        """Ids of letters alone, or of digits and signs alone."""
-        if run[0] not in LETTERS:
-            return self._ids(run)
-        return array("I", [token.id for token in self.tokenize(run.translate(self.letters))]).tobytes()
-
-    def _word(self, word: bytes) -> bytes:
-        if self.letters and word.isalpha():
-            return self.runs(word.lower().decode())
-        text = word.decode("utf-8", "replace")
-        return b"".join(map(self.runs, RUNS(text.lower()))) if self.letters and PLAIN(text) else self._ids(text)
+    def _part(self, part: bytes) -> bytes:
+        text = part.decode("utf-8", "replace")
+        if not ONLY_LETTERS(text):
+            return self._ids(text)
+        return array("I", [token.id for token in self.tokenize(text.translate(self.letters))]).tobytes()
 
     def encode(self, text: bytes) -> bytes:
-        if not self.by_word:
-            return self._ids(text.decode("utf-8", "replace"))
-        found = words(text)
-        ids = list(map(self.words.new.get, found))
-        at = -1
-        for _ in range(ids.count(None)):
-            at = ids.index(None, at + 1)
-            ids[at] = self.words(found[at]) if len(found[at]) <= 48 else self._word(found[at])
-        return b"".join(ids)
+        return next(self.encode_all([text]))
+
+    def encode_all(self, texts: Iterable[bytes]) -> Iterator[bytes]:
+        """The ids of each text, as unsigned 32-bit integers."""
+        if not self.letters:
+            yield from (self._ids(text.decode("utf-8", "replace")) for text in texts)
+            return
+        held, size = [], 0
+        for text in texts:
+            held.append(text)
+            size += len(text)
+            if size >= TOGETHER:
+                yield from self._together(held)
+                held, size = [], 0
+        if held:
+            yield from self._together(held)
+
+    def _together(self, texts: list[bytes]) -> Iterator[bytes]:
+        """The same for texts that are cut up at once, so that each different part is looked up once."""
+        text, starts = cut(np.frombuffer(b"\n".join([*texts, b""]), np.uint8))
+        buffers = [None, pa.py_buffer(starts), pa.py_buffer(text)]
+        parts = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, buffers).dictionary_encode()
+        ids = [self.words(part) for part in parts.dictionary.to_pylist()]
+        which = parts.indices.to_numpy()
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        # Ids of all parts in a row: each part's begin where those of different parts before it end.
+        before = np.concatenate([[0], np.cumsum(sizes[which])])
+        shift = (np.cumsum(sizes) - sizes)[which] - before[:-1]
+        row = np.frombuffer(b"".join(ids), "<u4")[np.arange(before[-1]) + np.repeat(shift, sizes[which])]
+        ends = before[np.searchsorted(starts, np.cumsum([len(t) + 1 for t in texts]))]
+        return (row[start:end].tobytes() for start, end in pairwise([0, *ends.tolist()]))
 
 
 @cache
@@ -306,10 +377,10 @@ def write_tokens(
             write_shard(path, names, [len(h) // 4 for h in held], np.frombuffer(b"".join(held), "<u4"), bits)
             return pa.RecordBatch.from_pylist([{"task": task, "nth": nth, "path": path, "tokens": total}], FILE)
 
-        for part in (b.slice(i, SLICE) for b in batches for i in range(0, b.num_rows, SLICE)):
-            for name, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
+        for part in batches:
+            for name, ids in zip(part.column(0).to_pylist(), model.encode_all(Values(part.column(1)))):
                 names.append(name)
-                held.append(model.encode(text) + end)
+                held.append(ids + end)
                 total += len(held[-1]) // 4
                 if total >= shard_tokens:
                     yield file()

@@ -1,4 +1,5 @@
 import os
+import random
 import zlib
 
 import numpy as np
@@ -82,3 +83,24 @@ def test_a_full_memory_of_words_gives_the_same_ids(monkeypatch):
     monkeypatch.setattr(token_files, "CACHED", 20)
     small = WordEncoder(path)
     assert small.encode(text) == whole and len(small.words.new) + len(small.words.old) <= 20
+
+
+def test_each_different_part_is_encoded_once(monkeypatch):
+    monkeypatch.setattr(token_files, "CACHED", 20)
+    encoder = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    made, make = [], encoder.words.make
+    encoder.words.make = lambda part: made.append(part) or make(part)
+    encoder.encode(" ".join(f"{a}{b}" for a in "abcdefgh" for b in "abcdefgh").encode() * 10)
+    assert len(made) == len(set(made)) > 64
+
+
+def test_parts_of_texts_have_the_ids_of_whole_texts():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    whole, draw = Tokenizer.from_file(path), random.Random(1)
+    # Texts made up for the test, with characters at which parts could be cut wrongly.
+    signs = [*"aabstAZéÉßẞÿŸ÷×þÞ'’<>|.,-_12 \t\n\v\f\r\x1c\0\u0301\u0300\u212a\u212bΣσΑİı中²😀", "<|endoftext|>", "<|ENDOFTEXT|>", "'LL", "don't"]
+    texts = ["", *("".join(draw.choices(signs, k=draw.randrange(30))) for _ in range(5000)), ""]
+    for text, ids in zip(texts, WordEncoder(path).encode_all(t.encode() for t in texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
